@@ -263,14 +263,14 @@ def _finished(name: str) -> Column:
         return rounded_ratio_decimal(F.col(count), F.col(base), 4)
 
     exprs = {
-        "avg_departure_delay_min": avg("_dep_sum", "_dep_n"),
-        "avg_arrival_delay_min": avg("_arr_sum", "_arr_n"),
-        "avg_distance": avg("_dist_sum", "_dist_n"),
-        "departure_delay_rate": rate("departure_delay_cnt", "valid_flight_cnt"),
-        "arrival_delay_rate": rate("arrival_delay_cnt", "valid_flight_cnt"),
-        "cancel_rate": rate("cancelled_cnt", "flight_cnt"),
+        "avg_departure_delay_min": lambda: avg("_dep_sum", "_dep_n"),
+        "avg_arrival_delay_min": lambda: avg("_arr_sum", "_arr_n"),
+        "avg_distance": lambda: avg("_dist_sum", "_dist_n"),
+        "departure_delay_rate": lambda: rate("departure_delay_cnt", "valid_flight_cnt"),
+        "arrival_delay_rate": lambda: rate("arrival_delay_cnt", "valid_flight_cnt"),
+        "cancel_rate": lambda: rate("cancelled_cnt", "flight_cnt"),
     }
-    return exprs[name].alias(name) if name in exprs else F.col(name)
+    return exprs[name]().alias(name) if name in exprs else F.col(name)
 
 
 def schema_names(schema: str) -> list[str]:

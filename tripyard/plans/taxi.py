@@ -202,13 +202,13 @@ def _money_parts(with_duration: bool, with_distance: bool = True) -> list[Column
 def _money_finish(name: str) -> Column:
     unit = 10**MONEY_SCALE
     exprs = {
-        "total_amount": rounded_ratio_double(F.col("_amount_units"), F.lit(unit), 2),
-        "avg_amount": rounded_ratio_double(F.col("_amount_units"), F.col("_amount_n") * F.lit(unit), 2),
-        "avg_distance": rounded_ratio_double(F.col("_distance_units"), F.col("_distance_n") * F.lit(unit), 2),
-        "avg_duration_sec": rounded_ratio_double(F.col("_duration_sum"), F.col("_duration_n"), 2),
-        "abnormal_rate": rate_or_zero(F.col("abnormal_trip_cnt"), F.col("trip_cnt"), 4),
+        "total_amount": lambda: rounded_ratio_double(F.col("_amount_units"), F.lit(unit), 2),
+        "avg_amount": lambda: rounded_ratio_double(F.col("_amount_units"), F.col("_amount_n") * F.lit(unit), 2),
+        "avg_distance": lambda: rounded_ratio_double(F.col("_distance_units"), F.col("_distance_n") * F.lit(unit), 2),
+        "avg_duration_sec": lambda: rounded_ratio_double(F.col("_duration_sum"), F.col("_duration_n"), 2),
+        "abnormal_rate": lambda: rate_or_zero(F.col("abnormal_trip_cnt"), F.col("trip_cnt"), 4),
     }
-    return exprs[name].alias(name) if name in exprs else F.col(name)
+    return exprs[name]().alias(name) if name in exprs else F.col(name)
 
 
 def _names(schema: str) -> list[str]:

@@ -40,13 +40,24 @@ def append_partitions(df: DataFrame, path: str, part_col: str) -> None:
     df.write.mode("append").partitionBy(part_col).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a written table with its declared schema and column order.
 
     An explicit schema keeps a text date partition column as text (partition
-    inference would turn ``flight_date`` into a date).
+    inference would turn ``flight_date`` into a date).  A table that was
+    never written (an empty result) reads as empty.
     """
     st = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], st)
     df = spark.read.schema(st).parquet(path)
     return df.select(*st.fieldNames())
 
