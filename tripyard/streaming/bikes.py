@@ -9,11 +9,15 @@ Event time ``rt`` drives the windows, with a watermark trailing the largest
 event time seen by 30 seconds.  Windows are emitted once, in append mode, when
 the watermark passes their end; their state is then evicted.  Events behind
 the watermark are left out of the windows (Spark reports them as
-``numRowsDroppedByWatermark``) but still update the trip detail.
+``numRowsDroppedByWatermark``) but still update the trip detail.  Spark
+evaluates a sink's row filter (a heat sink keeps rows with a grid cell) before
+its watermark, so each sink's watermark follows the rows that sink keeps.
 
 Distinct riders stay exact without holding each window's rider set in one
-state row: a first stateful aggregate keys on (window, rider), a second rolls
-those rows up per window.  Both are finalized by the same watermark.
+state row (Spark rejects ``count(DISTINCT)`` on a stream): a first stateful
+aggregate keys on (window, rider), a second rolls those rows up per window
+via ``window_time``.  Spark propagates the watermark between the two, so a
+window is finalized once and its state is evicted at both levels.
 
 Every sink is checkpointed, so a restart resumes from the last committed
 offsets: windowed sinks are exactly-once file sinks, and each trip-detail
