@@ -89,3 +89,18 @@ def test_reject_report_counts_every_reason(spark):
     airports = spark.createDataFrame([("JFK", "x", "y", "z", "US", "1", "2")], ", ".join(f"{c} string" for c in fl.RAW_AIRPORT_COLUMNS))
     got = {r["reason"]: r["row_cnt"] for r in fl.flight_reject_report(raw, airlines, airports).collect()}
     assert got == {"missing_key": 1, "bad_date": 1, "unknown_airline": 1, "unknown_origin": 1}
+
+
+def test_serving_export_replaces_contents_and_types_the_date(spark, data_root):
+    from tripyard.jobs import flights as jobs
+    from tripyard.sources.sinks import read_jdbc
+
+    url = "jdbc:derby:memory:tripyard_export_test;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    folder = f"{data_root}/sf0.001"
+    tables = {"ads_hour_delay_trend": fl.hour_delay_trend(jobs.hour_day_stat_frame(spark, folder))}
+    first = {r["table_name"]: r["cnt"] for r in jobs.export_serving_tables(spark, tables, url, props).collect()}
+    second = {r["table_name"]: r["cnt"] for r in jobs.export_serving_tables(spark, tables, url, props).collect()}
+    assert first == second == {"ads_hour_delay_trend": tables["ads_hour_delay_trend"].count()}
+    back = read_jdbc(spark, url, "ads_hour_delay_trend", props)
+    assert {k.lower(): v for k, v in back.dtypes}["flight_date"] == "date"

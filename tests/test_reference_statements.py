@@ -28,6 +28,7 @@ JOBS = {
     "route_leaderboard": flights.route_leaderboard,
     "airport_leaderboard": flights.airport_leaderboard,
     "flight_dates": flights.flight_dates,
+    "flight_ads_export": flights.flight_ads_export,
     "taxi_trip_ingest": taxi.taxi_trip_ingest,
     "zone_dim": taxi.zone_dim,
     "taxi_trip_detail": taxi.taxi_trip_detail,

@@ -171,3 +171,52 @@ def airport_leaderboard(spark: SparkSession, data_dir: str, date: str = DASHBOAR
 def flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight date in the hourly trend, newest first."""
     return reports.flight_dates(hour_day_stat_frame(spark, data_dir))
+
+
+# ---------------------------------------------------------------- serving export
+
+# Tables copied to the serving database, with the flight date stored as a DATE.
+SERVING_TABLES = ["ads_airline_delay_rank", "ads_route_delay_topn", "ads_airport_delay_topn", "ads_hour_delay_trend"]
+# Session settings naming the serving database; user, password and driver go in
+# ``spark.tripyard.serving.<property>`` entries.
+SERVING_URL_CONF = "spark.tripyard.serving.url"
+SERVING_PROPERTY_PREFIX = "spark.tripyard.serving."
+# Without a configured database the export goes to an embedded, in-process
+# Derby database (no server, visible only to this Spark driver process).
+EMBEDDED_SERVING_URL = "jdbc:derby:memory:tripyard_serving;create=true"
+
+
+def serving_target(spark: SparkSession) -> tuple[str, dict[str, str]]:
+    """JDBC URL and connection properties of the serving database, from the session settings."""
+    url = spark.conf.get(SERVING_URL_CONF, None)
+    props = {}
+    for key, value in spark.sparkContext.getConf().getAll():
+        if key.startswith(SERVING_PROPERTY_PREFIX) and key != SERVING_URL_CONF:
+            props[key[len(SERVING_PROPERTY_PREFIX):]] = value
+    if not url:
+        return EMBEDDED_SERVING_URL, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    return url, props
+
+
+def export_serving_tables(spark: SparkSession, tables: dict[str, DataFrame], url: str, properties: dict[str, str]) -> DataFrame:
+    """Empty each serving table and load it (flight date as DATE); return rows held per table."""
+    from pyspark.sql import functions as F
+
+    from ..sources.sinks import export_jdbc, read_jdbc
+    from ..sources.tables import table_row_counts
+
+    for name, df in tables.items():
+        export_jdbc(df.withColumn("flight_date", F.try_to_date(F.col("flight_date"), "yyyy-MM-dd")), url, name, properties)
+    return table_row_counts({name: read_jdbc(spark, url, name, properties) for name in tables})
+
+
+def flight_ads_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the four flight dashboard tables into the serving database, replacing their contents."""
+    url, props = serving_target(spark)
+    tables = {
+        "ads_airline_delay_rank": airline_delay_rank_frame(spark, data_dir),
+        "ads_route_delay_topn": route_delay_topn_frame(spark, data_dir),
+        "ads_airport_delay_topn": airport_delay_topn_frame(spark, data_dir),
+        "ads_hour_delay_trend": fl.hour_delay_trend(hour_day_stat_frame(spark, data_dir)),
+    }
+    return export_serving_tables(spark, tables, url, props)
