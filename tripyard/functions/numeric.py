@@ -28,7 +28,10 @@ def lenient_int(c: Column | str) -> Column:
     Surrounding spaces are ignored, so ``' 12 '`` gives 12, ``'12.0'`` gives 12,
     ``'-3.7'`` gives -3, while ``''``, ``'NA'``, ``'NaN'`` and out-of-range values give NULL.
     """
-    return F.trim(_col(c)).try_cast("double").try_cast("int")
+    text = F.trim(_col(c))
+    # Empty text (most fields of cancelled flights and of the delay-cause
+    # columns) never reaches the number parser, whose failure path is costly.
+    return F.when(text != "", text.try_cast("double").try_cast("int"))
 
 
 def lenient_double(c: Column | str) -> Column:
@@ -36,20 +39,24 @@ def lenient_double(c: Column | str) -> Column:
 
     ``'N/A'``, ``''``, ``'NaN'`` and infinities give NULL.
     """
-    d = F.trim(_col(c)).try_cast("double")
+    text = F.trim(_col(c))
+    d = F.when(text != "", text.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def fixed_units(c: Column | str, scale: int) -> Column:
-    """A double as written (its shortest decimal text), in whole units of 10**-scale, as a long.
-
-    Casting a double to a decimal goes through its shortest decimal text, so
-    ``0.1 + 0.2``-style binary noise never enters the sums.  Values whose text
-    has more than ``scale`` fraction digits are rounded half up to ``scale``;
-    values too large for a long give NULL.
+    """A double as written, in whole units of 10**-scale, as a long.
+
+    For a value written with at most ``scale`` fraction digits (money in cents,
+    coordinates in micro-degrees) the scaled double lies within far less than
+    half a unit of the exact integer, so rounding to the nearest integer
+    recovers the decimal value exactly and ``0.1 + 0.2``-style binary noise
+    never enters the sums.  Pure double arithmetic keeps this inside generated
+    code (no decimal objects per row).  Values with more fraction digits are
+    rounded to ``scale`` digits; NaN, infinities and magnitudes beyond a long
+    give NULL.
     """
-    dec = _col(c).try_cast(f"decimal(38,{scale})")
-    return (dec * F.lit(10**scale)).try_cast("long")
+    return F.rint(_col(c) * F.lit(float(10**scale))).try_cast("long")
 
 
 def rounded_ratio_units(num: Column | str, den: Column | str, places: int) -> Column:

@@ -157,48 +157,28 @@ def airport_dim(raw: DataFrame) -> DataFrame:
 def flight_detail(raw: DataFrame) -> DataFrame:
     """One typed row per raw flight with all six key fields present (empty text passes).
 
-    A scan, a filter and a projection: no shuffle.  Impossible dates keep the
-    row with a NULL ``flight_date``.
+    A scan, a filter and two projections: no shuffle.  Each text field is
+    parsed once in the first projection; flags, bands and the hour are derived
+    from the typed values in the second.  Impossible dates keep the row with a
+    NULL ``flight_date``.
     """
     kept = require_columns(raw, FLIGHT_KEY_COLUMNS)
-    ints = {c: lenient_int(F.col(c)) for c in _PLAIN_INT_COLUMNS}
-    cols = {
-        "airline_code": F.col("airline"),
-        "flight_number": F.col("flight_number"),
-        "tail_number": F.col("tail_number"),
-        "origin_airport": F.col("origin_airport"),
-        "destination_airport": F.col("destination_airport"),
+    typed = kept.select(
+        F.col("airline").alias("airline_code"),
+        "flight_number", "tail_number", "origin_airport", "destination_airport", "cancellation_reason",
+        *[lenient_int(F.col(c)).alias(c) for c in _PLAIN_INT_COLUMNS],
+        lenient_int(F.col("cancelled")).alias("is_cancelled"),
+        lenient_int(F.col("diverted")).alias("is_diverted"),
+        clock_hour(F.col("scheduled_departure")).alias("scheduled_departure_hour"),
+        date_from_parts(F.col("year"), F.col("month"), F.col("day")).alias("flight_date"),
+    )
+    derived = {
         "route_code": route_code(F.col("origin_airport"), F.col("destination_airport")),
-        "day_of_week": ints["day_of_week"],
-        "scheduled_departure": ints["scheduled_departure"],
-        "scheduled_departure_hour": clock_hour(F.col("scheduled_departure")),
-        "departure_time": ints["departure_time"],
-        "departure_delay": ints["departure_delay"],
-        "taxi_out": ints["taxi_out"],
-        "wheels_off": ints["wheels_off"],
-        "scheduled_time": ints["scheduled_time"],
-        "elapsed_time": ints["elapsed_time"],
-        "air_time": ints["air_time"],
-        "distance": ints["distance"],
-        "distance_level": distance_level(ints["distance"]),
-        "wheels_on": ints["wheels_on"],
-        "taxi_in": ints["taxi_in"],
-        "scheduled_arrival": ints["scheduled_arrival"],
-        "arrival_time": ints["arrival_time"],
-        "arrival_delay": ints["arrival_delay"],
-        "is_departure_delayed": delay_flag(ints["departure_delay"]),
-        "is_arrival_delayed": delay_flag(ints["arrival_delay"]),
-        "is_cancelled": lenient_int(F.col("cancelled")),
-        "is_diverted": lenient_int(F.col("diverted")),
-        "cancellation_reason": F.col("cancellation_reason"),
-        "air_system_delay": ints["air_system_delay"],
-        "security_delay": ints["security_delay"],
-        "airline_delay": ints["airline_delay"],
-        "late_aircraft_delay": ints["late_aircraft_delay"],
-        "weather_delay": ints["weather_delay"],
-        "flight_date": date_from_parts(F.col("year"), F.col("month"), F.col("day")),
+        "distance_level": distance_level(F.col("distance")),
+        "is_departure_delayed": delay_flag(F.col("departure_delay")),
+        "is_arrival_delayed": delay_flag(F.col("arrival_delay")),
     }
-    return kept.select(*[e.alias(n) for n, e in cols.items()])
+    return typed.select(*[derived[n].alias(n) if n in derived else F.col(n) for n in schema_names(FLIGHT_DETAIL_SCHEMA)])
 
 
 # ---------------------------------------------------------------- joins
