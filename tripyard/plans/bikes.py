@@ -55,25 +55,46 @@ def is_json_object(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_parse_json(value)).startswith("OBJECT"), F.lit(False))
 
 
+_CORRUPT = "_corrupt_record"
+
+
 def event_struct(value: Column) -> Column:
-    """The fifteen event fields of a JSON body; a field of the wrong JSON type is NULL.
+    """The fifteen event fields of a JSON body, plus ``_corrupt_record``.
+
+    A field of the wrong JSON type is NULL (a quoted number in a numeric field
+    stays NULL rather than being converted); the other fields are still read.
+    ``_corrupt_record`` holds the body whenever the parser hit anything it
+    could not take as is: malformed or single-quoted text, a non-object, or a
+    wrongly typed field.  NULL or empty bodies give a NULL struct.
+    """
+    return F.from_json(
+        value,
+        EVENT_SCHEMA + f", {_CORRUPT} string",
+        {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+    )
+
 
-    Single-quoted pseudo-JSON is not accepted, and a quoted number in a
-    numeric field stays NULL rather than being converted.
+def _parsed_object(parsed: Column, value: Column) -> Column:
+    """True when the body is a JSON object.
+
+    Clean bodies are settled by the one ``from_json`` pass; only the rare
+    bodies the parser flagged are parsed again, strictly, to tell a wrongly
+    typed field inside an object from text that is not an object at all.
     """
-    return F.from_json(value, EVENT_SCHEMA, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    return parsed.isNotNull() & (parsed.getField(_CORRUPT).isNull() | is_json_object(value))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """One row per message whose body is a JSON object; ``rt`` is the strict event time.
 
     Bodies that are NULL, blank, malformed or not an object are skipped;
-    ``{}`` gives a row of NULL fields.  Works on a batch or a streaming frame.
+    ``{}`` gives a row of NULL fields.  Each body is parsed once (a second,
+    strict parse only for the few the first pass flags).  Works on a batch or
+    a streaming frame.
     """
-    parsed = messages.where(is_json_object(F.col("value"))).select(
-        "msg_offset", "received_at", event_struct(F.col("value")).alias("_e")
-    )
-    return parsed.select(
+    parsed = messages.select("msg_offset", "received_at", "value", event_struct(F.col("value")).alias("_e"))
+    objects = parsed.where(_parsed_object(F.col("_e"), F.col("value")))
+    return objects.select(
         "msg_offset", "received_at",
         *[F.col(f"_e.{n}").alias(n) for n in EVENT_NAMES],
         strict_timestamp(F.col("_e.event_time")).alias("rt"),
@@ -88,13 +109,14 @@ def quarantine(messages: DataFrame) -> DataFrame:
     ``bad_duration``: a ride duration is present but not a JSON integer.
     """
     v = F.col("value")
-    variant = F.try_parse_json(v)
-    event_time = F.from_json(v, "event_time string", {"allowSingleQuotes": "false"}).getField("event_time")
-    duration_type = F.schema_of_variant(F.try_variant_get(variant, "$.ride_duration_sec", "variant"))
+    parsed = event_struct(v)
+    # Only bodies the first pass flagged can hold a non-integer duration.
+    duration_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(v), "$.ride_duration_sec", "variant"))
+    bad_duration = parsed.getField(_CORRUPT).isNotNull() & duration_type.isNotNull() & ~duration_type.isin(*_INTEGER_VARIANTS)
     reason = (
-        F.when(~is_json_object(v), "not_json")
-        .when(strict_timestamp(event_time).isNull(), "bad_event_time")
-        .when(duration_type.isNotNull() & ~duration_type.isin(*_INTEGER_VARIANTS), "bad_duration")
+        F.when(~F.coalesce(_parsed_object(parsed, v), F.lit(False)), "not_json")
+        .when(strict_timestamp(parsed.getField("event_time")).isNull(), "bad_event_time")
+        .when(bad_duration, "bad_duration")
     )
     flagged = messages.select("msg_offset", "received_at", reason.alias("reason"), "value")
     return flagged.where(F.col("reason").isNotNull())
