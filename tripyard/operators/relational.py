@@ -7,29 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task in a join.
-# Lookups (carriers, airports, zones) hold hundreds of rows; anything past this
-# bound is joined by a shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest side, in estimated bytes, that is shipped whole to every task in a
+# join.  Lookups (carriers, airports, zones) are a few kilobytes; anything past
+# this bound is joined by a shuffle instead.
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes, without running a job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when Catalyst's size estimate of ``df`` is at most ``max_bytes``.
+
+    The estimate starts from the bytes of the files scanned and never shrinks
+    through operators whose output size is unknown, so a side of unbounded
+    size is never reported as small.
+    """
+    return estimated_bytes(df) <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its size against ``max_bytes``.
 
     A larger side is returned unmarked, so the planner falls back to a shuffle
     join (with adaptive skew handling) instead of shipping an unbounded table
     to every task.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def for_date(df: DataFrame, col: str, date=None) -> DataFrame:

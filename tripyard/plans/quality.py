@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import rate_or_zero, rounded_ratio_double
+from ..operators.relational import fits_broadcast
 from .taxi import any_invalid, all_valid
 
 QUALITY_OVERVIEW_SCHEMA = (
@@ -59,6 +60,28 @@ def non_negative(cols: Sequence[str]) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
+def check_fk_exists(df: DataFrame, cols: Sequence[str], dim: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: 1 when every column in ``cols`` matches some ``dim[key]``, else 0 (NULL fails).
+
+    The distinct dimension keys are joined once per column with a size-checked
+    broadcast, so the fact side is not shuffled and a repeated key does not
+    multiply rows.  A row failing on several columns still counts once.
+    """
+    keys = dim.where(F.col(key).isNotNull()).select(F.col(key).alias("_fk_key")).distinct()
+    small = fits_broadcast(keys)
+    out, markers = df, []
+    for i, c in enumerate(cols):
+        marker = f"_fk_hit_{i}"
+        side = keys.select(F.col("_fk_key").alias(marker))
+        side = F.broadcast(side) if small else side
+        out = out.join(side, out[c] == side[marker], "left")
+        markers.append(F.col(marker).isNotNull())
+    ok = markers[0]
+    for m in markers[1:]:
+        ok = ok & m
+    return out.withColumn(flag, F.when(ok, F.lit(1)).otherwise(F.lit(0))).drop(*[f"_fk_hit_{i}" for i in range(len(cols))])
+
+
 def not_null_rule(cols: Sequence[str]) -> Rule:
     """A rule failing rows with a NULL in any of ``cols`` (a row counts once)."""
     cond = None
