@@ -29,6 +29,7 @@ JOBS = {
     "airport_leaderboard": flights.airport_leaderboard,
     "flight_dates": flights.flight_dates,
     "flight_ads_export": flights.flight_ads_export,
+    "cancellation_reasons": flights.cancellation_reasons,
     "taxi_trip_ingest": taxi.taxi_trip_ingest,
     "zone_dim": taxi.zone_dim,
     "taxi_trip_detail": taxi.taxi_trip_detail,
@@ -48,6 +49,7 @@ JOBS = {
     "rule_report": taxi.rule_report,
     "first_days": taxi.first_days,
     "day_by_hour": taxi.day_by_hour,
+    "taxi_payment_mix": taxi.taxi_payment_mix,
     "taxi_quality_overview": taxi.taxi_quality_overview,
     "taxi_quality_rule_results": taxi.taxi_quality_rule_results,
     "not_null_check": taxi.not_null_check,

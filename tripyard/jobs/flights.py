@@ -220,3 +220,8 @@ def flight_ads_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "ads_hour_delay_trend": fl.hour_delay_trend(hour_day_stat_frame(spark, data_dir)),
     }
     return export_serving_tables(spark, tables, url, props)
+
+
+def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled flights per carrier and date by cause, with the share cancelled."""
+    return fl.cancellation_reasons(_detail(spark, data_dir))

@@ -217,3 +217,8 @@ def first_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_by_hour(spark: SparkSession, data_dir: str, date: str = DASHBOARD_DATE) -> DataFrame:
     """Trips and abnormal rate per pickup hour of one business date."""
     return reports.day_by_hour(hour_trend_frame(spark, data_dir), date)
+
+
+def taxi_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and amounts per business date and payment type, with each type's share of the day."""
+    return tx.payment_mix(detail_frame(spark, data_dir))

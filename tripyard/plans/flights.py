@@ -387,3 +387,36 @@ def flight_reject_report(flights: DataFrame, airlines: DataFrame, airports: Data
     reasons = ["missing_key", "bad_date", "unknown_airline", "unknown_origin"]
     out = counts.select(F.inline(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("row_cnt")) for r in reasons])))
     return out.select("reason", F.col("row_cnt").cast("long").alias("row_cnt"))
+
+
+# ---------------------------------------------------------------- cancellations
+
+# Cancellation reason codes and the column each is counted in.
+CANCELLATION_REASONS = [("A", "carrier_cnt"), ("B", "weather_cnt"), ("C", "national_air_system_cnt"), ("D", "security_cnt")]
+CANCELLATION_SCHEMA = (
+    "airline_code string, flight_cnt bigint, cancelled_cnt bigint, carrier_cnt bigint, weather_cnt bigint, "
+    "national_air_system_cnt bigint, security_cnt bigint, other_reason_cnt bigint, cancel_rate decimal(16,4), "
+    "flight_date string"
+)
+
+
+def cancellation_reasons(detail: DataFrame) -> DataFrame:
+    """Per carrier and date: cancelled flights by cause (carrier, weather, air system, security).
+
+    One grouped aggregate with a conditional count per cause; a cancelled
+    flight without a known cause code is counted in ``other_reason_cnt``.
+    """
+    cancelled = F.col("is_cancelled") == 1
+    reason = F.col("cancellation_reason")
+    known = [code for code, _ in CANCELLATION_REASONS]
+    agg = detail.groupBy("airline_code", "flight_date").agg(
+        F.count(F.lit(1)).alias("flight_cnt"),
+        F.count_if(cancelled).alias("cancelled_cnt"),
+        *[F.count_if(cancelled & (reason == code)).alias(name) for code, name in CANCELLATION_REASONS],
+        F.count_if(cancelled & (reason.isNull() | ~reason.isin(*known))).alias("other_reason_cnt"),
+    )
+    return agg.select(
+        *[F.col(n) for n in schema_names(CANCELLATION_SCHEMA) if n != "cancel_rate" and n != "flight_date"],
+        rounded_ratio_decimal(F.col("cancelled_cnt"), F.col("flight_cnt"), 4).alias("cancel_rate"),
+        "flight_date",
+    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import MONEY_SCALE, fixed_units, rate_or_zero, rounded_ratio_double
@@ -297,3 +297,28 @@ def repeated_trip_keys(ods: DataFrame) -> DataFrame:
     )
     agg = keyed.groupBy("trip_id").agg(F.min("biz_date").alias("biz_date"), F.count(F.lit(1)).alias("copies"))
     return agg.where(F.col("copies") >= 2).select("trip_id", "biz_date", "copies")
+
+
+# ---------------------------------------------------------------- payment mix
+
+PAYMENT_MIX_SCHEMA = "biz_date date, payment_type bigint, trip_cnt bigint, total_amount double, avg_amount double, trip_share double"
+
+
+def payment_mix(detail: DataFrame) -> DataFrame:
+    """Per business date and payment type: trips, amount, mean amount and share of the day's trips.
+
+    The per-type aggregate is small (a handful of types per date), so the
+    day's total comes from a window over that aggregate, not over the trips.
+    """
+    amount = fixed_units("total_amount", MONEY_SCALE)
+    agg = detail.groupBy("biz_date", "payment_type").agg(
+        F.count(F.lit(1)).alias("trip_cnt"),
+        F.sum(amount).alias("_amount_units"),
+        F.count(amount).alias("_amount_n"),
+    )
+    day_total = F.sum("trip_cnt").over(Window.partitionBy("biz_date"))
+    return agg.select(
+        "biz_date", "payment_type", "trip_cnt",
+        _money_finish("total_amount"), _money_finish("avg_amount"),
+        rate_or_zero(F.col("trip_cnt"), day_total, 4).alias("trip_share"),
+    )

@@ -40,3 +40,30 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared scratch folder for one job run."""
     return f"{shared_dir(spark)}/tripyard/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings the jobs are designed for on a large cluster.  ``apply_settings``
+# sets only those the session has not set itself, so a cluster's own tuning wins.
+RECOMMENDED_SETTINGS = {
+    # Adaptive execution: coalesce small shuffle partitions, split skewed ones,
+    # and turn joins into broadcasts when a side turns out small at run time.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    # Scan splits of 256 MB keep per-task memory bounded on wide raw tables.
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    # Window state of the live job lives off-heap in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str] | None = None) -> dict[str, str]:
+    """Set each recommended setting the session leaves unset; return what was set."""
+    applied = {}
+    for key, value in (settings or RECOMMENDED_SETTINGS).items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
