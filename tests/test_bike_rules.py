@@ -121,8 +121,10 @@ def test_replay_order_numbering(spark, data_root):
     rows = decoded.where("rt is not null").select("msg_offset", "trip_id", "rt").collect()
     order = sorted(rows, key=lambda r: (r["rt"], r["trip_id"] is not None, r["trip_id"] or "", r["msg_offset"]))
     assert got == [(i + 1, r["msg_offset"]) for i, r in enumerate(order)]
-    first = bk.earliest_events(decoded, 5).orderBy("seq").collect()
-    assert [r["seq"] for r in first] == [1, 2, 3, 4, 5]
+    first = [(r["seq"], r["msg_offset"]) for r in bk.earliest_events(decoded, 5).orderBy("seq").collect()]
+    assert first == got[:5]
+    big = bk.earliest_events(decoded, bk.SMALL_LIMIT + 1).count()
+    assert big == len(got)
 
 
 def test_rebase_matches_a_direct_computation(spark):

@@ -13,11 +13,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..plans import flights as fl
 from ..plans import quality as qa
 from ..plans import taxi as tx
+from ..operators.relational import for_date
 from ..session import use_utc
 from ..sources.tables import (
     overwrite_partitions,
@@ -147,8 +147,7 @@ def build_taxi_tables(
     t = Tables(spark, location, TAXI_TABLES, database)
 
     def scoped(name: str) -> DataFrame:
-        df = t.read(name)
-        return df if day is None else df.where(F.col("biz_date") == F.lit(day.isoformat()).cast("date"))
+        return for_date(t.read(name), "biz_date", day)
 
     t.write("ods_yellow_taxi_trip", tx.taxi_ingest(trips_raw, day))
     t.write("ods_taxi_zone", tx.zone_ods(zones_raw))

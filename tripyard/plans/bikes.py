@@ -12,7 +12,7 @@ is spread over many tasks rather than gathered into one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import COORD_SCALE, exact_mean, fixed_units
@@ -30,7 +30,6 @@ EVENT_FIELDS = [
 EVENT_NAMES = [n for n, _ in EVENT_FIELDS]
 EVENT_SCHEMA = ", ".join(f"{n} {t}" for n, t in EVENT_FIELDS)
 MESSAGE_SCHEMA = "msg_offset bigint, topic_partition int, received_at timestamp, value string"
-DECODED_SCHEMA = "msg_offset bigint, received_at timestamp, " + EVENT_SCHEMA + ", rt timestamp"
 TRIP_DETAIL_SCHEMA = (
     "trip_id string, company_id string, user_id string, start_time timestamp, end_time timestamp, "
     "event_time timestamp, start_lng double, start_lat double, end_lng double, end_lat double, "
@@ -45,6 +44,8 @@ END_HEAT_SCHEMA = START_HEAT_SCHEMA.replace("start_grid", "end_grid")
 QUARANTINE_SCHEMA = "msg_offset bigint, received_at timestamp, reason string, value string"
 
 WATERMARK_DELAY_SEC = 30
+# Largest replay head taken as a top-k (merged in one place) instead of numbering the whole log.
+SMALL_LIMIT = 100_000
 _INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -248,6 +249,11 @@ def earliest_events(decoded: DataFrame, limit: int = 0) -> DataFrame:
     """
     rows = decoded.where(F.col("rt").isNotNull()).select("msg_offset", "trip_id", "rt")
     order = [F.col("rt").asc(), F.col("trip_id").asc_nulls_first(), F.col("msg_offset").asc()]
+    if 0 < limit <= SMALL_LIMIT:
+        # A short head: each task keeps its own first ``limit`` rows, and only
+        # those few are merged and numbered.
+        head = rows.orderBy(*order).limit(limit)
+        return head.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("seq"), "msg_offset", "trip_id", "rt")
     numbered = number_in_order(rows, order, "seq")
     if limit > 0:
         numbered = numbered.where(F.col("seq") <= F.lit(limit))

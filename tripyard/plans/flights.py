@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import lenient_double, lenient_int, rounded_ratio_decimal
-from ..operators.relational import bounded_broadcast, require_columns, top_n
+from ..operators.relational import bounded_broadcast, require_columns, stack_rows, top_n
 
 # The 31 text columns of a raw flight record, in file order.
 RAW_FLIGHT_COLUMNS = [
@@ -385,7 +385,7 @@ def flight_reject_report(flights: DataFrame, airlines: DataFrame, airports: Data
         F.count_if(kept & F.col("_origin_ok").isNull()).alias("unknown_origin"),
     )
     reasons = ["missing_key", "bad_date", "unknown_airline", "unknown_origin"]
-    out = counts.select(F.inline(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("row_cnt")) for r in reasons])))
+    out = stack_rows(counts, [], [[F.lit(r), F.col(r)] for r in reasons], ["reason", "row_cnt"])
     return out.select("reason", F.col("row_cnt").cast("long").alias("row_cnt"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import rate_or_zero, rounded_ratio_double
-from ..operators.relational import fits_broadcast
+from ..operators.relational import fits_broadcast, stack_rows
 from .taxi import any_invalid, all_valid
 
 QUALITY_OVERVIEW_SCHEMA = (
@@ -123,16 +123,12 @@ def rule_results(detail: DataFrame, rules: Sequence[Rule] | None = None) -> Data
         F.count(F.lit(1)).alias("total_count"),
         *[F.count_if(r.fails).alias(f"_failed_{i}") for i, r in enumerate(rules)],
     )
-    structs = [
-        F.struct(
-            F.lit(r.name).alias("rule_name"),
-            F.lit(r.target).alias("rule_target"),
-            F.col(f"_failed_{i}").alias("failed_count"),
-            F.lit(r.expected).alias("expected_value"),
-        )
-        for i, r in enumerate(rules)
-    ]
-    long = agg.select("biz_date", "total_count", F.inline(F.array(*structs)))
+    long = stack_rows(
+        agg,
+        ["biz_date", "total_count"],
+        [[F.lit(r.name), F.lit(r.target), F.col(f"_failed_{i}"), F.lit(r.expected)] for i, r in enumerate(rules)],
+        ["rule_name", "rule_target", "failed_count", "expected_value"],
+    )
     return long.select(
         "biz_date", "rule_name", "rule_target",
         F.when(F.col("failed_count") == 0, "passed").otherwise("failed").alias("check_status"),

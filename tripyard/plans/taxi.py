@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import MONEY_SCALE, fixed_units, rate_or_zero, rounded_ratio_double
 from ..functions.text import double_text, second_text
-from ..operators.relational import fits_broadcast, top_n
+from ..operators.relational import fits_broadcast, stack_rows, top_n
 
 RAW_TRIP_COLUMNS = [
     "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
@@ -280,7 +280,7 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
         F.count_if(pickup.isNotNull() & dropoff.isNull()).alias("no_dropoff_time"),
     )
     reasons = ["no_pickup_time", "no_dropoff_time"]
-    out = counts.select(F.inline(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("row_cnt")) for r in reasons])))
+    out = stack_rows(counts, [], [[F.lit(r), F.col(r)] for r in reasons], ["reason", "row_cnt"])
     return out.select("reason", F.col("row_cnt").cast("long").alias("row_cnt"))
 
 

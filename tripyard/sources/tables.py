@@ -57,7 +57,7 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
     """
     st = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     if not path_exists(spark, path):
-        return spark.createDataFrame([], st)
+        return empty_like(spark, st)
     df = spark.read.schema(st).parquet(path)
     return df.select(*st.fieldNames())
 
