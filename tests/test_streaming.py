@@ -64,6 +64,9 @@ def test_stream_matches_batch_and_survives_a_restart(spark, data_root, tmp_path)
     batch_detail = _rows(bk.trip_detail(decoded))
     assert _rows(live.read_trip_detail(spark, f"{once}/out")) == batch_detail
     assert _rows(live.read_trip_detail(spark, f"{twice}/out")) == batch_detail
+    # Compacting into a snapshot changes nothing a reader sees.
+    assert live.compact_trip_detail(spark, f"{once}/out") is not None
+    assert _rows(live.read_trip_detail(spark, f"{once}/out")) == batch_detail
 
     late = {r["msg_offset"] for r in bk.late_events(decoded).collect()}
     on_time = decoded.where(~F.col("msg_offset").isin(list(late)) if late else F.lit(True))

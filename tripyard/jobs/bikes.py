@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import bikes as bk
 from ..plans import reports
+from ..session import shared_dir
 from ..sources.sinks import publish_events
 from ..sources.tables import overwrite_table, read_back
 from .common import inputs, run_dir
@@ -104,13 +105,25 @@ def bike_trip_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.bike_trip_series(counts_frame(spark, data_dir))
 
 
+def _heat_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Start and end heat, each computed once and frozen with a reliable checkpoint.
+
+    A panel reads its heat table twice (the newest window, then that window's
+    cells); freezing the small aggregate keeps the message log from being
+    decoded twice.
+    """
+    shared_dir(spark)
+    decoded = decoded_frame(spark, data_dir)
+    return bk.grid_heat(decoded, "start").checkpoint(), bk.grid_heat(decoded, "end").checkpoint()
+
+
 def latest_heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest 500 cells of the newest five-minute window, for starts and for ends."""
-    decoded = decoded_frame(spark, data_dir)
-    return reports.latest_heat_points(bk.grid_heat(decoded, "start"), bk.grid_heat(decoded, "end"), 500)
+    start, end = _heat_tables(spark, data_dir)
+    return reports.latest_heat_points(start, end, 500)
 
 
 def latest_top_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest 20 cells of the newest five-minute window with distinct riders, for starts and ends."""
-    decoded = decoded_frame(spark, data_dir)
-    return reports.latest_top_grids(bk.grid_heat(decoded, "start"), bk.grid_heat(decoded, "end"), 20)
+    start, end = _heat_tables(spark, data_dir)
+    return reports.latest_top_grids(start, end, 20)

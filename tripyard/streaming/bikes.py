@@ -149,11 +149,56 @@ def _detail_batch_writer(changes_path: str):
     return write
 
 
+def _batch_ids(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """Numbers ``n`` of the ``<key>=n`` sub-folders of ``folder`` (a metadata listing, no job)."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{key}="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _resolved_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Newest snapshot plus every later batch, resolved to the last-arrived row per trip."""
+    snapshots = _batch_ids(spark, f"{out_dir}/dwd_bike_trip_rt_snapshots", "upto")
+    changes = read_back(spark, f"{out_dir}/dwd_bike_trip_rt_changes", CHANGES_SCHEMA + ", batch_id bigint")
+    if not snapshots:
+        return upsert_by_key(None, changes.drop("batch_id"), ["trip_id"], ["received_at", "msg_offset"])
+    upto = snapshots[-1]
+    base = read_back(spark, f"{out_dir}/dwd_bike_trip_rt_snapshots/upto={upto}", CHANGES_SCHEMA)
+    later = changes.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
+    return upsert_by_key(base, later, ["trip_id"], ["received_at", "msg_offset"])
+
+
+def compact_trip_detail(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold every committed trip-detail batch into a new snapshot; return the last batch folded.
+
+    Readers then start from the snapshot and read only later batches, so the
+    cost of reading the keyed table stays proportional to the number of trips
+    rather than to the number of micro-batches.  Nothing is deleted: earlier
+    snapshots and batch folders stay for audit or for replaying from them.
+    """
+    out_dir = out_dir.rstrip("/")
+    batches = _batch_ids(spark, f"{out_dir}/dwd_bike_trip_rt_changes", "batch_id")
+    if not batches:
+        return None
+    upto = batches[-1]
+    resolved = _resolved_changes(spark, out_dir)
+    target = f"{out_dir}/dwd_bike_trip_rt_snapshots/upto={upto}"
+    if not path_exists(spark, target):
+        resolved.where(F.lit(True)).write.parquet(target)
+    return upto
+
+
 def read_trip_detail(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The keyed trip detail: every batch's rows resolved to the last-arrived message per trip."""
-    changes = read_back(spark, f"{out_dir}/dwd_bike_trip_rt_changes", CHANGES_SCHEMA)
-    latest = upsert_by_key(None, changes, ["trip_id"], ["received_at", "msg_offset"])
-    return bk.typed_detail(latest)
+    """The keyed trip detail: newest snapshot plus later batches, last-arrived message per trip."""
+    return bk.typed_detail(_resolved_changes(spark, out_dir.rstrip("/")))
 
 
 def read_window_sink(spark: SparkSession, out_dir: str, sink: str) -> DataFrame:
