@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..plans import flights as fl
 from ..plans import quality as qa
 from ..plans import taxi as tx
+from ..functions import schema_names
 from ..operators.relational import for_date
 from ..session import use_utc
 from ..sources.tables import (
@@ -75,7 +76,7 @@ class Tables:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write table ``name`` (whole or by date, per its spec) and return it read back."""
         schema, part = self.specs[name]
-        ordered = df.select(*fl.schema_names(schema))
+        ordered = df.select(*schema_names(schema))
         if part is None:
             overwrite_table(ordered, self.path(name))
         else:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import schema_names
 from ..functions.numeric import lenient_double, lenient_int, rounded_ratio_decimal
 from ..operators.relational import bounded_broadcast, require_columns, stack_rows, top_n
 
@@ -253,13 +254,6 @@ def _finished(name: str) -> Column:
     return exprs[name]().alias(name) if name in exprs else F.col(name)
 
 
-def schema_names(schema: str) -> list[str]:
-    """Column names of a DDL schema string."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(schema).fieldNames()
-
-
 def _finish(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*[_finished(n) for n in schema_names(schema)])
 

@@ -18,6 +18,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import schema_names
 from ..functions.numeric import MONEY_SCALE, fixed_units, rate_or_zero, rounded_ratio_double
 from ..functions.text import double_text, second_text
 from ..operators.relational import fits_broadcast, stack_rows, top_n
@@ -211,21 +212,15 @@ def _money_finish(name: str) -> Column:
     return exprs[name]().alias(name) if name in exprs else F.col(name)
 
 
-def _names(schema: str) -> list[str]:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(schema).fieldNames()
-
-
 def taxi_day_stat(detail: DataFrame) -> DataFrame:
     """Per business date: trips, valid and abnormal trips, amount, distance and duration figures."""
     agg = detail.groupBy("biz_date").agg(*_money_parts(with_duration=True))
-    return agg.select(*[_money_finish(n) for n in _names(DAY_STAT_SCHEMA)])
+    return agg.select(*[_money_finish(n) for n in schema_names(DAY_STAT_SCHEMA)])
 
 
 def taxi_daily_overview(day_stat: DataFrame) -> DataFrame:
     """The day summary plus ``abnormal_rate`` (4 places, 0 without trips)."""
-    return day_stat.select(*_names(DAY_STAT_SCHEMA), rate_or_zero(F.col("abnormal_trip_cnt"), F.col("trip_cnt")).alias("abnormal_rate"))
+    return day_stat.select(*schema_names(DAY_STAT_SCHEMA), rate_or_zero(F.col("abnormal_trip_cnt"), F.col("trip_cnt")).alias("abnormal_rate"))
 
 
 def pickup_zone_day_stat(detail: DataFrame) -> DataFrame:
@@ -237,7 +232,7 @@ def pickup_zone_day_stat(detail: DataFrame) -> DataFrame:
         F.sum(amount).alias("_amount_units"),
         F.count(amount).alias("_amount_n"),
     )
-    return agg.select(*[_money_finish(n) for n in _names(ZONE_DAY_STAT_SCHEMA)])
+    return agg.select(*[_money_finish(n) for n in schema_names(ZONE_DAY_STAT_SCHEMA)])
 
 
 def pickup_zone_top10(stat: DataFrame, n: int = 10) -> DataFrame:
@@ -255,19 +250,19 @@ def pickup_zone_top10(stat: DataFrame, n: int = 10) -> DataFrame:
         ],
         n,
     )
-    return ranked.select(*_names(ZONE_TOP10_SCHEMA))
+    return ranked.select(*schema_names(ZONE_TOP10_SCHEMA))
 
 
 def pickup_hour_stat(detail: DataFrame) -> DataFrame:
     """Per business date and non-NULL pickup hour: the day measures without mean duration."""
     rows = detail.where(F.col("pickup_hour").isNotNull())
     agg = rows.groupBy("biz_date", "pickup_hour").agg(*_money_parts(with_duration=False))
-    return agg.select(*[_money_finish(n) for n in _names(HOUR_STAT_SCHEMA)])
+    return agg.select(*[_money_finish(n) for n in schema_names(HOUR_STAT_SCHEMA)])
 
 
 def pickup_hour_trend(hour_stat: DataFrame) -> DataFrame:
     """The hour summary plus ``abnormal_rate``."""
-    return hour_stat.select(*_names(HOUR_STAT_SCHEMA), rate_or_zero(F.col("abnormal_trip_cnt"), F.col("trip_cnt")).alias("abnormal_rate"))
+    return hour_stat.select(*schema_names(HOUR_STAT_SCHEMA), rate_or_zero(F.col("abnormal_trip_cnt"), F.col("trip_cnt")).alias("abnormal_rate"))
 
 
 # ---------------------------------------------------------------- validation
