@@ -18,10 +18,11 @@ from ..plans import flights as fl
 from ..plans import quality as qa
 from ..plans import taxi as tx
 from ..functions import schema_names
-from ..operators.relational import for_date
 from ..session import use_utc
 from ..sources.tables import (
+    empty_like,
     overwrite_partitions,
+    path_exists,
     overwrite_table,
     read_back,
     refresh_partitions,
@@ -73,8 +74,8 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write table ``name`` (whole or by date, per its spec) and return it read back."""
+    def write(self, name: str, df: DataFrame) -> None:
+        """Write table ``name``: replaced whole, or by date for dated tables."""
         schema, part = self.specs[name]
         ordered = df.select(*schema_names(schema))
         if part is None:
@@ -83,11 +84,19 @@ class Tables:
             overwrite_partitions(ordered, self.path(name), part)
             if self.database:
                 refresh_partitions(self.spark, self.database, name)
-        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         return read_back(self.spark, self.path(name), self.specs[name][0])
 
+    def read_date(self, name: str, day: _dt.date) -> DataFrame:
+        """One date partition of a dated table, listing only that partition's folder."""
+        schema, part = self.specs[name]
+        folder = f"{self.path(name)}/{part}={day.isoformat()}"
+        if not path_exists(self.spark, folder):
+            return empty_like(self.spark, schema)
+        df = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(folder)
+        return df.select(*schema_names(schema))
+
 
 # ---------------------------------------------------------------- flight
 
@@ -101,17 +110,18 @@ def build_flight_tables(
     leaves every table unchanged.
     """
     t = Tables(spark, location, FLIGHT_TABLES, database)
-    airlines = t.write("dim_airline_info", fl.airline_dim(airlines_raw))
-    airports = t.write("dim_airport_info", fl.airport_dim(airports_raw))
-    detail = t.write("dwd_flight_detail", fl.flight_detail(flights_raw))
-    airline_stat = t.write("dws_airline_day_stat", fl.airline_day_stat(detail, airlines))
-    route_stat = t.write("dws_route_day_stat", fl.route_day_stat(detail))
-    airport_stat = t.write("dws_airport_day_stat", fl.airport_day_stat(detail, airports))
-    hour_stat = t.write("dws_hour_day_stat", fl.hour_day_stat(detail))
-    t.write("ads_airline_delay_rank", fl.airline_delay_rank(airline_stat))
-    t.write("ads_route_delay_topn", fl.route_delay_topn(route_stat))
-    t.write("ads_airport_delay_topn", fl.airport_delay_topn(airport_stat))
-    t.write("ads_hour_delay_trend", fl.hour_delay_trend(hour_stat))
+    t.write("dim_airline_info", fl.airline_dim(airlines_raw))
+    t.write("dim_airport_info", fl.airport_dim(airports_raw))
+    t.write("dwd_flight_detail", fl.flight_detail(flights_raw))
+    detail, airlines, airports = t.read("dwd_flight_detail"), t.read("dim_airline_info"), t.read("dim_airport_info")
+    t.write("dws_airline_day_stat", fl.airline_day_stat(detail, airlines))
+    t.write("dws_route_day_stat", fl.route_day_stat(detail))
+    t.write("dws_airport_day_stat", fl.airport_day_stat(detail, airports))
+    t.write("dws_hour_day_stat", fl.hour_day_stat(detail))
+    t.write("ads_airline_delay_rank", fl.airline_delay_rank(t.read("dws_airline_day_stat")))
+    t.write("ads_route_delay_topn", fl.route_delay_topn(t.read("dws_route_day_stat")))
+    t.write("ads_airport_delay_topn", fl.airport_delay_topn(t.read("dws_airport_day_stat")))
+    t.write("ads_hour_delay_trend", fl.hour_delay_trend(t.read("dws_hour_day_stat")))
     return table_row_counts({name: t.read(name) for name in FLIGHT_TABLES})
 
 
@@ -148,12 +158,12 @@ def build_taxi_tables(
     t = Tables(spark, location, TAXI_TABLES, database)
 
     def scoped(name: str) -> DataFrame:
-        return for_date(t.read(name), "biz_date", day)
+        return t.read(name) if day is None else t.read_date(name, day)
 
     t.write("ods_yellow_taxi_trip", tx.taxi_ingest(trips_raw, day))
     t.write("ods_taxi_zone", tx.zone_ods(zones_raw))
-    zones = t.write("dim_taxi_zone", tx.zone_dim(zones_raw))
-    t.write("dwd_taxi_trip_detail", tx.taxi_detail(scoped("ods_yellow_taxi_trip"), zones))
+    t.write("dim_taxi_zone", tx.zone_dim(zones_raw))
+    t.write("dwd_taxi_trip_detail", tx.taxi_detail(scoped("ods_yellow_taxi_trip"), t.read("dim_taxi_zone")))
     detail = scoped("dwd_taxi_trip_detail")
     t.write("dws_taxi_day_stat", tx.taxi_day_stat(detail))
     t.write("dws_pickup_zone_day_stat", tx.pickup_zone_day_stat(detail))
@@ -179,7 +189,8 @@ def rebuild_taxi_by_date(spark: SparkSession, trips_raw: DataFrame, zones_raw: D
     """Rebuild the taxi warehouse one date-scoped run per pickup date; return the daily overview.
 
     The end state equals a single full load, because each run replaces exactly
-    its own date's partitions in every dated table.
+    its own date's partitions in every dated table and reads back only those
+    partition folders.
     """
     for day in pickup_dates(trips_raw):
         build_taxi_tables(spark, trips_raw, zones_raw, location, day)
