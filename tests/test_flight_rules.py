@@ -1,4 +1,7 @@
-"""Flight transforms on small hand-built rows, including dirty ones."""
+"""Flight transforms on small hand-built rows, including dirty ones.
+
+Carrier codes, names, airports and flight values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Readers, writers and catalog registration on small files the tests write themselves."""
+"""Readers, writers and catalog registration on small files the tests write themselves.
+
+File contents (carriers, zones, events) are made up for the tests.
+"""
 
 from __future__ import annotations
 

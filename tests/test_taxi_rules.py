@@ -1,4 +1,7 @@
-"""Taxi transforms and quality rules on hand-built rows, plus warehouse invariants."""
+"""Taxi transforms and quality rules on hand-built rows, plus warehouse invariants.
+
+Trip records and zone names built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
