@@ -74,6 +74,7 @@ JOBS = {
     "bike_trip_series": bikes.bike_trip_series,
     "latest_heat_points": bikes.latest_heat_points,
     "latest_top_grids": bikes.latest_top_grids,
+    "bike_company_day_stat": bikes.bike_company_day_stat,
 }
 
 # The date-by-date rebuild runs one full warehouse pass per date; it is checked

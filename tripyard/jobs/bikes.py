@@ -127,3 +127,8 @@ def latest_top_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest 20 cells of the newest five-minute window with distinct riders, for starts and ends."""
     start, end = _heat_tables(spark, data_dir)
     return reports.latest_top_grids(start, end, 20)
+
+
+def bike_company_day_stat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and operating company: trips, exact distinct riders and mean ride duration."""
+    return bk.company_day_stat(decoded_frame(spark, data_dir))

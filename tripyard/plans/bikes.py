@@ -303,3 +303,28 @@ def rebase_events(decoded: DataFrame, anchor: str, speedup: float = 60.0, cycle:
         "start_grid", "end_grid", "coord_sys",
         F.date_format(t, "yyyy-MM-dd").alias("event_date"),
     )
+
+
+# ---------------------------------------------------------------- operator view
+
+COMPANY_DAY_SCHEMA = "event_day date, company_id string, trip_cnt bigint, uv bigint, avg_duration_sec double"
+
+
+def company_day_stat(decoded: DataFrame) -> DataFrame:
+    """Per event-time day (UTC) and company: events, exact distinct riders and mean ride duration.
+
+    Events without an event time are left out; a NULL company forms its own
+    group.  The distinct count is planned as a two-level aggregate, so a
+    company with most of the riders is still spread over many tasks.
+    """
+    rows = decoded.where(F.col("rt").isNotNull())
+    agg = rows.groupBy(F.to_date("rt").alias("event_day"), F.col("company_id")).agg(
+        F.count(F.lit(1)).alias("trip_cnt"),
+        F.count_distinct("user_id").alias("uv"),
+        F.sum("ride_duration_sec").alias("_dur_sum"),
+        F.count("ride_duration_sec").alias("_dur_n"),
+    )
+    return agg.select(
+        "event_day", "company_id", "trip_cnt", F.col("uv").cast("long").alias("uv"),
+        F.when(F.col("_dur_n") > 0, F.col("_dur_sum").cast("double") / F.col("_dur_n").cast("double")).alias("avg_duration_sec"),
+    )
