@@ -122,3 +122,19 @@ def test_backfill_leaves_other_dates_untouched_and_rerun_is_stable(spark, data_r
     assert sorted(map(tuple, after.collect())) == before_rows
     rerun = {r["table_name"]: r["cnt"] for r in warehouse.build_taxi_tables(spark, trips, zones, loc).collect()}
     assert rerun == full
+
+
+def test_build_tables_from_the_daily_rollup_equal_the_direct_transforms(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    trips, zones = read_table(spark, folder, "taxi_trips"), read_table(spark, folder, "taxi_zones")
+    loc = str(tmp_path / "w")
+    warehouse.build_taxi_tables(spark, trips, zones, loc).collect()
+    t = warehouse.Tables(spark, loc, warehouse.TAXI_TABLES)
+    detail = tx.taxi_detail(tx.taxi_ingest(trips), tx.zone_dim(zones))
+    for table, direct in [
+        ("dws_taxi_day_stat", tx.taxi_day_stat(detail)),
+        ("ads_taxi_quality_overview", qa.quality_overview(detail)),
+        ("ads_taxi_quality_rule_result", qa.rule_results(detail)),
+    ]:
+        built = t.read(table)
+        assert sorted(map(tuple, built.collect())) == sorted(map(tuple, direct.select(*built.columns).collect())), table

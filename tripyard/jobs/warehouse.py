@@ -18,7 +18,7 @@ from ..plans import flights as fl
 from ..plans import quality as qa
 from ..plans import taxi as tx
 from ..functions import schema_names
-from ..session import use_utc
+from ..session import shared_dir, use_utc
 from ..sources.tables import (
     empty_like,
     overwrite_partitions,
@@ -165,14 +165,18 @@ def build_taxi_tables(
     t.write("dim_taxi_zone", tx.zone_dim(zones_raw))
     t.write("dwd_taxi_trip_detail", tx.taxi_detail(scoped("ods_yellow_taxi_trip"), t.read("dim_taxi_zone")))
     detail = scoped("dwd_taxi_trip_detail")
-    t.write("dws_taxi_day_stat", tx.taxi_day_stat(detail))
+    # The day summary and both quality tables are grouped by date: one scan of
+    # the detail feeds all three, frozen (one row per date) before deriving them.
+    shared_dir(spark)
+    rollup = qa.daily_rollup(detail).checkpoint()
+    t.write("dws_taxi_day_stat", tx.day_stat_from_parts(rollup))
     t.write("dws_pickup_zone_day_stat", tx.pickup_zone_day_stat(detail))
     t.write("dws_pickup_hour_stat", tx.pickup_hour_stat(detail))
     t.write("ads_taxi_daily_overview", tx.taxi_daily_overview(scoped("dws_taxi_day_stat")))
     t.write("ads_pickup_zone_top10", tx.pickup_zone_top10(scoped("dws_pickup_zone_day_stat")))
     t.write("ads_pickup_hour_trend", tx.pickup_hour_trend(scoped("dws_pickup_hour_stat")))
-    t.write("ads_taxi_quality_overview", qa.quality_overview(detail))
-    t.write("ads_taxi_quality_rule_result", qa.rule_results(detail))
+    t.write("ads_taxi_quality_overview", qa.overview_from_rollup(rollup))
+    t.write("ads_taxi_quality_rule_result", qa.rule_results_from_rollup(rollup))
     if day is None:
         return table_row_counts({name: t.read(name) for name in TAXI_TABLES})
     dated = [n for n, (_, part) in TAXI_TABLES.items() if part is not None]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import rate_or_zero, rounded_ratio_double
 from ..operators.relational import fits_broadcast, stack_rows
-from .taxi import any_invalid, all_valid
+from .taxi import all_valid, any_invalid, day_stat_parts
 
 QUALITY_OVERVIEW_SCHEMA = (
     "biz_date date, total_trip_cnt bigint, valid_trip_cnt bigint, invalid_trip_cnt bigint, "
@@ -91,16 +91,15 @@ def not_null_rule(cols: Sequence[str]) -> Rule:
     return Rule("not_null", ",".join(cols), " and ".join(f"{c} is not null" for c in cols), cond)
 
 
-def quality_overview(detail: DataFrame) -> DataFrame:
-    """Per business date: total, valid and invalid trips, per-rule failures and rates."""
-    agg = detail.groupBy("biz_date").agg(
-        F.count(F.lit(1)).alias("total_trip_cnt"),
-        F.count_if(all_valid()).alias("valid_trip_cnt"),
-        F.count_if(any_invalid()).alias("invalid_trip_cnt"),
+def _overview_counts() -> list[Column]:
+    return [
         F.count_if(F.col("is_valid_amount") == 0).alias("invalid_amount_cnt"),
         F.count_if(F.col("is_valid_distance") == 0).alias("invalid_distance_cnt"),
         F.count_if(F.col("is_valid_location") == 0).alias("invalid_location_cnt"),
-    )
+    ]
+
+
+def _overview_finish(agg: DataFrame) -> DataFrame:
     total = F.col("total_trip_cnt")
     return agg.select(
         "biz_date", "total_trip_cnt", "valid_trip_cnt", "invalid_trip_cnt",
@@ -112,17 +111,18 @@ def quality_overview(detail: DataFrame) -> DataFrame:
     )
 
 
-def rule_results(detail: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Per business date and rule: failed and total rows, failure rate and status, in long format.
-
-    One grouped aggregate computes every rule's failure count in a single scan
-    of the detail; an ``inline`` of literal structs then unpivots the counts.
-    """
-    rules = list(rules) if rules is not None else default_rules()
+def quality_overview(detail: DataFrame) -> DataFrame:
+    """Per business date: total, valid and invalid trips, per-rule failures and rates."""
     agg = detail.groupBy("biz_date").agg(
-        F.count(F.lit(1)).alias("total_count"),
-        *[F.count_if(r.fails).alias(f"_failed_{i}") for i, r in enumerate(rules)],
+        F.count(F.lit(1)).alias("total_trip_cnt"),
+        F.count_if(all_valid()).alias("valid_trip_cnt"),
+        F.count_if(any_invalid()).alias("invalid_trip_cnt"),
+        *_overview_counts(),
     )
+    return _overview_finish(agg)
+
+
+def _rules_finish(agg: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     long = stack_rows(
         agg,
         ["biz_date", "total_count"],
@@ -139,6 +139,55 @@ def rule_results(detail: DataFrame, rules: Sequence[Rule] | None = None) -> Data
     )
 
 
+def rule_results(detail: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Per business date and rule: failed and total rows, failure rate and status, in long format.
+
+    One grouped aggregate computes every rule's failure count in a single scan
+    of the detail; an ``inline`` of literal structs then unpivots the counts.
+    """
+    rules = list(rules) if rules is not None else default_rules()
+    agg = detail.groupBy("biz_date").agg(
+        F.count(F.lit(1)).alias("total_count"),
+        *[F.count_if(r.fails).alias(f"_failed_{i}") for i, r in enumerate(rules)],
+    )
+    return _rules_finish(agg, rules)
+
+
+def daily_rollup(detail: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """One row per business date holding every count and sum that the day summary,
+    the quality overview and the rule results are made of.
+
+    All three are grouped by date, so one scan and one shuffle of the detail
+    serve them all; the result has one row per date and can be materialized
+    cheaply before the three tables are derived from it.
+    """
+    rules = list(rules) if rules is not None else default_rules()
+    return detail.groupBy("biz_date").agg(
+        *day_stat_parts(),
+        *_overview_counts(),
+        *[F.count_if(r.fails).alias(f"_failed_{i}") for i, r in enumerate(rules)],
+    )
+
+
+def overview_from_rollup(rollup: DataFrame) -> DataFrame:
+    """The quality overview from a ``daily_rollup``."""
+    agg = rollup.select(
+        "biz_date",
+        F.col("trip_cnt").alias("total_trip_cnt"),
+        "valid_trip_cnt",
+        F.col("abnormal_trip_cnt").alias("invalid_trip_cnt"),
+        "invalid_amount_cnt", "invalid_distance_cnt", "invalid_location_cnt",
+    )
+    return _overview_finish(agg)
+
+
+def rule_results_from_rollup(rollup: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """The rule results from a ``daily_rollup`` built with the same rules."""
+    rules = list(rules) if rules is not None else default_rules()
+    agg = rollup.select("biz_date", F.col("trip_cnt").alias("total_count"), *[f"_failed_{i}" for i in range(len(rules))])
+    return _rules_finish(agg, rules)
+
+
 def not_null_check(detail: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The declared not-null rule, per business date, reported like the standing rules."""
     res = rule_results(detail, [not_null_rule(cols)])

@@ -212,10 +212,19 @@ def _money_finish(name: str) -> Column:
     return exprs[name]().alias(name) if name in exprs else F.col(name)
 
 
+def day_stat_parts() -> list[Column]:
+    """Per-date partial measures of the day summary (counts and fixed-point sums)."""
+    return _money_parts(with_duration=True)
+
+
+def day_stat_from_parts(agg: DataFrame) -> DataFrame:
+    """The day summary from a per-date aggregate of ``day_stat_parts``."""
+    return agg.select(*[_money_finish(n) for n in schema_names(DAY_STAT_SCHEMA)])
+
+
 def taxi_day_stat(detail: DataFrame) -> DataFrame:
     """Per business date: trips, valid and abnormal trips, amount, distance and duration figures."""
-    agg = detail.groupBy("biz_date").agg(*_money_parts(with_duration=True))
-    return agg.select(*[_money_finish(n) for n in schema_names(DAY_STAT_SCHEMA)])
+    return day_stat_from_parts(detail.groupBy("biz_date").agg(*day_stat_parts()))
 
 
 def taxi_daily_overview(day_stat: DataFrame) -> DataFrame:
