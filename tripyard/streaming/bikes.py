@@ -231,7 +231,12 @@ class BikeStreams:
             q.stop()
 
     def late_rows_dropped(self) -> int:
-        """Rows left out of the windowed sinks because they arrived behind the watermark."""
+        """Rows left out of the windowed sinks because they arrived behind the watermark.
+
+        Summed over the progress reports Spark keeps for each query (the most
+        recent ``spark.sql.streaming.numRecentProgressUpdates`` micro-batches);
+        a long-running job should also ship these reports to its metrics system.
+        """
         total = 0
         for name, q in self.queries.items():
             if name == "dwd_bike_trip_rt":
