@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, quality_rules, simhash
+from . import bpe, decontamination, quality_rules, secrets, sharding, simhash
 from .common import read_texts
 
 
@@ -52,3 +52,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest doc_id among its near-duplicates."""
     found = simhash.near_duplicates(read_texts(spark, data_dir))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document by kind, with all their spans."""
+    docs = read_texts(spark, data_dir)
+    ledger = secrets.update_ledger(docs)
+    found = secrets.with_findings(docs.select("doc_id", "text"), ledger, "found").select("doc_id", F.coalesce("found", F.array()).alias("found"))
+    kinds = ["assign", "access", "hex"]
+    spans = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    of_kind = lambda *names: F.filter("found", lambda s: s["kind"].isin(*names))
+    return found.select(
+        "doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(spans(of_kind(*kinds)).cast("binary"), 256).alias("base_sha256"), spans(F.col("found")).alias("spans"),
+    )
+
+
+def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a uniform shuffle into eight shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    sized = read_texts(spark, data_dir).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.shuffle_into_shards(sized, 8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
