@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, quality_rules, secrets, sharding, simhash
+from . import bpe, chat, decontamination, language, licenses, quality_rules, secrets, sharding, simhash
 from .common import read_texts
 
 
@@ -74,3 +74,22 @@ def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = read_texts(spark, data_dir).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     placed = sharding.shuffle_into_shards(sized, 8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labels of three quarters of them."""
+    docs = read_texts(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit(docs.where(~held_out).select("doc_id", "text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predict(docs, model).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document: which, how complete, and where."""
+    return read_texts(spark, data_dir).select("doc_id", licenses.notices(F.col("text")).alias("notices"))
+
+
+def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chat turn with its repaired role and its share of the rendered conversation."""
+    return chat.repair_chats(read_texts(spark, data_dir, "conversations"))
