@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.relational import bounded_broadcast
@@ -22,11 +18,16 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 BATCH_BYTES = 8 * 1024 * 1024
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``name`` of ``data_dir``, with the session set up for text operators."""
+def prepare(spark: SparkSession) -> None:
+    """Session settings the text operators rely on: the shared scratch folder and small Arrow batches."""
     use_utc(spark)
     shared_dir(spark)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """The table ``name`` of ``data_dir``, with the session prepared."""
+    prepare(spark)
     return read_table(spark, data_dir, name)
 
 
@@ -58,17 +59,3 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     key = free_name(docs, "removed_id")
     gone = bounded_broadcast(ids.toDF(key).distinct())
     return docs.join(gone, docs["doc_id"] == gone[key], "left_anti")
-
-
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about ``size`` bytes of ``column``, or one row."""
-    for batch in batches:
-        start, held = 0, 0
-        lengths = pa.compute.binary_length(batch.column(column)).to_pylist()
-        for i, n in enumerate(lengths):
-            if held and held + (n or 0) > size:
-                yield batch.slice(start, i - start)
-                start, held = i, 0
-            held += n or 0
-        if start < batch.num_rows:
-            yield batch.slice(start)

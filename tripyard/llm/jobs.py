@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, decontamination, language, licenses, quality_rules, secrets, sharding, simhash
+from . import bpe, chat, decontamination, language, licenses, pitman_yor, quality_rules, secrets, sharding, simhash
 from .common import read_texts
 
 
@@ -93,3 +93,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chat turn with its repaired role and its share of the rendered conversation."""
     return chat.repair_chats(read_texts(spark, data_dir, "conversations"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model learnt from four fifths of them."""
+    docs = read_texts(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scores = pitman_yor.score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
