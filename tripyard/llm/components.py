@@ -18,7 +18,7 @@ def connected(links: DataFrame) -> DataFrame:
     """
     shared_dir(links.sparkSession)
     a, b = links.columns
-    links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct()
+    links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct().checkpoint()
     before = None
     while True:
         back = links.select(F.col("root").alias("node"), F.col("node").alias("root"))
