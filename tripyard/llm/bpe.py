@@ -116,6 +116,6 @@ def decode(ids: Column, path: str) -> Column:
     """The text of every array of token ids; null gives null."""
 
     def run(arrays: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else codec(path).decode(x) for x in arrays.to_pylist()], pa.string())
+        return pa.array([codec(path).decode(x.as_py()) if x.is_valid else None for x in arrays], pa.string())
 
     return F.arrow_udf(run, T.StringType()).asNondeterministic()(ids)
