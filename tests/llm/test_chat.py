@@ -33,6 +33,8 @@ def test_repairs_are_the_cheapest_wherever_tasks_begin(spark):
             assert cost(roles, labels) == min(cost(roles, x) for x in itertools.product((1, 2, 3), repeat=len(roles)))
         else:
             assert cost(roles, labels) == 200 * chat.MERGE
+    alone = {(r.conv_id, r.turn): r.rendered for r in chat.repair_chats(turns).coalesce(1).collect()}
+    assert alone == {(r.conv_id, r.turn): r.rendered for r in repaired.collect()}
     for r in chat.join_chats(repaired).collect():
         turns = [t.split("\n")[0] for t in r.chat.split(chat.OPEN)[1:]]
         states = [chat.START, *map(chat.NAMES.index, turns)]

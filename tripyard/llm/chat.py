@@ -156,10 +156,12 @@ def repair_chats(turns: DataFrame) -> DataFrame:
     schema = T.StructType([*rows.schema.fields, T.StructField("position", T.LongType()), T.StructField("repaired_role", T.StringType()), T.StructField("merged", T.BooleanType()), T.StructField("inserted_role", T.StringType()), T.StructField("rendered", T.StringType())])
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        table = pa.Table.from_batches(list(batches)) if (part, 0) in known else None
-        if table is None:
+        held = list(batches)
+        if not sum(b.num_rows for b in held):
             return
+        table = pa.Table.from_batches(held)
+        part = table.column("part")[0].as_py()
+        table = table.drop_columns("part")
         convs, roles, texts = (table.column(c).to_pylist() for c in ("conv_id", "role", "text"))
         runs = _runs([str(c) for c in convs])
         new = {name: [] for name in ("repaired_role", "merged", "inserted_role", "rendered")}
@@ -180,7 +182,8 @@ def repair_chats(turns: DataFrame) -> DataFrame:
             table = table.append_column(name, pa.array(values, pa.bool_() if name == "merged" else pa.string()))
         yield from table.to_batches(max_chunksize=4096)
 
-    return rows.mapInArrow(repair, schema)
+    # The stretch's number travels as a column: a task's own number changes when the result is coalesced.
+    return rows.withColumn("part", F.spark_partition_id()).mapInArrow(repair, schema)
 
 
 def join_chats(repaired: DataFrame) -> DataFrame:
