@@ -123,7 +123,7 @@ def test_replay_order_numbering(spark, data_root):
     assert got == [(i + 1, r["msg_offset"]) for i, r in enumerate(order)]
     first = [(r["seq"], r["msg_offset"]) for r in bk.earliest_events(decoded, 5).orderBy("seq").collect()]
     assert first == got[:5]
-    big = bk.earliest_events(decoded, bk.SMALL_LIMIT + 1).count()
+    big = bk.earliest_events(decoded, 10**9).count()
     assert big == len(got)
 
 

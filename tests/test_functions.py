@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from tripyard.functions.numeric import fixed_units, rounded_ratio_decimal, rounded_ratio_double
+from tripyard.functions.numeric import EXACT_SCALE, exact_sum, lenient_double, lenient_int, rounded_ratio_decimal, rounded_ratio_double
 from tripyard.functions.text import double_text
 
 
@@ -31,12 +31,21 @@ def test_rounded_ratio_is_exact_half_away_from_zero(spark):
         assert r["r2"] == float(_half_away(fr, 2))
 
 
-def test_fixed_units_recover_written_decimals(spark):
+def test_exact_sums_of_written_decimals(spark):
     rng = random.Random(11)
-    cents = [rng.randint(-10**9, 10**9) for _ in range(400)] + [29, 1, -1, 5, 10**11]
-    df = spark.createDataFrame([(c / 100,) for c in cents], "x double")
-    got = [r[0] for r in df.select(fixed_units("x", 4)).collect()]
-    assert got == [c * 100 for c in cents]
+    cents = [rng.randint(-10**9, 10**9) / 100 for _ in range(400)]
+    for values in [cents, [0.1, 0.2], [1e15, 12.34565, 0.00004, -1e15], [116.1234567891, -0.0000000001], [None, 3.0], [None], [float("nan"), 1.5]]:
+        df = spark.createDataFrame([(v,) for v in values], "x double")
+        got = df.agg(exact_sum("x")).first()[0]
+        kept = [Decimal(repr(v)) for v in values if v is not None and v == v]
+        assert got == (sum(kept) * 10**EXACT_SCALE if kept else None), values
+
+
+def test_only_plain_decimal_text_is_a_number(spark):
+    texts = {"12d": None, "12f": None, "0x1p3": None, "NaN": None, "Infinity": None, "": None, "1e2": 100, " -3.7 ": -3, "+5": 5, ".5": 0, "1-2": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", lenient_int("t").alias("i"), lenient_double("t").alias("d")).collect()
+    assert {r.t: r.i for r in rows} == texts
+    assert {r.t for r in rows if r.d is None} == {t for t, v in texts.items() if v is None}
 
 
 def test_double_text_is_shortest_decimal_with_a_fraction_digit(spark):

@@ -91,4 +91,9 @@ def test_stream_matches_batch_and_survives_a_restart(spark, data_root, tmp_path)
             if low is not None and low["trip_cnt"] == hi[k]["trip_cnt"]:
                 assert tuple(r) == tuple(hi[k])  # windows without late events match exactly
         assert set(lo) <= {tuple(r[c] for c in key) for r in got_once.collect()}
-    assert streams.late_rows_dropped() >= 0
+    # What the windows lack is what the job reports as dropped, at least one row for every rider concerned.
+    for sink, dropped in streams.late_rows_dropped().items():
+        grid = {"ads_bike_start_heat_5m": "start_grid", "ads_bike_end_heat_5m": "end_grid"}.get(sink)
+        events = decoded.where("rt is not null" + (f" and {grid} is not null" if grid else "")).count()
+        missing = events - (live.read_window_sink(spark, f"{once}/out", sink).agg(F.sum("trip_cnt")).first()[0] or 0)
+        assert (dropped > 0) == (missing > 0) and dropped <= missing

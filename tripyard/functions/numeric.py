@@ -12,10 +12,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fixed-point scale used for exact money, distance and coordinate sums: values
-# are summed as whole multiples of 10**-UNIT_SCALE, held in a long.
-MONEY_SCALE = 4
-COORD_SCALE = 8
+# Exact sums are held in whole multiples of 10**-EXACT_SCALE.
+EXACT_SCALE = 12
+# Values of up to four decimals and below this many ten-thousandths are summed as longs.
+_SHORT_SCALE, _SHORT_LIMIT = 4, 1 << 40
+# Characters of a plain decimal number; a parser alone would also take '12d', '0x1p3' or 'NaN'.
+_NUMBER = "^[-+.0-9eE]+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +33,7 @@ def lenient_int(c: Column | str) -> Column:
     text = F.trim(_col(c))
     # Empty text (most fields of cancelled flights and of the delay-cause
     # columns) never reaches the number parser, whose failure path is costly.
-    return F.when(text != "", text.try_cast("double").try_cast("int"))
+    return F.when((text != "") & text.rlike(_NUMBER), text.try_cast("double").try_cast("int"))
 
 
 def lenient_double(c: Column | str) -> Column:
@@ -40,23 +42,32 @@ def lenient_double(c: Column | str) -> Column:
     ``'N/A'``, ``''``, ``'NaN'`` and infinities give NULL.
     """
     text = F.trim(_col(c))
-    d = F.when(text != "", text.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    d = F.when((text != "") & text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when((F.abs(d) < F.lit(float("inf"))), d)
 
 
-def fixed_units(c: Column | str, scale: int) -> Column:
-    """A double as written, in whole units of 10**-scale, as a long.
+def summable(c: Column | str) -> Column:
+    """A double that an exact sum can hold; NULL for NaN, infinities and magnitudes from 1e20."""
+    x = _col(c)
+    return F.when(F.abs(x) < F.lit(1e20), x)
 
-    For a value written with at most ``scale`` fraction digits (money in cents,
-    coordinates in micro-degrees) the scaled double lies within far less than
-    half a unit of the exact integer, so rounding to the nearest integer
-    recovers the decimal value exactly and ``0.1 + 0.2``-style binary noise
-    never enters the sums.  Pure double arithmetic keeps this inside generated
-    code (no decimal objects per row).  Values with more fraction digits are
-    rounded to ``scale`` digits; NaN, infinities and magnitudes beyond a long
-    give NULL.
+
+def exact_sum(c: Column | str) -> Column:
+    """Aggregate: the sum of doubles as written, in units of 10**-EXACT_SCALE, as ``decimal(38,0)``.
+
+    Adding ``0.1`` and ``0.2`` gives exactly ``0.3``, whatever the order.  Money
+    and distances are nearly always short decimals that a scaled long holds
+    exactly; all others are added as decimals of ``EXACT_SCALE`` places.
     """
-    return F.rint(_col(c) * F.lit(float(10**scale))).try_cast("long")
+    x = summable(c)
+    units = F.rint(x * F.lit(float(10**_SHORT_SCALE)))
+    short = (F.abs(units) < F.lit(float(_SHORT_LIMIT))) & (units / F.lit(float(10**_SHORT_SCALE)) == x)
+    exact = x.try_cast(f"decimal(38,{EXACT_SCALE})")
+    shorts = F.sum(F.when(short, units.cast("long"))).cast("decimal(25,0)") * F.lit(Decimal(10 ** (EXACT_SCALE - _SHORT_SCALE)))
+    others = F.sum(F.when(~short, exact)) * F.lit(Decimal(10**EXACT_SCALE))
+    none = F.lit(0).cast("decimal(38,0)")
+    total = F.coalesce(shorts.cast("decimal(38,0)"), none) + F.coalesce(others.cast("decimal(38,0)"), none)
+    return F.when(F.count(x) > 0, total.cast("decimal(38,0)"))
 
 
 def rounded_ratio_units(num: Column | str, den: Column | str, places: int) -> Column:
@@ -91,6 +102,6 @@ def rate_or_zero(num: Column | str, den: Column | str, places: int = 4) -> Colum
     return F.when(d == 0, F.lit(0.0)).otherwise(rounded_ratio_double(num, d, places))
 
 
-def exact_mean(units_sum: Column | str, count: Column | str, scale: int) -> Column:
-    """Mean of fixed-point values from their unit sum and count, as the nearest double."""
+def exact_mean(units_sum: Column | str, count: Column | str, scale: int = EXACT_SCALE) -> Column:
+    """Mean of values from their exact sum and count, as a double."""
     return F.when(_col(count) != 0, _col(units_sum).cast("double") / (_col(count).cast("double") * F.lit(float(10**scale))))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans import flights as fl
 from ..plans import quality as qa
@@ -74,12 +75,19 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def write(self, name: str, df: DataFrame) -> None:
-        """Write table ``name``: replaced whole, or by date for dated tables."""
+    def write(self, name: str, df: DataFrame, day: _dt.date | None = None) -> None:
+        """Write table ``name``: replaced whole, or by date for dated tables.
+
+        With ``day``, exactly that date is replaced, also by nothing.
+        """
         schema, part = self.specs[name]
         ordered = df.select(*schema_names(schema))
         if part is None:
             overwrite_table(ordered, self.path(name))
+        elif day is not None:
+            overwrite_table(ordered.where(F.col(part) == F.lit(day)).drop(part), f"{self.path(name)}/{part}={day.isoformat()}")
+            if self.database:
+                refresh_partitions(self.spark, self.database, name)
         else:
             overwrite_partitions(ordered, self.path(name), part)
             if self.database:
@@ -150,8 +158,9 @@ def build_taxi_tables(
 
     Returns ``(table_name, cnt)``: for a full load, every table's row count;
     for one date, the rows each dated table holds for that date after the run.
-    Zone tables are always replaced whole.  A date with no source rows writes
-    nothing and leaves older rows of that date in place.
+    Zone tables are always replaced whole.  A date with source rows is replaced
+    in every dated table, also where a layer comes out empty; a date without
+    any writes nothing and leaves its older rows in place.
     """
     day = parse_biz_date(biz_date)
     use_utc(spark)
@@ -160,26 +169,33 @@ def build_taxi_tables(
     def scoped(name: str) -> DataFrame:
         return t.read(name) if day is None else t.read_date(name, day)
 
-    t.write("ods_yellow_taxi_trip", tx.taxi_ingest(trips_raw, day))
     t.write("ods_taxi_zone", tx.zone_ods(zones_raw))
     t.write("dim_taxi_zone", tx.zone_dim(zones_raw))
-    t.write("dwd_taxi_trip_detail", tx.taxi_detail(scoped("ods_yellow_taxi_trip"), t.read("dim_taxi_zone")))
+    dated = [n for n, (_, part) in TAXI_TABLES.items() if part is not None]
+    trips = tx.taxi_ingest(trips_raw, day)
+    if day is not None and trips.isEmpty():
+        return table_row_counts({name: scoped(name) for name in dated})
+
+    def write(name: str, df: DataFrame) -> None:
+        t.write(name, df, day)
+
+    write("ods_yellow_taxi_trip", trips)
+    write("dwd_taxi_trip_detail", tx.taxi_detail(scoped("ods_yellow_taxi_trip"), t.read("dim_taxi_zone")))
     detail = scoped("dwd_taxi_trip_detail")
     # The day summary and both quality tables are grouped by date: one scan of
     # the detail feeds all three, frozen (one row per date) before deriving them.
     shared_dir(spark)
     rollup = qa.daily_rollup(detail).checkpoint()
-    t.write("dws_taxi_day_stat", tx.day_stat_from_parts(rollup))
-    t.write("dws_pickup_zone_day_stat", tx.pickup_zone_day_stat(detail))
-    t.write("dws_pickup_hour_stat", tx.pickup_hour_stat(detail))
-    t.write("ads_taxi_daily_overview", tx.taxi_daily_overview(scoped("dws_taxi_day_stat")))
-    t.write("ads_pickup_zone_top10", tx.pickup_zone_top10(scoped("dws_pickup_zone_day_stat")))
-    t.write("ads_pickup_hour_trend", tx.pickup_hour_trend(scoped("dws_pickup_hour_stat")))
-    t.write("ads_taxi_quality_overview", qa.overview_from_rollup(rollup))
-    t.write("ads_taxi_quality_rule_result", qa.rule_results_from_rollup(rollup))
+    write("dws_taxi_day_stat", tx.day_stat_from_parts(rollup))
+    write("dws_pickup_zone_day_stat", tx.pickup_zone_day_stat(detail))
+    write("dws_pickup_hour_stat", tx.pickup_hour_stat(detail))
+    write("ads_taxi_daily_overview", tx.taxi_daily_overview(scoped("dws_taxi_day_stat")))
+    write("ads_pickup_zone_top10", tx.pickup_zone_top10(scoped("dws_pickup_zone_day_stat")))
+    write("ads_pickup_hour_trend", tx.pickup_hour_trend(scoped("dws_pickup_hour_stat")))
+    write("ads_taxi_quality_overview", qa.overview_from_rollup(rollup))
+    write("ads_taxi_quality_rule_result", qa.rule_results_from_rollup(rollup))
     if day is None:
         return table_row_counts({name: t.read(name) for name in TAXI_TABLES})
-    dated = [n for n, (_, part) in TAXI_TABLES.items() if part is not None]
     return table_row_counts({name: scoped(name) for name in dated})
 
 

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,10 +73,20 @@ def prior_running_max(df: DataFrame, order: Sequence[Column], value_col: str, ou
         if m is not None:
             running = m if running is None else max(running, m)
 
+    # The range's number travels as a column: a task's own number changes when
+    # the result is coalesced or becomes part of a union.
+    part = "_range_number"
+
     def scan(batches):
-        carry = carry_in.get(TaskContext.get().partitionId())
-        carry = _NONE if carry is None else int(carry)
+        current, carry = None, _NONE
         for pdf in batches:
+            if not len(pdf):
+                continue
+            if pdf[part].iloc[0] != current:
+                current = pdf[part].iloc[0]
+                carry = carry_in.get(current)
+                carry = _NONE if carry is None else int(carry)
+            pdf = pdf.drop(columns=part)
             values = pdf[value_col].astype("Int64").fillna(_NONE).to_numpy(dtype="int64")
             prior = np.full(len(values), carry, dtype="int64")
             if len(values):
@@ -89,4 +98,4 @@ def prior_running_max(df: DataFrame, order: Sequence[Column], value_col: str, ou
             yield pdf
 
     schema = T.StructType(ranged.schema.fields + [T.StructField(out_col, T.LongType(), True)])
-    return ranged.mapInPandas(scan, schema)
+    return ranged.withColumn(part, F.spark_partition_id()).mapInPandas(scan, schema)

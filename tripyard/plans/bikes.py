@@ -12,10 +12,10 @@ is spread over many tasks rather than gathered into one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import COORD_SCALE, exact_mean, fixed_units
+from ..functions.numeric import exact_mean, exact_sum, summable
 from ..functions.text import second_text, strict_date, strict_timestamp
 from ..operators.ordered import number_in_order, prior_running_max
 
@@ -44,8 +44,6 @@ END_HEAT_SCHEMA = START_HEAT_SCHEMA.replace("start_grid", "end_grid")
 QUARANTINE_SCHEMA = "msg_offset bigint, received_at timestamp, reason string, value string"
 
 WATERMARK_DELAY_SEC = 30
-# Largest replay head taken as a top-k (merged in one place) instead of numbering the whole log.
-SMALL_LIMIT = 100_000
 _INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -53,7 +51,12 @@ _INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 def is_json_object(value: Column) -> Column:
     """True when the text parses as a JSON object (not an array, scalar, or malformed text)."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(value)).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(value)).startswith("OBJECT") & _is_one_value(value), F.lit(False))
+
+
+def _is_one_value(value: Column) -> Column:
+    """True when nothing follows the first JSON value; parsers stop there and would not notice."""
+    return F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
 
 
 _CORRUPT = "_corrupt_record"
@@ -71,7 +74,7 @@ def event_struct(value: Column) -> Column:
     return F.from_json(
         value,
         EVENT_SCHEMA + f", {_CORRUPT} string",
-        {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
     )
 
 
@@ -82,7 +85,7 @@ def _parsed_object(parsed: Column, value: Column) -> Column:
     bodies the parser flagged are parsed again, strictly, to tell a wrongly
     typed field inside an object from text that is not an object at all.
     """
-    return parsed.isNotNull() & (parsed.getField(_CORRUPT).isNull() | is_json_object(value))
+    return parsed.isNotNull() & _is_one_value(value) & (parsed.getField(_CORRUPT).isNull() | is_json_object(value))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -185,10 +188,9 @@ def grid_heat(decoded: DataFrame, side: str, duration: str = "5 minutes") -> Dat
     """
     grid, lng, lat = f"{side}_grid", f"{side}_lng", f"{side}_lat"
     rows = decoded.where(F.col("rt").isNotNull() & F.col(grid).isNotNull())
-    lng_u, lat_u = fixed_units(lng, COORD_SCALE), fixed_units(lat, COORD_SCALE)
     agg = rows.groupBy(_window(duration).alias("w"), F.col(grid)).agg(
-        F.sum(lng_u).alias("_lng_sum"), F.count(lng_u).alias("_lng_n"),
-        F.sum(lat_u).alias("_lat_sum"), F.count(lat_u).alias("_lat_n"),
+        exact_sum(lng).alias("_lng_sum"), F.count(summable(lng)).alias("_lng_n"),
+        exact_sum(lat).alias("_lat_sum"), F.count(summable(lat)).alias("_lat_n"),
         F.count(F.lit(1)).alias("trip_cnt"),
         F.count_distinct("user_id").alias("uv"),
     )
@@ -196,8 +198,8 @@ def grid_heat(decoded: DataFrame, side: str, duration: str = "5 minutes") -> Dat
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         grid,
-        exact_mean(F.col("_lng_sum"), F.col("_lng_n"), COORD_SCALE).alias("center_lng"),
-        exact_mean(F.col("_lat_sum"), F.col("_lat_n"), COORD_SCALE).alias("center_lat"),
+        exact_mean(F.col("_lng_sum"), F.col("_lng_n")).alias("center_lng"),
+        exact_mean(F.col("_lat_sum"), F.col("_lat_n")).alias("center_lat"),
         "trip_cnt",
         F.col("uv").cast("long").alias("uv"),
     )
@@ -249,11 +251,6 @@ def earliest_events(decoded: DataFrame, limit: int = 0) -> DataFrame:
     """
     rows = decoded.where(F.col("rt").isNotNull()).select("msg_offset", "trip_id", "rt")
     order = [F.col("rt").asc(), F.col("trip_id").asc_nulls_first(), F.col("msg_offset").asc()]
-    if 0 < limit <= SMALL_LIMIT:
-        # A short head: each task keeps its own first ``limit`` rows, and only
-        # those few are merged and numbered.
-        head = rows.orderBy(*order).limit(limit)
-        return head.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("seq"), "msg_offset", "trip_id", "rt")
     numbered = number_in_order(rows, order, "seq")
     if limit > 0:
         numbered = numbered.where(F.col("seq") <= F.lit(limit))

@@ -127,7 +127,8 @@ def delay_flag(minutes: Column) -> Column:
 
 def date_from_parts(y: Column, m: Column, d: Column) -> Column:
     """Year, month and day texts as ``yyyy-MM-dd`` text; NULL when no such calendar date."""
-    text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
+    two = lambda part: F.when(F.length(part) < 2, F.lpad(part, 2, "0")).otherwise(part)
+    text = F.concat_ws("-", y, two(m), two(d))
     parsed = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
     return F.date_format(parsed, "yyyy-MM-dd")
 

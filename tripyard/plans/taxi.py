@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import schema_names
-from ..functions.numeric import MONEY_SCALE, fixed_units, rate_or_zero, rounded_ratio_double
+from ..functions.numeric import EXACT_SCALE, exact_sum, rate_or_zero, rounded_ratio_double, summable
 from ..functions.text import double_text, second_text
 from ..operators.relational import fits_broadcast, stack_rows, top_n
 
@@ -184,16 +186,14 @@ def taxi_detail(ods: DataFrame, zones: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- summaries
 
 def _money_parts(with_duration: bool, with_distance: bool = True) -> list[Column]:
-    amount = fixed_units("total_amount", MONEY_SCALE)
     out = [
         F.count(F.lit(1)).alias("trip_cnt"),
         F.count_if(all_valid()).alias("valid_trip_cnt"),
-        F.sum(amount).alias("_amount_units"),
-        F.count(amount).alias("_amount_n"),
+        exact_sum("total_amount").alias("_amount_units"),
+        F.count(summable("total_amount")).alias("_amount_n"),
     ]
     if with_distance:
-        distance = fixed_units("trip_distance", MONEY_SCALE)
-        out += [F.sum(distance).alias("_distance_units"), F.count(distance).alias("_distance_n")]
+        out += [exact_sum("trip_distance").alias("_distance_units"), F.count(summable("trip_distance")).alias("_distance_n")]
     if with_duration:
         out += [F.sum("trip_duration_sec").alias("_duration_sum"), F.count("trip_duration_sec").alias("_duration_n")]
     out.append(F.count_if(any_invalid()).alias("abnormal_trip_cnt"))
@@ -201,7 +201,7 @@ def _money_parts(with_duration: bool, with_distance: bool = True) -> list[Column
 
 
 def _money_finish(name: str) -> Column:
-    unit = 10**MONEY_SCALE
+    unit = Decimal(10**EXACT_SCALE)
     exprs = {
         "total_amount": lambda: rounded_ratio_double(F.col("_amount_units"), F.lit(unit), 2),
         "avg_amount": lambda: rounded_ratio_double(F.col("_amount_units"), F.col("_amount_n") * F.lit(unit), 2),
@@ -235,11 +235,10 @@ def taxi_daily_overview(day_stat: DataFrame) -> DataFrame:
 def pickup_zone_day_stat(detail: DataFrame) -> DataFrame:
     """Per business date and pickup zone (non-NULL id; unknown ids kept): trips and amounts."""
     rows = detail.where(F.col("pickup_location_id").isNotNull())
-    amount = fixed_units("total_amount", MONEY_SCALE)
     agg = rows.groupBy("biz_date", "pickup_location_id", "pickup_borough", "pickup_zone").agg(
         F.count(F.lit(1)).alias("trip_cnt"),
-        F.sum(amount).alias("_amount_units"),
-        F.count(amount).alias("_amount_n"),
+        exact_sum("total_amount").alias("_amount_units"),
+        F.count(summable("total_amount")).alias("_amount_n"),
     )
     return agg.select(*[_money_finish(n) for n in schema_names(ZONE_DAY_STAT_SCHEMA)])
 
@@ -314,11 +313,10 @@ def payment_mix(detail: DataFrame) -> DataFrame:
     The per-type aggregate is small (a handful of types per date), so the
     day's total comes from a window over that aggregate, not over the trips.
     """
-    amount = fixed_units("total_amount", MONEY_SCALE)
     agg = detail.groupBy("biz_date", "payment_type").agg(
         F.count(F.lit(1)).alias("trip_cnt"),
-        F.sum(amount).alias("_amount_units"),
-        F.count(amount).alias("_amount_n"),
+        exact_sum("total_amount").alias("_amount_units"),
+        F.count(summable("total_amount")).alias("_amount_n"),
     )
     day_total = F.sum("trip_cnt").over(Window.partitionBy("biz_date"))
     return agg.select(

@@ -27,14 +27,15 @@ overwrites its own output instead of duplicating it.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from ..functions.numeric import COORD_SCALE, exact_mean, fixed_units
+from ..functions.numeric import exact_mean, exact_sum, summable
 from ..plans import bikes as bk
 from ..sources.tables import path_exists, read_back, upsert_by_key
 
@@ -57,7 +58,6 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str, options: Mappi
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
@@ -112,11 +112,10 @@ def grid_heat_stream(events: DataFrame, side: str, duration: str = "5 minutes")
     """Per window and start (or end) grid cell: trips, exact distinct riders, exact mean point."""
     grid, lng, lat = f"{side}_grid", f"{side}_lng", f"{side}_lat"
     rows = events.where(F.col(grid).isNotNull())
-    lng_u, lat_u = fixed_units(lng, COORD_SCALE), fixed_units(lat, COORD_SCALE)
     per_rider = rows.groupBy(F.window("rt", duration).alias("w"), F.col(grid), F.col("user_id")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(lng_u).alias("lng_sum"), F.count(lng_u).alias("lng_n"),
-        F.sum(lat_u).alias("lat_sum"), F.count(lat_u).alias("lat_n"),
+        exact_sum(lng).alias("lng_sum"), F.count(summable(lng)).alias("lng_n"),
+        exact_sum(lat).alias("lat_sum"), F.count(summable(lat)).alias("lat_n"),
     )
     per_cell = per_rider.groupBy(F.window(F.window_time("w"), duration).alias("w2"), F.col(grid)).agg(
         F.sum("n").alias("trip_cnt"),
@@ -128,8 +127,8 @@ def grid_heat_stream(events: DataFrame, side: str, duration: str = "5 minutes")
         F.col("w2.start").alias("window_start"),
         F.col("w2.end").alias("window_end"),
         grid,
-        exact_mean(F.col("lng_sum"), F.col("lng_n"), COORD_SCALE).alias("center_lng"),
-        exact_mean(F.col("lat_sum"), F.col("lat_n"), COORD_SCALE).alias("center_lat"),
+        exact_mean(F.col("lng_sum"), F.col("lng_n")).alias("center_lng"),
+        exact_mean(F.col("lat_sum"), F.col("lat_n")).alias("center_lat"),
         F.col("trip_cnt").cast("long").alias("trip_cnt"),
         F.col("uv").cast("long").alias("uv"),
     )
@@ -216,11 +215,34 @@ def read_window_sink(spark: SparkSession, out_dir: str, sink: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the job
 
+class DropCounter(StreamingQueryListener):
+    """Adds up, per query, the rows its stateful operators drop behind the watermark."""
+
+    def __init__(self):
+        self.dropped: dict[str, int] = {}
+        self.ended: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        rows = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+        key = str(event.progress.runId)
+        self.dropped[key] = self.dropped.get(key, 0) + rows
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.add(str(event.runId))
+
+
 @dataclass
 class BikeStreams:
     """Handles of a running bike job."""
 
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
+    drops: DropCounter = field(default_factory=DropCounter)
 
     def await_all(self) -> None:
         for q in self.queries.values():
@@ -230,21 +252,19 @@ class BikeStreams:
         for q in self.queries.values():
             q.stop()
 
-    def late_rows_dropped(self) -> int:
-        """Rows left out of the windowed sinks because they arrived behind the watermark.
+    def late_rows_dropped(self, timeout: float = 30.0) -> dict[str, int]:
+        """Rows each windowed sink has left out since the job started, because they came behind the watermark.
 
-        Summed over the progress reports Spark keeps for each query (the most
-        recent ``spark.sql.streaming.numRecentProgressUpdates`` micro-batches);
-        a long-running job should also ship these reports to its metrics system.
+        Counted over every micro-batch and every stateful operator.  An operator
+        after the first sees one row per window and rider, so a rider's events
+        dropped there count once.  For a sink that has stopped, this waits up to
+        ``timeout`` seconds for its last report.
         """
-        total = 0
-        for name, q in self.queries.items():
-            if name == "dwd_bike_trip_rt":
-                continue
-            for progress in q.recentProgress:
-                for op in progress.get("stateOperators", [])[:1]:
-                    total += int(op.get("numRowsDroppedByWatermark", 0))
-        return total
+        until = time.monotonic() + timeout
+        windowed = {name: q for name, q in self.queries.items() if name != SINKS[0]}
+        while time.monotonic() < until and any(not q.isActive and str(q.runId) not in self.drops.ended for q in windowed.values()):
+            time.sleep(0.05)
+        return {name: self.drops.dropped.get(str(q.runId), 0) for name, q in windowed.items()}
 
 
 def start_bike_streams(
@@ -272,6 +292,7 @@ def start_bike_streams(
     events = with_event_time(decoded)
     out_dir, checkpoint_dir = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
     streams = BikeStreams()
+    spark.streams.addListener(streams.drops)
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=commit_interval)
