@@ -75,23 +75,24 @@ JOBS = {
     "latest_heat_points": bikes.latest_heat_points,
     "latest_top_grids": bikes.latest_top_grids,
     "bike_company_day_stat": bikes.bike_company_day_stat,
+    "bike_grid_balance": bikes.bike_grid_balance,
+    "flight_delay_causes": flights.flight_delay_causes,
+    "flight_rotation_delay": flights.flight_rotation_delay,
+    "taxi_zone_flow": taxi.taxi_zone_flow,
+    "taxi_zone_hour_heat": taxi.taxi_zone_hour_heat,
 }
 
-# The date-by-date rebuild runs one full warehouse pass per date; it is checked
-# on the smallest folder, the rest on the odd folder (nulls, repeats, dirt)
-# and on sf0.01.
-FOLDERS = {"taxi_rebuild_by_date": ["sf0.001"]}
+# The date-by-date rebuild runs one warehouse pass per date; test_builds.py compares it with a full load.
+NAMES = sorted(set(available()) - {"taxi_rebuild_by_date"})
 
 
 def test_every_statement_has_a_job():
     assert set(available()) <= set(JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(available()))
+@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_job_matches_statement(spark, data_root, name, folder):
-    if folder not in FOLDERS.get(name, ["odd", "sf0.01"]):
-        pytest.skip("checked on another folder")
     path = f"{data_root}/{folder}"
     df = JOBS[name](spark, path)
     got = [tuple(r) for r in df.collect()]

@@ -132,3 +132,8 @@ def latest_top_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_company_day_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and operating company: trips, exact distinct riders and mean ride duration."""
     return bk.company_day_stat(decoded_frame(spark, data_dir))
+
+
+def bike_grid_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rides leaving and arriving per grid cell, with the running surplus or shortage."""
+    return bk.grid_balance(bk.trip_detail(decoded_frame(spark, data_dir)))

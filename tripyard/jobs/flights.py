@@ -18,9 +18,9 @@ from .common import inputs, run_dir
 DASHBOARD_DATE = "2015-01-15"
 
 
-def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def _detail(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     (raw,) = inputs(spark, data_dir, "flights")
-    return fl.flight_detail(raw)
+    return fl.flight_detail(raw if date is None else fl.of_date(raw, date))
 
 
 def _airline_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,20 +62,20 @@ def flight_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_dated(spark, _detail(spark, data_dir), "dwd_flight_detail", fl.FLIGHT_DETAIL_SCHEMA)
 
 
-def airline_day_stat_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.airline_day_stat(_detail(spark, data_dir), _airline_dim(spark, data_dir))
+def airline_day_stat_frame(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    return fl.airline_day_stat(_detail(spark, data_dir, date), _airline_dim(spark, data_dir))
 
 
-def route_day_stat_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.route_day_stat(_detail(spark, data_dir))
+def route_day_stat_frame(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    return fl.route_day_stat(_detail(spark, data_dir, date))
 
 
-def airport_day_stat_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.airport_day_stat(_detail(spark, data_dir), _airport_dim(spark, data_dir))
+def airport_day_stat_frame(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    return fl.airport_day_stat(_detail(spark, data_dir, date), _airport_dim(spark, data_dir))
 
 
-def hour_day_stat_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.hour_day_stat(_detail(spark, data_dir))
+def hour_day_stat_frame(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    return fl.hour_day_stat(_detail(spark, data_dir, date))
 
 
 def airline_day_stat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,16 +103,16 @@ def hour_day_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, f"{folder}/ads_hour_delay_trend", fl.HOUR_DAY_STAT_SCHEMA)
 
 
-def airline_delay_rank_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.airline_delay_rank(airline_day_stat_frame(spark, data_dir))
+def airline_delay_rank_frame(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    return fl.airline_delay_rank(airline_day_stat_frame(spark, data_dir, date))
 
 
-def route_delay_topn_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.route_delay_topn(route_day_stat_frame(spark, data_dir))
+def route_delay_topn_frame(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    return fl.route_delay_topn(route_day_stat_frame(spark, data_dir, date))
 
 
-def airport_delay_topn_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.airport_delay_topn(airport_day_stat_frame(spark, data_dir))
+def airport_delay_topn_frame(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    return fl.airport_delay_topn(airport_day_stat_frame(spark, data_dir, date))
 
 
 def airline_delay_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,32 +140,32 @@ def flight_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_flight_count(spark: SparkSession, data_dir: str, date: str = DASHBOARD_DATE) -> DataFrame:
     """Number of flights on one date."""
-    return reports.daily_flight_count(hour_day_stat_frame(spark, data_dir), date)
+    return reports.daily_flight_count(hour_day_stat_frame(spark, data_dir, date), date)
 
 
 def daily_arrival_delay_pct(spark: SparkSession, data_dir: str, date: str = DASHBOARD_DATE) -> DataFrame:
     """Share of valid flights arriving late on one date, in percent."""
-    return reports.daily_arrival_delay_pct(hour_day_stat_frame(spark, data_dir), date)
+    return reports.daily_arrival_delay_pct(hour_day_stat_frame(spark, data_dir, date), date)
 
 
 def hourly_delay_series(spark: SparkSession, data_dir: str, date: str = DASHBOARD_DATE) -> DataFrame:
     """Departure and arrival delay rates in percent per scheduled hour of one date."""
-    return reports.hourly_delay_series(hour_day_stat_frame(spark, data_dir), date)
+    return reports.hourly_delay_series(hour_day_stat_frame(spark, data_dir, date), date)
 
 
 def airline_leaderboard(spark: SparkSession, data_dir: str, date: str = DASHBOARD_DATE) -> DataFrame:
     """Ranked carriers with the worst arrival delay rate on one date."""
-    return reports.airline_leaderboard(airline_delay_rank_frame(spark, data_dir), date)
+    return reports.airline_leaderboard(airline_delay_rank_frame(spark, data_dir, date), date)
 
 
 def route_leaderboard(spark: SparkSession, data_dir: str, date: str = DASHBOARD_DATE) -> DataFrame:
     """Ranked routes with the worst arrival delay rate on one date."""
-    return reports.route_leaderboard(route_delay_topn_frame(spark, data_dir), date)
+    return reports.route_leaderboard(route_delay_topn_frame(spark, data_dir, date), date)
 
 
 def airport_leaderboard(spark: SparkSession, data_dir: str, date: str = DASHBOARD_DATE) -> DataFrame:
     """Ranked origin airports with the worst departure delay rate on one date."""
-    return reports.airport_leaderboard(airport_delay_topn_frame(spark, data_dir), date)
+    return reports.airport_leaderboard(airport_delay_topn_frame(spark, data_dir, date), date)
 
 
 def flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +225,13 @@ def flight_ads_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled flights per carrier and date by cause, with the share cancelled."""
     return fl.cancellation_reasons(_detail(spark, data_dir))
+
+
+def flight_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes per carrier and date by recorded cause, with each cause's share."""
+    return fl.delay_causes(_detail(spark, data_dir))
+
+
+def flight_rotation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an aircraft's late arrival makes its next departure late, per carrier and date."""
+    return fl.rotation_delay(_detail(spark, data_dir))

@@ -222,3 +222,15 @@ def day_by_hour(spark: SparkSession, data_dir: str, date: str = DASHBOARD_DATE)
 def taxi_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and amounts per business date and payment type, with each type's share of the day."""
     return tx.payment_mix(detail_frame(spark, data_dir))
+
+
+def taxi_zone_hour_heat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per business date, pickup hour and pickup zone, written by date."""
+    heat = tx.zone_hour_heat(detail_frame(spark, data_dir))
+    stored = _publish_dated(spark, heat, "taxi_zone_hour_heat", tx.ZONE_HOUR_SCHEMA)
+    return stored.select("biz_date", "pickup_hour", "pickup_location_id", "pickup_borough", "pickup_zone", "trip_cnt")
+
+
+def taxi_zone_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, distance, duration and amount between every pair of pickup and dropoff zones."""
+    return tx.zone_flow(ingest_frame(spark, data_dir))

@@ -12,7 +12,7 @@ is spread over many tasks rather than gathered into one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_mean, exact_sum, summable
@@ -325,3 +325,17 @@ def company_day_stat(decoded: DataFrame) -> DataFrame:
         "event_day", "company_id", "trip_cnt", F.col("uv").cast("long").alias("uv"),
         F.when(F.col("_dur_n") > 0, F.col("_dur_sum").cast("double") / F.col("_dur_n").cast("double")).alias("avg_duration_sec"),
     )
+
+
+# ---------------------------------------------------------------- rebalancing
+
+def grid_balance(detail: DataFrame) -> DataFrame:
+    """Per clock hour and grid cell: rides leaving and arriving, their difference, and its running sum.
+
+    The running sum goes over one row per hour of a cell, not over its rides.
+    """
+    side = lambda time, grid, leaves: F.struct(F.date_trunc("hour", time).alias("hour_start"), F.col(grid).alias("grid"), F.lit(leaves).alias("leaves"))
+    ends = detail.select(F.inline(F.array(side("start_time", "start_grid", 1), side("end_time", "end_grid", 0)))).where("hour_start IS NOT NULL AND grid IS NOT NULL")
+    hours = ends.groupBy("hour_start", "grid").agg(F.sum("leaves").alias("departures"), F.sum(1 - F.col("leaves")).alias("arrivals"))
+    net = F.col("arrivals") - F.col("departures")
+    return hours.select("hour_start", "grid", "departures", "arrivals", net.alias("net_change"), F.sum(net).over(Window.partitionBy("grid").orderBy("hour_start")).alias("running_change"))

@@ -12,7 +12,7 @@ to it (``dimension_key_check`` in ``plans.quality`` reports such keys).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import schema_names
@@ -415,3 +415,47 @@ def cancellation_reasons(detail: DataFrame) -> DataFrame:
         rounded_ratio_decimal(F.col("cancelled_cnt"), F.col("flight_cnt"), 4).alias("cancel_rate"),
         "flight_date",
     )
+
+
+# ---------------------------------------------------------------- where delays come from
+
+DELAY_CAUSES = ["air_system_delay", "security_delay", "airline_delay", "late_aircraft_delay", "weather_delay"]
+
+
+def delay_causes(detail: DataFrame) -> DataFrame:
+    """Per carrier, date and cause: flights concerned, delay minutes and share of that day's delay minutes."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in DELAY_CAUSES]
+    agg = detail.groupBy("flight_date", "airline_code").agg(*sums, *[F.count_if(F.col(c) > 0).alias(f"{c}_cnt") for c in DELAY_CAUSES])
+    total = sum((F.col(c) for c in DELAY_CAUSES[1:]), F.col(DELAY_CAUSES[0]))
+    rows = [[F.lit(c), F.col(f"{c}_cnt"), F.col(c), rounded_ratio_decimal(F.col(c), total, 4)] for c in DELAY_CAUSES]
+    return stack_rows(agg, ["flight_date", "airline_code"], rows, ["cause", "flight_cnt", "delay_min", "delay_share"])
+
+
+def rotation_delay(detail: DataFrame) -> DataFrame:
+    """Per carrier and date: legs, and how many follow an inbound leg, link to it, find it late and leave late.
+
+    Legs of one aircraft are first counted by what matters, so repeated rows
+    add nothing to what is gathered for each departure time.
+    """
+    legs = detail.where("is_cancelled = 0 AND is_diverted = 0 AND flight_date IS NOT NULL AND scheduled_departure IS NOT NULL AND tail_number <> ''")
+    aircraft_day = ["tail_number", "flight_date"]
+    kinds = ["airline_code", "origin_airport", "destination_airport", "is_arrival_delayed", "is_departure_delayed"]
+    counted = legs.groupBy(*aircraft_day, "scheduled_departure", *kinds).agg(F.count(F.lit(1)).alias("n"))
+    slots = counted.groupBy(*aircraft_day, "scheduled_departure").agg(F.collect_list(F.struct(*kinds, "n")).alias("legs"))
+    before = F.lag("legs").over(Window.partitionBy(*aircraft_day).orderBy("scheduled_departure"))
+    followed = slots.withColumn("inbound", before).select("flight_date", F.explode("legs").alias("leg"), "inbound")
+    links = lambda x: x["destination_airport"] == F.col("leg.origin_airport")
+    linked = F.coalesce(F.exists("inbound", links), F.lit(False))
+    late = F.coalesce(F.exists("inbound", lambda x: links(x) & (x["is_arrival_delayed"] == 1)), F.lit(False))
+    count = lambda condition, name: F.sum(F.when(condition, F.col("leg.n")).otherwise(0)).alias(name)
+    return followed.groupBy("flight_date", F.col("leg.airline_code").alias("airline_code")).agg(
+        F.sum("leg.n").alias("leg_cnt"), count(F.col("inbound").isNotNull(), "inbound_cnt"), count(linked, "linked_cnt"),
+        count(late, "late_inbound_cnt"), count(late & (F.col("leg.is_departure_delayed") == 1), "carried_cnt"),
+    )
+
+
+def of_date(raw: DataFrame, date: str) -> DataFrame:
+    """Raw flights of one ``yyyy-MM-dd`` date, by plain comparisons that reach the file scan."""
+    year, month, day = date.split("-")
+    either = lambda part: [part, part[1:]] if part.startswith("0") else [part]
+    return raw.where((F.col("year") == year) & F.col("month").isin(either(month)) & F.col("day").isin(either(day)))

@@ -324,3 +324,38 @@ def payment_mix(detail: DataFrame) -> DataFrame:
         _money_finish("total_amount"), _money_finish("avg_amount"),
         rate_or_zero(F.col("trip_cnt"), day_total, 4).alias("trip_share"),
     )
+
+
+# ---------------------------------------------------------------- zones by hour and by destination
+
+ZONE_HOUR_SCHEMA = "pickup_hour int, pickup_location_id bigint, pickup_borough string, pickup_zone string, trip_cnt bigint, biz_date date"
+
+
+def zone_hour_heat(detail: DataFrame) -> DataFrame:
+    """Trips per business date, pickup hour and pickup zone; hours without trips are left out."""
+    rows = detail.where(F.col("pickup_location_id").isNotNull() & F.col("pickup_hour").isNotNull())
+    return rows.groupBy("biz_date", "pickup_hour", "pickup_location_id", "pickup_borough", "pickup_zone").agg(F.count(F.lit(1)).alias("trip_cnt"))
+
+
+def zone_flow(ingested: DataFrame) -> DataFrame:
+    """Per directed pair of pickup and dropoff zone: trips, share of the pickup zone's trips, and mean figures.
+
+    The pickup zone's total comes from a window over the pairs, not over the trips.
+    """
+    unit = Decimal(10**EXACT_SCALE)
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    rows = ingested.where(dropoff.isNotNull() & F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+    pairs = rows.groupBy(F.col("PULocationID").alias("pickup_location_id"), F.col("DOLocationID").alias("dropoff_location_id")).agg(
+        F.count(F.lit(1)).alias("trip_cnt"),
+        exact_sum("trip_distance").alias("_distance"), F.count(summable("trip_distance")).alias("_distance_n"),
+        F.sum(F.unix_seconds(dropoff) - F.unix_seconds(pickup)).alias("_seconds"),
+        exact_sum("total_amount").alias("_amount"), F.count(summable("total_amount")).alias("_amount_n"),
+    )
+    of_pickup = F.sum("trip_cnt").over(Window.partitionBy("pickup_location_id"))
+    return pairs.select(
+        "pickup_location_id", "dropoff_location_id", "trip_cnt",
+        rounded_ratio_double(F.col("trip_cnt"), of_pickup, 4).alias("pickup_share"),
+        rounded_ratio_double(F.col("_distance"), F.col("_distance_n") * F.lit(unit), 2).alias("avg_distance"),
+        rounded_ratio_double(F.col("_seconds"), F.col("trip_cnt"), 2).alias("avg_duration_sec"),
+        rounded_ratio_double(F.col("_amount"), F.col("_amount_n") * F.lit(unit), 2).alias("avg_amount"),
+    )
