@@ -15,7 +15,7 @@ CONTINUATION = bytes(range(0x80, 0xC0))
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 # Text handed to a Python worker at once, so that its memory does not depend on how long texts are.
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 
 def prepare(spark: SparkSession) -> None:
