@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans import bikes as bk
 from ..plans import reports
@@ -105,27 +106,27 @@ def bike_trip_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.bike_trip_series(counts_frame(spark, data_dir))
 
 
-def _heat_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Start and end heat, each computed once and frozen with a reliable checkpoint.
+def _newest_heat(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Start and end heat of each side's newest window only, frozen with a reliable checkpoint.
 
-    A panel reads its heat table twice (the newest window, then that window's
-    cells); freezing the small aggregate keeps the message log from being
-    decoded twice.
+    One pass finds when each side's newest window starts; only the events from
+    there on are then aggregated.
     """
     shared_dir(spark)
     decoded = decoded_frame(spark, data_dir)
-    return bk.grid_heat(decoded, "start").checkpoint(), bk.grid_heat(decoded, "end").checkpoint()
+    newest = bk.newest_windows(decoded, "5 minutes")
+    return tuple(bk.grid_heat(decoded.where(F.col("rt") >= F.timestamp_micros(F.lit(newest[side]))), side, "5 minutes").checkpoint() for side in ("start", "end"))
 
 
 def latest_heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest 500 cells of the newest five-minute window, for starts and for ends."""
-    start, end = _heat_tables(spark, data_dir)
+    start, end = _newest_heat(spark, data_dir)
     return reports.latest_heat_points(start, end, 500)
 
 
 def latest_top_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest 20 cells of the newest five-minute window with distinct riders, for starts and ends."""
-    start, end = _heat_tables(spark, data_dir)
+    start, end = _newest_heat(spark, data_dir)
     return reports.latest_top_grids(start, end, 20)
 
 

@@ -14,6 +14,7 @@ from ..plans import flights as fl
 from ..plans import quality as qa
 from ..plans import reports
 from ..plans import taxi as tx
+from ..session import shared_dir
 from ..sources.tables import append_partitions, overwrite_partitions, overwrite_table, read_back
 from .common import inputs, run_dir
 
@@ -185,8 +186,13 @@ def taxi_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_zone_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked pickup zones of the newest business date."""
-    return reports.latest_zone_leaderboard(zone_top_frame(spark, data_dir))
+    """Ranked pickup zones of the newest business date.
+
+    The panel reads its table twice (the newest date, then that date's rows), so
+    the small ranking is frozen first and the trips are scanned once.
+    """
+    shared_dir(spark)
+    return reports.latest_zone_leaderboard(zone_top_frame(spark, data_dir).checkpoint())
 
 
 def zone_leaderboard(spark: SparkSession, data_dir: str, date: str = DASHBOARD_DATE) -> DataFrame:

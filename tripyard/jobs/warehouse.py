@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from ..plans import flights as fl
 from ..plans import quality as qa
+from ..plans import reports
 from ..plans import taxi as tx
 from ..functions import schema_names
 from ..session import shared_dir, use_utc
+from ..sources.files import read_lookup_csv, read_raw_csv, read_raw_parquet
 from ..sources.tables import (
+    add_partition,
     empty_like,
     overwrite_partitions,
     path_exists,
@@ -87,7 +90,7 @@ class Tables:
         elif day is not None:
             overwrite_table(ordered.where(F.col(part) == F.lit(day)).drop(part), f"{self.path(name)}/{part}={day.isoformat()}")
             if self.database:
-                refresh_partitions(self.spark, self.database, name)
+                add_partition(self.spark, self.database, name, part, day.isoformat())
         else:
             overwrite_partitions(ordered, self.path(name), part)
             if self.database:
@@ -219,6 +222,29 @@ def rebuild_taxi_by_date(spark: SparkSession, trips_raw: DataFrame, zones_raw: D
 
 # ---------------------------------------------------------------- runnable jobs
 
+def build_from_files(
+    spark: SparkSession, flights: str, airlines: str, airports: str, trips: str, zones: str, location: str,
+) -> DataFrame:
+    """Build every flight and taxi table from landed files; return ``(table_name, cnt)`` per table.
+
+    Flight, carrier and airport files are comma-separated text with a header
+    line, every field kept as text and an empty field as ``''``.  The zone file
+    has a header and inferred types, an empty field being NULL.  Trips are
+    Parquet with their own types.  Each argument is a file or a folder of files.
+    """
+    use_utc(spark)
+    location = location.rstrip("/")
+    flight_counts = build_flight_tables(
+        spark,
+        read_raw_csv(spark, flights, fl.RAW_FLIGHT_COLUMNS),
+        read_raw_csv(spark, airlines, fl.RAW_AIRLINE_COLUMNS),
+        read_raw_csv(spark, airports, fl.RAW_AIRPORT_COLUMNS),
+        f"{location}/flight",
+    )
+    taxi_counts = build_taxi_tables(spark, read_raw_parquet(spark, trips), read_lookup_csv(spark, zones), f"{location}/taxi")
+    return flight_counts.unionByName(taxi_counts)
+
+
 def _database(location: str, prefix: str) -> str:
     """A catalog database name unique to one build folder."""
     return f"{prefix}_{location.rstrip('/').rsplit('-', 1)[-1]}"
@@ -231,6 +257,18 @@ def flight_batch_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_flight_tables(spark, flights, airlines, airports, location, _database(location, "flight_dw"))
 
 
+def flight_dashboard_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the flight tables, then answer every dashboard panel for every date from them."""
+    flights, airlines, airports = inputs(spark, data_dir, "flights", "airlines", "airports")
+    location = run_dir(spark, "flight_warehouse")
+    build_flight_tables(spark, flights, airlines, airports, location)
+    published = Tables(spark, location, FLIGHT_TABLES)
+    return reports.flight_dashboard(*[
+        published.read(name)
+        for name in ("ads_hour_delay_trend", "ads_airline_delay_rank", "ads_route_delay_topn", "ads_airport_delay_topn")
+    ])
+
+
 def taxi_batch_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full taxi load from the raw tables in ``data_dir``; return row counts."""
     trips, zones = inputs(spark, data_dir, "taxi_trips", "taxi_zones")

@@ -205,6 +205,12 @@ def grid_heat(decoded: DataFrame, side: str, duration: str = "5 minutes") -> Dat
     )
 
 
+def newest_windows(decoded: DataFrame, duration: str = "5 minutes") -> dict[str, int | None]:
+    """Start, in microseconds, of the newest window with a start (``'start'``) and an end (``'end'``) grid cell."""
+    begun = decoded.where(F.col("rt").isNotNull()).select("start_grid", "end_grid", F.unix_micros(_window(duration)["start"]).alias("_begin"))
+    return begun.agg(*[F.max(F.when(F.col(f"{side}_grid").isNotNull(), F.col("_begin"))).alias(side) for side in ("start", "end")]).first().asDict()
+
+
 def trip_counts_approx(decoded: DataFrame, duration: str = "1 minute", rsd: float = 0.01) -> DataFrame:
     """Per window: exact event count and a HyperLogLog++ estimate of distinct riders.
 

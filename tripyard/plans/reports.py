@@ -84,6 +84,45 @@ def airport_leaderboard(rank: DataFrame, date: str, n: int = 10) -> DataFrame:
     )
 
 
+DASHBOARD_SCHEMA = "flight_date string, panel string, position int, code string, label string, value double"
+
+
+def flight_dashboard(trend: DataFrame, airlines: DataFrame, routes: DataFrame, airports: DataFrame) -> DataFrame:
+    """Every panel of the flight dashboard for every date, one row per date, panel and position.
+
+    Takes the published hourly trend and the three published rankings.  Single
+    figures stand at position 1, hourly rates at their scheduled hour, ranked
+    rows at their rank.  Rows without a flight date belong to no panel.
+    """
+    none = F.lit(None).cast("string")
+
+    def rows(df: DataFrame, panel: str, position, code, label, value) -> DataFrame:
+        return df.where(F.col("flight_date").isNotNull()).select(
+            "flight_date", F.lit(panel).alias("panel"), position.cast("int").alias("position"),
+            code.alias("code"), label.alias("label"), value.cast("double").alias("value"),
+        )
+
+    days = trend.groupBy("flight_date").agg(
+        F.sum("flight_cnt").alias("_flights"), F.sum("arrival_delay_cnt").alias("_late"), F.sum("valid_flight_cnt").alias("_valid")
+    )
+    hour, rank = F.col("scheduled_departure_hour"), F.col("rank_no")
+    late_pct = rounded_ratio_double(F.col("_late") * F.lit(100), F.col("_valid"), 2)
+    city = F.concat(F.col("airport_code"), F.lit(" "), F.col("city"))
+    panels = [
+        rows(days, "flights", F.lit(1), none, none, F.col("_flights")),
+        rows(days, "arrival_delay_pct", F.lit(1), none, none, late_pct),
+        rows(trend, "hour_departure", hour, none, none, _pct("departure_delay_rate")),
+        rows(trend, "hour_arrival", hour, none, none, _pct("arrival_delay_rate")),
+        rows(airlines, "airline", rank, F.col("airline_code"), F.col("airline_name"), _pct("arrival_delay_rate")),
+        rows(routes, "route", rank, F.col("route_code"), F.col("route_code"), _pct("arrival_delay_rate")),
+        rows(airports, "airport", rank, F.col("airport_code"), city, _pct("departure_delay_rate")),
+    ]
+    out = panels[0]
+    for panel in panels[1:]:
+        out = out.unionByName(panel)
+    return out
+
+
 def flight_dates(trend: DataFrame) -> DataFrame:
     """Distinct flight dates, newest first; a NULL date comes last."""
     return trend.select("flight_date").distinct().orderBy(F.desc_nulls_last("flight_date"))

@@ -119,6 +119,11 @@ def register_tables(spark: SparkSession, database: str, location: str, tables: M
     return sorted(t.name for t in spark.catalog.listTables(database))
 
 
+def add_partition(spark: SparkSession, database: str, name: str, column: str, value: str) -> None:
+    """Make a catalog table see one partition folder, without listing the others."""
+    spark.sql(f"ALTER TABLE `{database}`.`{name}` ADD IF NOT EXISTS PARTITION (`{column}` = '{value}')")
+
+
 def refresh_partitions(spark: SparkSession, database: str, name: str) -> None:
     """Make a partitioned catalog table see the partition folders written under it."""
     spark.catalog.recoverPartitions(f"`{database}`.`{name}`")

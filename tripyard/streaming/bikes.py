@@ -9,9 +9,8 @@ Event time ``rt`` drives the windows, with a watermark trailing the largest
 event time seen by 30 seconds.  Windows are emitted once, in append mode, when
 the watermark passes their end; their state is then evicted.  Events behind
 the watermark are left out of the windows (Spark reports them as
-``numRowsDroppedByWatermark``) but still update the trip detail.  Spark
-evaluates a sink's row filter (a heat sink keeps rows with a grid cell) before
-its watermark, so each sink's watermark follows the rows that sink keeps.
+``numRowsDroppedByWatermark``) but still update the trip detail.  Every event
+moves the watermark of every sink, also one that the sink itself leaves out.
 
 Distinct riders stay exact without holding each window's rider set in one
 state row (Spark rejects ``count(DISTINCT)`` on a stream): a first stateful
@@ -79,6 +78,16 @@ def file_messages(spark: SparkSession, folder: str, files_per_trigger: int = 1)
     )
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each message once, as first received, whatever a consumer that went back receives again.
+
+    The ids seen are part of the saved state, one for every message of the
+    topic, because a consumer may go back any distance.  Put this before the
+    job from its first start on, so that a restart knows the earlier messages.
+    """
+    return messages.dropDuplicates(["msg_offset"])
+
+
 # ---------------------------------------------------------------- windowed aggregates
 
 def with_event_time(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -109,10 +118,14 @@ def trip_counts_stream(events: DataFrame, duration: str = "1 minute") -> DataFra
 
 
 def grid_heat_stream(events: DataFrame, side: str, duration: str = "5 minutes") -> DataFrame:
-    """Per window and start (or end) grid cell: trips, exact distinct riders, exact mean point."""
+    """Per window and start (or end) grid cell: trips, exact distinct riders, exact mean point.
+
+    Events without a cell are left out only after the aggregates: a filter on
+    the cell itself would be pushed below the watermark, which would then
+    follow the remaining events alone.
+    """
     grid, lng, lat = f"{side}_grid", f"{side}_lng", f"{side}_lat"
-    rows = events.where(F.col(grid).isNotNull())
-    per_rider = rows.groupBy(F.window("rt", duration).alias("w"), F.col(grid), F.col("user_id")).agg(
+    per_rider = events.groupBy(F.window("rt", duration).alias("w"), F.col(grid), F.col("user_id")).agg(
         F.count(F.lit(1)).alias("n"),
         exact_sum(lng).alias("lng_sum"), F.count(summable(lng)).alias("lng_n"),
         exact_sum(lat).alias("lat_sum"), F.count(summable(lat)).alias("lat_n"),
@@ -122,8 +135,9 @@ def grid_heat_stream(events: DataFrame, side: str, duration: str = "5 minutes")
         F.count("user_id").alias("uv"),
         F.sum("lng_sum").alias("lng_sum"), F.sum("lng_n").alias("lng_n"),
         F.sum("lat_sum").alias("lat_sum"), F.sum("lat_n").alias("lat_n"),
+        F.max(grid).alias("_cell"),
     )
-    return per_cell.select(
+    return per_cell.where(F.col("_cell").isNotNull()).select(
         F.col("w2.start").alias("window_start"),
         F.col("w2.end").alias("window_end"),
         grid,
@@ -167,12 +181,13 @@ def _resolved_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Newest snapshot plus every later batch, resolved to the last-arrived row per trip."""
     snapshots = _batch_ids(spark, f"{out_dir}/dwd_bike_trip_rt_snapshots", "upto")
     changes = read_back(spark, f"{out_dir}/dwd_bike_trip_rt_changes", CHANGES_SCHEMA + ", batch_id bigint")
-    if not snapshots:
-        return upsert_by_key(None, changes.drop("batch_id"), ["trip_id"], ["received_at", "msg_offset"])
-    upto = snapshots[-1]
-    base = read_back(spark, f"{out_dir}/dwd_bike_trip_rt_snapshots/upto={upto}", CHANGES_SCHEMA)
-    later = changes.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
-    return upsert_by_key(base, later, ["trip_id"], ["received_at", "msg_offset"])
+    base = None
+    if snapshots:
+        upto = snapshots[-1]
+        base = read_back(spark, f"{out_dir}/dwd_bike_trip_rt_snapshots/upto={upto}", CHANGES_SCHEMA).withColumn("batch_id", F.lit(upto).cast("long"))
+        changes = changes.where(F.col("batch_id") > F.lit(upto))
+    # A later batch arrived later, whatever the clocks of the topic's partitions say.
+    return upsert_by_key(base, changes, ["trip_id"], ["batch_id", "received_at", "msg_offset"]).drop("batch_id")
 
 
 def compact_trip_detail(spark: SparkSession, out_dir: str) -> int | None:
@@ -319,6 +334,45 @@ def start_bike_streams(
     return streams
 
 
+def window_drops(spark: SparkSession, messages: DataFrame, out_dir: str) -> DataFrame:
+    """Per windowed sink: events that belong in it, late ones, those counted and those left out.
+
+    ``messages`` is everything the job has read, and all its windows have
+    closed, so an event not counted is one that came after its window closed.
+    Spark's own figure (``BikeStreams.late_rows_dropped``) counts rows already
+    grouped by rider; this one counts single events.
+    """
+    decoded = bk.decode_events(messages)
+    late = bk.late_events(decoded).select("msg_offset", F.lit(1).alias("_late"))
+    events = decoded.where(F.col("rt").isNotNull()).select("msg_offset", "start_grid", "end_grid").join(late, "msg_offset", "left")
+    belongs = {SINKS[1]: F.lit(True), SINKS[2]: F.col("start_grid").isNotNull(), SINKS[3]: F.col("end_grid").isNotNull()}
+    totals = events.agg(*[
+        F.struct(
+            F.lit(sink).alias("sink"), F.count_if(cond).alias("event_cnt"), F.count_if(cond & F.col("_late").isNotNull()).alias("late_cnt")
+        ).alias(sink)
+        for sink, cond in belongs.items()
+    ]).select(F.inline(F.array(*belongs)))
+    counted = None
+    for sink in belongs:
+        part = read_window_sink(spark, out_dir, sink).agg(F.coalesce(F.sum("trip_cnt"), F.lit(0)).alias("counted_cnt")).withColumn("sink", F.lit(sink))
+        counted = part if counted is None else counted.unionByName(part)
+    return totals.join(counted, "sink").select(
+        "sink", "event_cnt", "late_cnt", "counted_cnt", (F.col("event_cnt") - F.col("counted_cnt")).alias("dropped_cnt")
+    )
+
+
+def window_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per windowed sink and window, its rows and the events they count; one more row counts the trip detail."""
+    out = read_trip_detail(spark, out_dir).agg(F.count(F.lit(1)).alias("row_cnt")).select(
+        F.lit(SINKS[0]).alias("sink"), F.lit(None).cast("timestamp").alias("window_start"), "row_cnt", F.lit(None).cast("long").alias("event_cnt")
+    )
+    for sink in SINKS[1:]:
+        rows = read_window_sink(spark, out_dir, sink).groupBy("window_start")
+        part = rows.agg(F.count(F.lit(1)).alias("row_cnt"), F.sum("trip_cnt").alias("event_cnt"))
+        out = out.unionByName(part.withColumn("sink", F.lit(sink)))
+    return out
+
+
 def sink_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(sink, row_cnt)`` for the four sinks as they stand."""
     parts = [read_trip_detail(spark, out_dir).agg(F.count(F.lit(1)).alias("row_cnt")).select(F.lit(SINKS[0]).alias("sink"), "row_cnt")]
