@@ -49,7 +49,7 @@ def test_search_finds_every_close_pair():
         assert len(got) == len(want) and set(got) == want
 
 
-def test_links_connect_what_is_close(spark, monkeypatch):
+def test_links_connect_what_is_close(spark):
     rng = random.Random(3)
     codes = {0}
     for _ in range(40):
@@ -66,6 +66,29 @@ def test_links_connect_what_is_close(spark, monkeypatch):
     assert plain_components(codes, links) == want
 
 
+def test_large_groups_are_dealt_out_again(spark):
+    rng = random.Random(5)
+    codes = {0b1011 << 60}
+    while len(codes) < 300:  # all within a few bits of one code, so that blocks are shared by many
+        code = 0b1011 << 60
+        for _ in range(rng.randrange(2, 7)):
+            code ^= 1 << rng.randrange(64)
+        codes.add(code)
+    close = {(a, b) for a in codes for b in codes if a < b and (a ^ b).bit_count() <= 2}
+    want = plain_components(codes, close)
+    signed = lambda c: c - (1 << 64) if c >> 63 else c
+    table = spark.createDataFrame([(signed(c),) for c in codes], "code long")
+    for group in (40, 300):
+        links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in simhash.near_links(table, group=group).collect()]
+        assert plain_components(codes, links) == want
+
+
+def test_block_masks_share_out_all_free_bits():
+    for mask in (0, 0xFFFF, (1 << 63) | 5, (1 << 64) - 4):
+        parts = simhash.block_masks(mask, 3)
+        assert sum(p ^ mask for p in parts) == mask ^ ((1 << 64) - 1) and all(p & mask == mask for p in parts)
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(4)
     chain = list(range(60))

@@ -1,12 +1,13 @@
 """Near-duplicates by SimHash fingerprints and a Gray-order hierarchical index.
 
 Two fingerprints within ``distance`` bits share at least one of ``distance + 1``
-blocks of bits.  For each block in turn the fingerprints are rotated so that it
-leads, dealt out by its value and sorted by Gray rank, which brings together
-codes that differ in few bits.  Runs of neighbours form the nodes of a tree that
-keep the bits all their codes share; bits an upper node holds are left out
-below it.  A search adds up the differences on its way down and drops a whole
-node as soon as they exceed the distance.
+blocks of bits, so for each block the fingerprints are dealt out by its value.
+Where too many meet, the same holds for their other bits, and they are dealt out
+again by a block of those.  Each group is sorted by Gray rank, which brings
+together codes that differ in few bits.  Runs of neighbours form the nodes of a
+tree that keep the bits all their codes share; bits an upper node holds are left
+out below it.  A search adds up the differences on its way down and drops a
+whole node as soon as they exceed the distance.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ SHINGLE = 3  # words
 DISTANCE = 2  # bits
 FAN = 8  # children of a tree node
 VISITS = 1 << 21  # pairs of codes one step of a search may have to look at
-ROWS = 1 << 20  # fingerprints indexed at once, or one group with a common block
+ROWS = 1 << 20  # fingerprints indexed at once
+GROUP = 1 << 16  # fingerprints with a common block that are searched together; more are dealt out again
 
 
 def fingerprint(text: bytes | None, shingle: int = SHINGLE) -> int:
@@ -104,20 +106,14 @@ def _roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return found
 
 
-def link_groups(codes: np.ndarray, turn: np.ndarray, bits: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all codes within ``distance`` of each other that agree in turn and leading ``bits``.
+def link_groups(codes: np.ndarray, group: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all codes of the same group (numbers from 0) within ``distance`` of each other.
 
     One link for each code but the first of a connected set, not one per pair.
     """
-    rank = gray_rank(codes)
-    order = np.lexsort((rank, turn))
-    codes, turn = codes[order], turn[order]
-    lead = codes >> np.uint64(64 - bits)
-    new = (np.diff(lead, prepend=lead[:1]) != 0) | (np.diff(turn, prepend=turn[:1]) != 0)
-    group = np.cumsum(new)
-    many = np.bincount(group)[group] > 1 if len(group) else new
-    codes, group = codes[many], np.unique(group[many], return_inverse=True)[1]
-    kept = order[many]
+    order = np.lexsort((gray_rank(codes), group))
+    order = order[np.bincount(group)[group[order]] > 1]
+    codes, group = codes[order], np.unique(group[order], return_inverse=True)[1]
     parent = np.arange(len(codes))
     if len(codes):
         for a, b in search(codes, group, distance):
@@ -128,34 +124,71 @@ def link_groups(codes: np.ndarray, turn: np.ndarray, bits: int, distance: int) -
                 parent[np.maximum(ra, rb)] = np.minimum(ra, rb)
     root = _roots(parent, np.arange(len(codes)))
     linked = root != np.arange(len(codes))
-    return kept[linked], kept[root[linked]]
+    return codes[linked], codes[root[linked]]
 
 
-def near_links(codes: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """Links ``a``, ``b`` between distinct fingerprints (one long column) that connect all within ``distance`` bits."""
-    turns, bits = distance + 1, 64 // (distance + 1)
-    code = codes.columns[0]
-    turned = [F.struct(F.lit(t).alias("turn"), F.shiftleft(code, t * bits).bitwiseOR(F.shiftrightunsigned(code, 64 - t * bits) if t else F.lit(0)).alias("code")) for t in range(turns)]
-    dealt = codes.select(F.inline(F.array(*turned))).withColumn("lead", F.shiftrightunsigned("code", 64 - bits))
-    dealt = dealt.repartition("turn", "lead").sortWithinPartitions("turn", "lead")
+def block_masks(mask: int, blocks: int) -> list[int]:
+    """``mask`` with each of ``blocks`` near-equal parts of the bits it lacks."""
+    free = [k for k in range(64) if not mask >> k & 1]
+    return [mask | sum(1 << k for k in part.tolist()) for part in np.array_split(np.array(free, dtype=np.int64), blocks)]
+
+
+def _dealt(codes: DataFrame, masks: Sequence[int], blocks: int) -> DataFrame:
+    """Each row of ``codes`` (mask, code) once for every part of the bits that its mask lacks, with the bits now shared."""
+    long = lambda m: F.lit(m - (1 << 64) if m >> 63 == 1 else m).cast("long")
+    finer = F.create_map(*[x for m in masks for x in (long(m), F.array(*map(long, block_masks(m, blocks))))])
+    return codes.select(F.explode(finer[F.col("mask")]).alias("mask"), "code").withColumn("shared", F.col("code").bitwiseAND(F.col("mask")))
+
+
+def _search_groups(dealt: DataFrame, distance: int) -> DataFrame:
+    """Links within the groups of ``dealt`` that have mask and shared bits in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def linked(held: np.ndarray) -> pa.RecordBatch:
-            turn, code = held[0].astype(np.int64), held[1].view(np.uint64)
-            original = [(code[x] >> (turn[x] * bits).astype(np.uint64)) | (code[x] << ((64 - turn[x] * bits) % 64).astype(np.uint64)) for x in link_groups(code, turn, bits, distance)]
-            return pa.record_batch([pa.array(x.view(np.int64)) for x in original], ["a", "b"])
+        def linked(held: np.ndarray, new: np.ndarray) -> pa.RecordBatch:
+            links = link_groups(held[1].view(np.uint64), np.cumsum(new) - new[:1].sum(), distance)
+            return pa.record_batch([pa.array(x.view(np.int64)) for x in links], ["a", "b"])
 
         held = np.zeros((3, 0), dtype=np.int64)
         for batch in batches:
-            held = np.hstack([held, [c.cast(pa.int64()).to_numpy(zero_copy_only=False) for c in batch.columns]])
+            held = np.hstack([held, [c.to_numpy(zero_copy_only=False) for c in batch.columns]])
             if held.shape[1] >= ROWS:  # the last group may go on in the next batch
-                end = np.flatnonzero((held[0] != held[0, -1]) | (held[2] != held[2, -1]))
-                if len(end):
-                    yield linked(held[:, : end[-1] + 1].copy())
-                    held = held[:, end[-1] + 1 :]
-        yield linked(held.copy())
+                new = _starts(held)
+                end = np.flatnonzero(new)[-1]
+                if end:
+                    yield linked(held[:, :end].copy(), new[:end])
+                    held = held[:, end:]
+        yield linked(held.copy(), _starts(held))
+
+    return dealt.repartition("mask", "shared").sortWithinPartitions("mask", "shared").mapInArrow(run, "a long, b long")
 
-    return dealt.mapInArrow(run, "a long, b long")
+
+def _starts(held: np.ndarray) -> np.ndarray:
+    """True where a row (mask, code, shared) begins a new group."""
+    new = np.ones(held.shape[1], dtype=bool)
+    new[1:] = (held[0, 1:] != held[0, :-1]) | (held[2, 1:] != held[2, :-1])
+    return new
+
+
+def near_links(codes: DataFrame, distance: int = DISTANCE, group: int = GROUP) -> DataFrame:
+    """Links ``a``, ``b`` between distinct fingerprints (one long column) that connect all within ``distance`` bits.
+
+    At most ``group`` fingerprints are searched together, unless they differ in so few bits
+    that there cannot be many.
+    """
+    open_codes = codes.select(F.lit(0).cast("long").alias("mask"), F.col(codes.columns[0]).alias("code"))
+    masks, found = [0], None
+    while True:
+        dealt = stored(_dealt(open_codes, masks, distance + 1), "fingerprint-blocks")
+        large = dealt.groupBy(F.col("mask").alias("m"), F.col("shared").alias("s")).count().where((F.col("count") > group) & (F.bit_count(F.bitwise_not("m")) > distance + 1))
+        large = stored(large.drop("count"), "large-blocks")
+        masks = [r["m"] % (1 << 64) for r in large.select("m").distinct().collect()]
+        done = not masks
+        same = (F.col("mask") == F.col("m")) & (F.col("shared") == F.col("s"))
+        links = _search_groups(dealt if done else dealt.join(large, same, "left_anti"), distance)
+        found = links if found is None else found.unionByName(links)
+        if done:
+            return found
+        open_codes = dealt.join(large, same, "left_semi").select("mask", "code")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
@@ -167,7 +200,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     any other.  Repeated rows stay; a component without any doc_id has none.
     """
     signed = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    codes = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    codes = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
     stars = connected(near_links(codes.select("fingerprint"), distance))
     rooted = codes.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     first = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
