@@ -46,6 +46,18 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _hourly(decoded):
+    """Per hour of arrival: events, new trips, trips seen before, trips so far."""
+    rows = decoded.where("trip_id is not null").select("trip_id", F.date_trunc("hour", "received_at").alias("hour")).collect()
+    seen, out = set(), []
+    for hour in sorted({r.hour for r in rows}):
+        ids = [r.trip_id for r in rows if r.hour == hour]
+        new = set(ids) - seen
+        seen |= new
+        out.append((hour, len(ids), len(new), len(set(ids)) - len(new), len(seen)))
+    return out
+
+
 def test_stream_matches_batch_and_survives_a_restart(spark, data_root, tmp_path):
     msgs = spark.read.parquet(f"{data_root}/sf0.001/bike_messages.parquet")
     decoded = bk.decode_events(msgs)
@@ -64,9 +76,14 @@ def test_stream_matches_batch_and_survives_a_restart(spark, data_root, tmp_path)
     batch_detail = _rows(bk.trip_detail(decoded))
     assert _rows(live.read_trip_detail(spark, f"{once}/out")) == batch_detail
     assert _rows(live.read_trip_detail(spark, f"{twice}/out")) == batch_detail
-    # Compacting into a snapshot changes nothing a reader sees.
-    assert live.compact_trip_detail(spark, f"{once}/out") is not None
-    assert _rows(live.read_trip_detail(spark, f"{once}/out")) == batch_detail
+    # The job folds the detail as it runs; folding the rest, or a fold cut short, changes nothing a reader sees.
+    for folder in (once, twice):
+        assert glob.glob(f"{folder}/out/dwd_bike_trip_rt_snapshots/upto=*/trips/_SUCCESS")
+        last = live.compact_trip_detail(spark, f"{folder}/out")
+        os.makedirs(f"{folder}/out/dwd_bike_trip_rt_snapshots/upto={last + 1}-unfinished/trips")
+        assert live.compact_trip_detail(spark, f"{folder}/out") == last
+        assert _rows(live.read_trip_detail(spark, f"{folder}/out")) == batch_detail
+        assert _rows(live.hourly_folds(spark, f"{folder}/out")) == _hourly(decoded)
 
     late = {r["msg_offset"] for r in bk.late_events(decoded).collect()}
     on_time = decoded.where(~F.col("msg_offset").isin(list(late)) if late else F.lit(True))

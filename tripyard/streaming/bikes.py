@@ -21,27 +21,32 @@ window is finalized once and its state is evicted at both levels.
 Every sink is checkpointed, so a restart resumes from the last committed
 offsets: windowed sinks are exactly-once file sinks, and each trip-detail
 micro-batch is written to a folder named by its batch id, so a replayed batch
-overwrites its own output instead of duplicating it.
+overwrites its own output instead of duplicating it.  When a new clock hour of
+arrivals begins, the job folds the batches before it into one row per trip, so
+that reading the detail costs what its trips cost, not its batches.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from ..functions.numeric import exact_mean, exact_sum, summable
 from ..plans import bikes as bk
-from ..sources.tables import path_exists, read_back, upsert_by_key
+from ..sources.tables import empty_like, path_exists, read_back, upsert_by_key
 
 SINKS = ("dwd_bike_trip_rt", "ads_bike_trip_cnt_1m", "ads_bike_start_heat_5m", "ads_bike_end_heat_5m")
 WATERMARK_DELAY = "30 seconds"
 COMMIT_INTERVAL = "10 seconds"
-CHANGES_SCHEMA = "msg_offset bigint, received_at timestamp, " + bk.EVENT_SCHEMA
+DETAIL_SCHEMA = "msg_offset bigint, received_at timestamp, " + bk.EVENT_SCHEMA
+CHANGES_SCHEMA = DETAIL_SCHEMA + ", hour_start timestamp, event_cnt bigint, batch_id bigint"
+HOURS_SCHEMA = "hour_start timestamp, event_cnt bigint, new_trips bigint, replaced_trips bigint"
 
 
 # ---------------------------------------------------------------- sources
@@ -150,69 +155,119 @@ def grid_heat_stream(events: DataFrame, side: str, duration: str = "5 minutes")
 
 # ---------------------------------------------------------------- trip detail sink
 
-def _detail_batch_writer(changes_path: str):
-    """foreachBatch writer: the batch's newest message per trip into a folder named by batch id."""
+def _detail_batch_writer(out_dir: str):
+    """foreachBatch writer: the batch's newest message per trip and hour of arrival into a folder named by batch id.
+
+    The first batch of a new hour, or after a restart, has those before it folded.
+    """
+    columns = [f.split(" ")[0] for f in DETAIL_SCHEMA.split(", ")]
+    newest_hour = None
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = upsert_by_key(None, batch, ["trip_id"], ["received_at", "msg_offset"])
-        latest.select(*[c.split(" ")[0] for c in CHANGES_SCHEMA.split(", ")]).write.mode("overwrite").parquet(
-            f"{changes_path}/batch_id={batch_id}"
+        nonlocal newest_hour
+        spark, path = batch.sparkSession, f"{out_dir}/dwd_bike_trip_rt_changes/batch_id={batch_id}"
+        hourly = batch.groupBy("trip_id", F.date_trunc("hour", "received_at").alias("hour_start")).agg(
+            F.max_by(F.struct(*[c for c in columns if c != "trip_id"]), F.struct("received_at", "msg_offset")).alias("latest"),
+            F.count(F.lit(1)).alias("event_cnt"),
         )
+        hourly.select("trip_id", "latest.*", "hour_start", "event_cnt").write.mode("overwrite").parquet(path)
+        hour = spark.read.schema("hour_start timestamp").parquet(path).agg(F.max("hour_start")).first()[0]
+        if hour is not None and (newest_hour is None or hour > newest_hour):
+            compact_trip_detail(spark, out_dir, batch_id - 1)
+            newest_hour = hour
 
     return write
 
 
-def _batch_ids(spark: SparkSession, folder: str, key: str) -> list[int]:
-    """Numbers ``n`` of the ``<key>=n`` sub-folders of ``folder`` (a metadata listing, no job)."""
+def _numbered_folders(spark: SparkSession, folder: str, key: str) -> list[tuple[int, str]]:
+    """Number and path of the sub-folders ``<key>=<number>`` or ``<key>=<number>-...`` of ``folder``, in order (no job)."""
     if not path_exists(spark, folder):
         return []
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{key}="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _resolved_changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Newest snapshot plus every later batch, resolved to the last-arrived row per trip."""
-    snapshots = _batch_ids(spark, f"{out_dir}/dwd_bike_trip_rt_snapshots", "upto")
-    changes = read_back(spark, f"{out_dir}/dwd_bike_trip_rt_changes", CHANGES_SCHEMA + ", batch_id bigint")
-    base = None
-    if snapshots:
-        upto = snapshots[-1]
-        base = read_back(spark, f"{out_dir}/dwd_bike_trip_rt_snapshots/upto={upto}", CHANGES_SCHEMA).withColumn("batch_id", F.lit(upto).cast("long"))
-        changes = changes.where(F.col("batch_id") > F.lit(upto))
-    # A later batch arrived later, whatever the clocks of the topic's partitions say.
-    return upsert_by_key(base, changes, ["trip_id"], ["batch_id", "received_at", "msg_offset"]).drop("batch_id")
-
-
-def compact_trip_detail(spark: SparkSession, out_dir: str) -> int | None:
-    """Fold every committed trip-detail batch into a new snapshot; return the last batch folded.
-
-    Readers then start from the snapshot and read only later batches, so the
-    cost of reading the keyed table stays proportional to the number of trips
-    rather than to the number of micro-batches.  Nothing is deleted: earlier
-    snapshots and batch folders stay for audit or for replaying from them.
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted((int(n.split("=", 1)[1].split("-")[0]), f"{folder}/{n}") for n in names if n.startswith(f"{key}="))
+
+
+def _newest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, str | None]:
+    """The last batch and the folder of the newest complete snapshot; (-1, None) without one."""
+    for upto, path in reversed(_numbered_folders(spark, f"{out_dir}/dwd_bike_trip_rt_snapshots", "upto")):
+        if path_exists(spark, f"{path}/trips/_SUCCESS"):
+            return upto, path
+    return -1, None
+
+
+def _snapshot_and_changes(spark: SparkSession, out_dir: str) -> tuple[int, str | None, DataFrame | None, DataFrame]:
+    """The newest snapshot (last batch, folder, trips) and the changes of all later batches."""
+    upto, folder = _newest_snapshot(spark, out_dir)
+    changes = read_back(spark, f"{out_dir}/dwd_bike_trip_rt_changes", CHANGES_SCHEMA).where(F.col("batch_id") > F.lit(upto))
+    base = read_back(spark, f"{folder}/trips", DETAIL_SCHEMA) if folder else None
+    return upto, folder, base, changes
+
+
+def _resolved(base: DataFrame | None, upto: int, changes: DataFrame) -> DataFrame:
+    """The last-arrived row per trip; a later batch arrived later, whatever the clocks of the topic's partitions say."""
+    base = None if base is None else base.withColumn("batch_id", F.lit(upto).cast("long"))
+    return upsert_by_key(base, changes.drop("hour_start", "event_cnt"), ["trip_id"], ["batch_id", "received_at", "msg_offset"]).drop("batch_id")
+
+
+def _hourly_arrivals(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per hour in ``changes``: its events, and the trips not yet counted there, either new or replacing earlier rows.
+
+    An hour may be spread over several folds: a trip that ``base`` last saw in
+    the same hour was counted by an earlier one.
+    """
+    seen = base.select("trip_id", F.date_trunc("hour", "received_at").alias("last_hour"))
+    trips = changes.groupBy("trip_id", "hour_start").agg(F.sum("event_cnt").alias("event_cnt"))
+    first = F.min("hour_start").over(Window.partitionBy("trip_id"))
+    rows = trips.withColumn("first_hour", first).join(seen, "trip_id", "left")
+    unseen = F.col("last_hour").isNull()
+    return rows.groupBy("hour_start").agg(
+        F.sum("event_cnt").alias("event_cnt"),
+        F.count_if(unseen & (F.col("hour_start") == F.col("first_hour"))).alias("new_trips"),
+        F.count_if((F.col("last_hour") < F.col("hour_start")) | (unseen & (F.col("hour_start") > F.col("first_hour")))).alias("replaced_trips"),
+    )
+
+
+def compact_trip_detail(spark: SparkSession, out_dir: str, last_batch: int | None = None) -> int | None:
+    """Fold the trip-detail batches (up to ``last_batch``) into a new snapshot; return the last batch folded so far.
+
+    The live job calls this itself whenever a clock hour of arrivals has
+    passed; call it after the job has ended to fold the rest.  Readers start
+    from the newest complete snapshot and read only later batches, so they see
+    every trip once, also during a fold.  Nothing is deleted: earlier snapshots
+    and batch folders stay for audit or for replaying from them.
     """
     out_dir = out_dir.rstrip("/")
-    batches = _batch_ids(spark, f"{out_dir}/dwd_bike_trip_rt_changes", "batch_id")
-    if not batches:
-        return None
-    upto = batches[-1]
-    resolved = _resolved_changes(spark, out_dir)
-    target = f"{out_dir}/dwd_bike_trip_rt_snapshots/upto={upto}"
-    if not path_exists(spark, target):
-        resolved.where(F.lit(True)).write.parquet(target)
-    return upto
+    upto, folder, base, changes = _snapshot_and_changes(spark, out_dir)
+    batches = [n for n, _ in _numbered_folders(spark, f"{out_dir}/dwd_bike_trip_rt_changes", "batch_id") if last_batch is None or n <= last_batch]
+    if not batches or batches[-1] <= upto:
+        return upto if folder else None
+    changes = changes.where(F.col("batch_id") <= F.lit(batches[-1]))
+    target = f"{out_dir}/dwd_bike_trip_rt_snapshots/upto={batches[-1]}-{uuid.uuid4().hex[:8]}"
+    hours = _hourly_arrivals(empty_like(spark, DETAIL_SCHEMA) if base is None else base, changes)
+    if folder:
+        hours = hours.unionByName(read_back(spark, f"{folder}/hours", HOURS_SCHEMA))
+    sums = [F.sum(c).alias(c) for c in ("event_cnt", "new_trips", "replaced_trips")]
+    hours.groupBy("hour_start").agg(*sums).coalesce(1).write.parquet(f"{target}/hours")
+    # The trips come last: with them the snapshot is complete.
+    _resolved(base, upto, changes).write.parquet(f"{target}/trips")
+    return batches[-1]
+
+
+def hourly_folds(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per hour of arrival folded so far: events, new and replaced trips, and the rows the trip detail then had."""
+    _, folder = _newest_snapshot(spark, out_dir.rstrip("/"))
+    hours = read_back(spark, f"{folder}/hours", HOURS_SCHEMA) if folder else empty_like(spark, HOURS_SCHEMA)
+    so_far = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row an hour
+    return hours.withColumn("trip_cnt", F.sum("new_trips").over(so_far))
 
 
 def read_trip_detail(spark: SparkSession, out_dir: str) -> DataFrame:
     """The keyed trip detail: newest snapshot plus later batches, last-arrived message per trip."""
-    return bk.typed_detail(_resolved_changes(spark, out_dir.rstrip("/")))
+    upto, _, base, changes = _snapshot_and_changes(spark, out_dir.rstrip("/"))
+    return bk.typed_detail(_resolved(base, upto, changes))
 
 
 def read_window_sink(spark: SparkSession, out_dir: str, sink: str) -> DataFrame:
@@ -316,7 +371,7 @@ def start_bike_streams(
         ckpt = f"{checkpoint_dir}/{sink}"
         if sink == "dwd_bike_trip_rt":
             rows = decoded.where(F.col("trip_id").isNotNull()).drop("rt")
-            writer = rows.writeStream.foreachBatch(_detail_batch_writer(f"{out_dir}/dwd_bike_trip_rt_changes"))
+            writer = rows.writeStream.foreachBatch(_detail_batch_writer(out_dir))
             writer = writer.option("checkpointLocation", ckpt)
         else:
             frame = {
