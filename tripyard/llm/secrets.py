@@ -32,11 +32,21 @@ class Rule(NamedTuple):
         return f"{self.kind}@{self.version}"
 
 
+# A key runs from its BEGIN to its END line.  Where END is missing, it is the base64 that follows: long runs, then at most
+# one shorter line.  Line ends may be written out as \n, as in JSON.  Possessive loops take no stack, however long the key.
+_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_BREAK = r"\x20*+(?:\r?\n|(?:\\r)?\\n)\x20*+"
+PRIVATE_KEY = (
+    rf"-----BEGIN {_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_LABEL}"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+)*+"
+    rf"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/]{{20,}}+=*+)*+(?:{_BREAK}[A-Za-z0-9+/]++=*+(?![^\s\\\"']|\x20))?)"
+)
+
 RULES = (
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", 1, "AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", 1, "[0-9a-f]{16,}"),
-    Rule("private_key", 1, "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 
