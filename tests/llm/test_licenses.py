@@ -29,3 +29,16 @@ def test_column_on_odd_rows(spark):
     got = [r.n for r in docs.select(licenses.notices(docs.text).alias("n")).collect()]
     assert [len(n) for n in got] == [0, 0, 1, 1, 1, 0] and got[4][0].start == 200_000 and got[2][0].coverage == 1
     assert docs.limit(0).select(licenses.notices(docs.text)).count() == 0
+
+
+def test_near_miss_notices_name_the_right_license():
+    for text, names in {
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        "This work is licensed under the GNU General Public License, version 9.": [],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        "Licensed under the MIT License or the Apache License, Version 2.0": ["MIT", "Apache-2.0"],
+    }.items():
+        assert [name for name, _ in found(text)] == names, text

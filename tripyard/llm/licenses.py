@@ -3,13 +3,17 @@
 Runs of three words of every template are fingerprints; winnowing keeps enough
 of them that any four words in common share one.  An inverted index of these
 leads from a text to candidate templates and places, and an alignment in a band
-around each place tells how much of the template is there.
+around each place tells how much of the template is there.  Whole license texts
+are found by the runs of words they have once, and compared between these.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from difflib import SequenceMatcher
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -24,34 +28,83 @@ GRAM = 3  # words of a fingerprint
 WINNOW = 2  # of so many neighbouring fingerprints, one is kept
 BAND = 6  # words by which text and template may run apart
 COVERAGE = 0.8  # of a template's words that must be there
+LONGEST = 40  # words of a notice; what is longer is a whole license text
+TAG = re.compile(rb"SPDX-License-Identifier:[ \t]*([(]*[0-9A-Za-z.+-]+(?:[ \t()]+(?:AND|OR|WITH)[ \t(]+[0-9A-Za-z.+-]+)*)")
+
+# Words that tell licenses apart: a notice has those of its template, in the same order, and no others between them.
+MARKS = frozenset(
+    "apache mit isc bsd gnu gpl lgpl agpl lesser library affero mozilla mpl eclipse boost unlicense creative cc cc0 attribution "
+    "nc nd sa noncommercial commercial noderivatives noderivs derivatives sharealike alike clause 1 2 3 4 5 v1 v2 v3 gplv2 gplv3 lgplv3 agplv3".split()
+)
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """The usual notices of the six attribution licenses, in both spellings of their names."""
+    long = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    spaced = {"NonCommercial": "Non-Commercial", "NoDerivatives": "NoDerivs", "ShareAlike": "Share Alike"}
+    found = {}
+    for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        names = ["-".join(long[c] for c in code.split("-")), "-".join(spaced.get(long[c], long[c]) for c in code.split("-"))]
+        for version, reach in (("4.0", "International"), ("3.0", "Unported")):
+            sentences = [f"This work is licensed under a Creative Commons {name} {version} {reach} License" for name in dict.fromkeys(names)]
+            found[f"CC-{code}-{version}"] = [f"Licensed under CC {code} {version}", *sentences]
+    return found
+
+
+def _gnu() -> dict[str, list[str]]:
+    """The usual notices of the GNU licenses."""
+    found = {}
+    for code, kind, versions in (("GPL", "", "123"), ("LGPL", "Lesser ", ("2.1", "3")), ("LGPL", "Library ", "2"), ("AGPL", "Affero ", "3")):
+        for version in versions:
+            name = f"GNU {kind}General Public License"
+            found[f"{code}-{version if '.' in version else version + '.0'}"] = [
+                f"{name}, version {version}",
+                f"This work is licensed under the {name}, version {version}",
+                f"{name} as published by the Free Software Foundation, version {version}",
+                f"under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License",
+            ]
+    return found
+
 
 # Wording of license notices, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License, Version 2.0"],
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Licensed under the MIT License",
     ],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "ISC": ["Released under the ISC License", "Licensed under the ISC License"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", "Licensed under the 2-Clause BSD License"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Licensed under the 3-Clause BSD License"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain", "Released under the Unlicense"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "Creative Commons Zero 1.0 Universal"],
+    **_creative_commons(),
+    **_gnu(),
 }
 
 FOUND = T.ArrayType(T.StructType([T.StructField("license", T.StringType()), T.StructField("coverage", T.DoubleType()), T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
 
 
 class Index(NamedTuple):
-    """Templates as word numbers, and the inverted index of their fingerprints."""
+    """Templates as word numbers, the inverted index of their fingerprints, and one of whole license texts."""
 
     vocabulary: dict[bytes, int]
+    marks: frozenset[int]
     templates: list[tuple[str, np.ndarray]]
     places: dict[int, list[tuple[int, int]]]  # fingerprint -> (template, word)
     keys: np.ndarray
+    texts: list[tuple[str, np.ndarray]]
+    runs: np.ndarray  # sorted; every run of words that a license text has once
+    run_text: np.ndarray
+    run_place: np.ndarray
+
+
+def whole_texts() -> dict[str, str]:
+    """Whole license texts, by SPDX identifier."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
 
 
 def _grams(words: np.ndarray, base: int) -> np.ndarray:
@@ -64,33 +117,50 @@ def _grams(words: np.ndarray, base: int) -> np.ndarray:
     return np.where(whole, key, 0)
 
 
-def index_templates(templates: Mapping[str, Sequence[str]] = TEMPLATES) -> Index:
-    """Index every template of at least ``GRAM`` words."""
+def index_templates(templates: Mapping[str, Sequence[str]] = TEMPLATES, texts: Mapping[str, str] | None = None) -> Index:
+    """Index every template of at least ``GRAM`` words, and whole license texts: those of ``whole_texts`` if None."""
     vocabulary: dict[bytes, int] = {}
-    texts = [(name, np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(t.encode())])) for name, group in templates.items() for t in group]
+    numbers = lambda text: np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text.encode())], dtype=np.int64)
+    marks = frozenset(numbers(" ".join(sorted(MARKS))).tolist())
+    notices = [(name, numbers(t)) for name, group in templates.items() for t in group]
+    wholes = [(name, numbers(t)) for name, t in (whole_texts() if texts is None else texts).items()]
     places: dict[int, list[tuple[int, int]]] = {}
-    for number, (_, words) in enumerate(texts):
+    for number, (_, words) in enumerate(notices):
         grams = _grams(words, len(vocabulary) + 1)
         mixed = (grams * 0x9E3779B1) % (1 << 32)  # so that what is kept does not depend on the alphabet
         for i in {i + int(np.argmin(mixed[i : i + WINNOW])) for i in range(max(1, len(grams) - WINNOW + 1)) if len(grams)}:
             places.setdefault(int(grams[i]), []).append((number, i))
-    return Index(vocabulary, texts, places, np.array(sorted(places), dtype=np.int64))
+    runs = [np.zeros((3, 0), dtype=np.int64)]
+    for number, (_, words) in enumerate(wholes):
+        grams, first, count = np.unique(_grams(words, len(vocabulary) + 1), return_index=True, return_counts=True)
+        once = count == 1
+        runs.append(np.stack([grams[once], np.full(once.sum(), number), first[once]]))
+    table = np.concatenate(runs, axis=1)
+    table = table[:, np.argsort(table[0], kind="stable")]
+    return Index(vocabulary, marks, notices, places, np.array(sorted(places), dtype=np.int64), wholes, *table)
 
 
-def align(template: np.ndarray, words: np.ndarray, offset: int, band: int = BAND) -> tuple[int, int, int]:
+def align(template: np.ndarray, words: np.ndarray, offset: int, band: int = BAND, marks: frozenset[int] = frozenset()) -> tuple[int, int, int]:
     """Template words found in order near ``offset``, with the first and the end of the text's words they cover.
 
     Word ``i`` of the template is looked for within ``band`` words of
     ``offset + i``.  Most matches win, then the shortest stretch of text.
+    ``marks`` in the template must all be found, with no other mark between.
     """
+    low = max(0, offset - band)
+    passed = np.cumsum([0, *[w in marks for w in words[low : offset + len(template) + band + 1].tolist()]]).tolist()
+    opened = False  # whether a mark of the template lies behind
     # For each last word in the text: (matches, -first word)
     best: dict[int, tuple[int, int]] = {}
     for i, word in enumerate(template.tolist()):
         here = {}
         for j in range(max(0, offset + i - band), min(len(words), offset + i + band + 1)):
             if words[j] == word:
-                before = [(m + 1, s) for e, (m, s) in best.items() if e < j]
-                here[j] = max(before, default=(1, -j))
+                before = [(m + 1, s) for e, (m, s) in best.items() if e < j and passed[e + 1 - low] == passed[j - low]]
+                if before or not opened:
+                    here[j] = max(before, default=(1, -j))
+        if word in marks:
+            best, opened = {}, True
         for j, found in here.items():
             best[j] = max(found, best.get(j, found))
     if not best:
@@ -99,13 +169,73 @@ def align(template: np.ndarray, words: np.ndarray, offset: int, band: int = BAND
     return matches, -first, end + 1
 
 
+def _chain(places: Sequence[int]) -> list[int]:
+    """Indices of a longest rising subsequence."""
+    ends, last, before = [], [], []
+    for i, place in enumerate(places):
+        k = bisect_left(ends, place)
+        before.append(last[k - 1] if k else -1)
+        ends[k : k + 1], last[k : k + 1] = [place], [i]
+    chain = [last[-1]] if last else []
+    while chain and before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return chain[::-1]
+
+
+def _compare(template: np.ndarray, words: np.ndarray, at: np.ndarray, place: np.ndarray) -> tuple[int, int, int]:
+    """As ``align``, for a whole license text: runs in common hold it in place, and the words between them are compared."""
+    chain = _chain(place.tolist())
+    anchors = [(-1, max(-1, int(at[chain[0]] - place[chain[0]]) - BAND - 1)), *((int(place[i]) + k, int(at[i]) + k) for i in chain for k in range(GRAM))]
+    anchors.append((len(template), min(len(words), anchors[-1][1] + len(template) - anchors[-1][0] + BAND)))
+    found: dict[int, int] = {}
+    p, q = anchors[0]
+    for i, j in anchors[1:]:
+        if i <= p or j <= q:
+            continue
+        if i - p > 1 and j - q > 1:
+            for a, b, n in SequenceMatcher(None, template[p + 1 : i].tolist(), words[q + 1 : j].tolist(), False).get_matching_blocks():
+                found.update((p + 1 + a + k, q + 1 + b + k) for k in range(n))
+        if i < len(template):
+            found[i] = j
+        p, q = i, j
+    return len(found), min(found.values()), max(found.values()) + 1
+
+
+def _whole(words: np.ndarray, grams: np.ndarray, index: Index, least: float) -> Iterator[tuple[str, int, int, int, int]]:
+    """Whole license texts among ``words``: name, words of the license, of them found, first word and end."""
+    low, high = np.searchsorted(index.runs, grams, "left"), np.searchsorted(index.runs, grams, "right")
+    count = np.where(grams > 0, high - low, 0)
+    at = np.repeat(np.arange(len(grams)), count)
+    hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(at))
+    kinds = index.run_text[hit]
+    for number in np.flatnonzero(np.bincount(kinds, minlength=len(index.texts))).tolist():
+        name, template = index.texts[number]
+        enough = len(template) * least / 8  # a text with that many of the words has more runs in common
+        own = kinds == number
+        if own.sum() < enough:
+            continue
+        here, place = at[own], index.run_place[hit[own]]
+        shift = here - place
+        order = np.argsort(shift, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(shift[order]) > max(BAND, len(template) // 10)) + 1):
+            if len(group) >= enough:
+                group = np.sort(group)
+                matches, start, stop = _compare(template, words, here[group], place[group])
+                if matches >= least * len(template):
+                    yield name, len(template), matches, start, stop
+
+
 def scan(text: bytes | None, index: Index, least: float = COVERAGE) -> list[dict]:
-    """License notices in a UTF-8 text, in order, with their place in code points, the end exclusive."""
+    """License notices, texts and SPDX tags in a UTF-8 text, in order, with their place in code points, the end exclusive.
+
+    Where several overlap, the one with most words found, less those missing, is reported.
+    """
     words = np.array([index.vocabulary.get(w, 0) for w in words_of(text)], dtype=np.int64)
     grams = _grams(words, len(index.vocabulary) + 1)
     hits = np.flatnonzero(np.isin(grams, index.keys) & (grams > 0)).tolist()
+    tags = list(TAG.finditer(text or b""))
+    found = list(_whole(words, grams, index, least))
     tried: dict[int, set[int]] = {}
-    found = {}
     for hit in hits:
         for number, place in index.places[int(grams[hit])]:
             offset = hit - place
@@ -113,14 +243,27 @@ def scan(text: bytes | None, index: Index, least: float = COVERAGE) -> list[dict
                 continue
             tried.setdefault(number, set()).add(offset)
             name, template = index.templates[number]
-            matches, start, stop = align(template, words, offset)
+            if not index.marks.intersection(template.tolist()) <= set(words[max(0, offset - BAND) : offset + len(template) + BAND].tolist()):
+                continue
+            matches, start, stop = align(template, words, offset, marks=index.marks)
             if matches >= least * len(template):
-                found[name, start, stop] = max(matches / len(template), found.get((name, start, stop), 0))
-    if not found:
+                found.append((name, len(template), matches, start, stop))
+    if not found and not tags:
         return []
     spans = [m.span() for m in re.finditer(rb"[0-9A-Za-z\x80-\xff]+", text)]
+    # "2.1" is not version 2, though "2.0" is.
+    cut = lambda stop: stop < len(spans) and text[spans[stop - 1][1] : spans[stop][0]] in (b".", b"-") and int(words[stop]) in index.marks
+    ranked = [(2 * n - size, spans[a][0], spans[b - 1][1], name, n / size) for name, size, n, a, b in found if size > LONGEST or not cut(b)]
+    for tag in tags:
+        ids = [m for m in re.finditer(rb"[0-9A-Za-z.+-]+", tag[1]) if m[0] not in (b"AND", b"OR")]
+        plain = [m for i, m in enumerate(ids) if m[0] != b"WITH" and (i == 0 or ids[i - 1][0] != b"WITH")]
+        ranked += [(1, tag.start(1) + m.start(), tag.start(1) + m.end(), re.sub(r"(-only|-or-later|\+)$", "", m[0].decode()), 1.0) for m in plain]
+    best: list[tuple] = []
+    for x in sorted(ranked, key=lambda x: (-x[0], x[1:])):
+        if all(x[2] <= y[1] or y[2] <= x[1] for y in best):
+            best.append(x)
     place = lambda byte: len(text[:byte].decode())
-    return [{"license": name, "coverage": c, "start": place(spans[a][0]), "stop": place(spans[b - 1][1])} for (name, a, b), c in sorted(found.items(), key=lambda x: (x[0][1], x[0][2], x[0][0]))]
+    return [{"license": name, "coverage": c, "start": place(a), "stop": place(b)} for _, a, b, name, c in sorted(best, key=lambda x: x[1])]
 
 
 def notices(text: Column, templates: Mapping[str, Sequence[str]] = TEMPLATES, least: float = COVERAGE) -> Column:
