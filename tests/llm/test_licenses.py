@@ -42,3 +42,11 @@ def test_near_miss_notices_name_the_right_license():
         "Licensed under the MIT License or the Apache License, Version 2.0": ["MIT", "Apache-2.0"],
     }.items():
         assert [name for name, _ in found(text)] == names, text
+
+
+def test_whole_texts_and_tags():
+    for name, whole in licenses.whole_texts().items():
+        got = licenses.scan(f"Some words.\n\n{whole}\n\nOther words.".encode(), licenses.index_templates())
+        assert [(x["license"], x["coverage"]) for x in got] == [(name, 1)], name
+        assert got[0]["stop"] - got[0]["start"] > 0.95 * len(whole.strip())
+    assert found("# SPDX-License-Identifier: (ISC OR GPL-2.0-only WITH Classpath-exception-2.0)") == [("ISC", "ISC"), ("GPL-2.0", "GPL-2.0-only")]
