@@ -115,3 +115,11 @@ def test_documents_of_all_kinds(spark):
     assert kept.schema == docs.schema
     assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, *sorted(set(want.values()))]
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_are_decided_one_by_one(spark):
+    long, other = " ".join(f"w{i}" for i in range(300)), " ".join(f"v{i}" for i in range(300))
+    lone = " ".join(f"u{i}" for i in range(300))
+    rows = [(None, lone)] * 5 + [(1, long), (2, long), (2, other), (None, long)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in kept) == sorted([(-1, lone), (1, long), (2, other)])

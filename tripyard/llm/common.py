@@ -50,12 +50,12 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is not in the one-column table ``ids``; rows without an id stay.
+def without_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose ``column`` is not in the one-column table ``ids``; rows without an id stay.
 
     The ids are shipped to every task if their size is within the broadcast
     bound; a larger list is joined by a shuffle.
     """
     key = free_name(docs, "removed_id")
     gone = bounded_broadcast(ids.toDF(key).distinct())
-    return docs.join(gone, docs["doc_id"] == gone[key], "left_anti")
+    return docs.join(gone, docs[column] == gone[key], "left_anti")

@@ -208,16 +208,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """One document of each component, with its own columns: the one with the smallest doc_id.
+    """One row of each component, with its own columns: the one with the smallest doc_id.
 
-    Rows that share a doc_id count as one document, of which one row stays.
-    Rows without a doc_id cannot be told apart by one and all stay.
+    Every row is decided by itself, also where doc_ids are missing or shared: rows
+    without one come last, and of equal ones any may stay.
     """
-    found = stored(near_duplicates(docs, shingle, distance), "near-duplicates")
-    kept = without_ids(docs, found.where("doc_id != component_id").select("doc_id"))
-    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    key = free_name(docs, "repeated_id")
-    again = kept.join(repeated.toDF(key), kept["doc_id"] == F.col(key), "left_semi").dropDuplicates(["doc_id"])
-    return without_ids(kept, repeated).unionByName(again)
+    row = free_name(docs, "row_id")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    found = near_duplicates(rows.select(rank.alias("doc_id"), "text"), shingle, distance)
+    gone = stored(found.where("doc_id.row != component_id.row").select("doc_id.row"), "near-duplicates")
+    return without_ids(rows, gone, row).drop(row)
