@@ -47,3 +47,10 @@ def test_odd_rows(spark):
     assert all(0 <= g.score <= 1 for g in got)
     assert docs.select(language.predict(docs, {}).alias("p")).where("p.lang != 'und'").count() == 0
     assert language.fit(docs.limit(0)) == {}
+
+
+def test_copies_take_one_place_of_the_sample(spark):
+    rows = [(i, "aaa bbb", "x") for i in range(200)] + [(200 + i, f"{w} {w}", "x") for i, w in enumerate(["ccc", "ddd", "eee"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    plain = language.build_automaton([language.letters(t) for t in ("aaa bbb", "ccc ccc", "ddd ddd", "eee eee")])
+    assert language.fit(docs, rows=4)["x"].bits == plain.bits

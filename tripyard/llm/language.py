@@ -107,14 +107,18 @@ def entropies(texts: Sequence[bytes], automaton: Automaton) -> np.ndarray:
 def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> dict[str, Automaton]:
     """One automaton per language from a bounded sample of ``labelled`` (doc_id, text, lang).
 
-    The sample takes the ``rows`` documents of each language that come first by
-    a hash of doc_id, and ``chars`` characters from each.  Rows without a
-    language or without letters teach nothing.
+    The sample takes the ``rows`` distinct texts of each language that come first
+    by a hash of doc_id, and ``chars`` characters from each, from a place that a
+    hash of the text decides.  Rows without a language or without letters teach nothing.
     """
-    part = F.substring("text", 1, chars)
-    usable = labelled.where(F.col("lang").isNotNull() & part.rlike(r"\p{L}")).select("lang", part.alias("part"), F.xxhash64("doc_id").alias("place"))
+    begin = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    part = F.substring(F.col("text"), begin, F.lit(chars))
+    usable = labelled.where(F.col("lang").isNotNull() & part.rlike(r"\p{L}")).select("lang", part.alias("part"), F.sha2(F.col("text").cast("binary"), 256).alias("digest"), F.xxhash64("doc_id").alias("place"))
+    distinct = usable.groupBy("lang", "digest").agg(F.min("place").alias("place"))
+    chosen = top_n(distinct, ["lang"], [F.col("place"), F.col("digest")], rows)
+    sample = usable.join(F.broadcast(chosen), ["lang", "digest", "place"]).dropDuplicates(["lang", "digest"])
     texts: dict[str, list[bytes]] = {}
-    for r in top_n(usable, ["lang"], [F.col("place"), F.col("part")], rows).orderBy("lang", "rank_no").collect():
+    for r in sample.orderBy("lang", "rank_no").collect():
         texts.setdefault(r.lang, []).append(letters(r.part))
     return {lang: build_automaton(t) for lang, t in texts.items()}
 
