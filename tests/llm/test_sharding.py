@@ -39,3 +39,12 @@ def test_every_row_gets_one_slot(spark):
     assert order != [r.shuffle_key for r in sorted(sharding.shuffle_into_shards(df, 8, seed=5).collect(), key=lambda r: (r.shard, r.slot))]
     assert sharding.shuffle_into_shards(df.limit(0), 8).count() == 0
     assert sharding.shuffle_into_shards(df.limit(2), 8).count() == 2
+
+
+def test_partitions_without_rows_and_columns_of_the_same_names(spark):
+    df = spark.range(6).selectExpr("id", "id as Shard", "'old' as slot")
+    for rows in (df.repartition(9), df.repartition(2).where("id < 3").union(df.limit(0)), df.where("id < 0")):
+        out = sharding.shuffle_into_shards(rows, 4).collect()
+        assert sorted(r.id for r in out) == sorted(r.id for r in rows.collect())
+        sizes = sharding.shard_sizes(len(out), 4)
+        assert sorted((r.shard, r.slot) for r in out) == [(s, k) for s in range(4) for k in range(sizes[s])]

@@ -66,9 +66,10 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Every row counts, repeated ones and nulls too.  The rows are written once to
     the checkpoint folder, so that a task that runs again deals the same rows.
-    ``df`` must not have columns of these two names.
+    Columns that ``df`` already has under these two names are replaced.
     """
     shared_dir(df.sparkSession)
+    df = df.drop("shard", "slot")
     key = free_name(df, "shuffle_key")
     rows = df.checkpoint()
     counts = dict(rows.groupBy(F.spark_partition_id()).count().collect())
@@ -80,7 +81,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         rng = np.random.default_rng([seed, part])
-        target = rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), matrix[part])) if part in matrix else None
+        target = rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), matrix.get(part, 0)))
         done = 0
         for batch in batches:
             n = batch.num_rows
