@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.relational import bounded_broadcast
@@ -18,6 +19,16 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 BATCH_BYTES = 4 * 1024 * 1024
 
 
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers scattered over their whole range, each to another one."""
+    x = (x ^ (x >> np.uint64(32))) * _MIX
+    x = (x ^ (x >> np.uint64(32))) * _MIX
+    return x ^ (x >> np.uint64(32))
+
+
 def prepare(spark: SparkSession) -> None:
     """Session settings the text operators rely on: the shared scratch folder and small Arrow batches."""
     use_utc(spark)

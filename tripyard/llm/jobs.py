@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, decontamination, language, licenses, pitman_yor, quality_rules, secrets, sharding, simhash
+from . import bpe, chat, decontamination, jaccard, language, licenses, pitman_yor, quality_rules, secrets, sharding, simhash
 from .common import read_texts
 
 
@@ -101,3 +101,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     scores = pitman_yor.score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document's set of five-word shingles and the smallest doc_id among its similar documents."""
+    return jaccard.similar_groups(read_texts(spark, data_dir))
