@@ -46,28 +46,62 @@ def lenient_double(c: Column | str) -> Column:
     return F.when((F.abs(d) < F.lit(float("inf"))), d)
 
 
-def summable(c: Column | str) -> Column:
-    """A double that an exact sum can hold; NULL for NaN, infinities and magnitudes from 1e20."""
-    x = _col(c)
-    return F.when(F.abs(x) < F.lit(1e20), x)
-
-
 def exact_sum(c: Column | str) -> Column:
-    """Aggregate: the sum of doubles as written, in units of 10**-EXACT_SCALE, as ``decimal(38,0)``.
-
-    Adding ``0.1`` and ``0.2`` gives exactly ``0.3``, whatever the order.  Money
-    and distances are nearly always short decimals that a scaled long holds
-    exactly; all others are added as decimals of ``EXACT_SCALE`` places.
+    """Aggregate: the sum of doubles as written, with what a mean needs.
+
+    A struct of ``units`` (the exact sum in multiples of 10**-EXACT_SCALE), ``about``
+    (the sum as a double) and ``n`` (the values added; NULL, NaN and infinities are not).
+    Adding ``0.1`` and ``0.2`` gives exactly ``0.3``, whatever the order.  Money and
+    distances are nearly always short decimals that a scaled long holds exactly; all
+    others are added as decimals of ``EXACT_SCALE`` places.  From about 1e25 on no decimal
+    holds the sum in units; these are NULL then, and ``about`` stands for it.
     """
-    x = summable(c)
+    x = F.when(F.abs(_col(c)) < F.lit(float("inf")), _col(c))
     units = F.rint(x * F.lit(float(10**_SHORT_SCALE)))
     short = (F.abs(units) < F.lit(float(_SHORT_LIMIT))) & (units / F.lit(float(10**_SHORT_SCALE)) == x)
-    exact = x.try_cast(f"decimal(38,{EXACT_SCALE})")
     shorts = F.sum(F.when(short, units.cast("long"))).cast("decimal(25,0)") * F.lit(Decimal(10 ** (EXACT_SCALE - _SHORT_SCALE)))
-    others = F.sum(F.when(~short, exact)) * F.lit(Decimal(10**EXACT_SCALE))
+    # Times 10**EXACT_SCALE in two steps, since a product of decimals keeps no more than six places.
+    half = F.lit(Decimal(10 ** (EXACT_SCALE // 2)))
+    others = F.try_multiply(F.try_sum(F.when(~short, x.try_cast(f"decimal(38,{EXACT_SCALE})"))), half)
+    whole = others.try_cast("decimal(38,0)")
+    others = F.try_add(F.try_multiply(whole, half), ((others - whole) * half).try_cast("decimal(38,0)"))
     none = F.lit(0).cast("decimal(38,0)")
-    total = F.coalesce(shorts.cast("decimal(38,0)"), none) + F.coalesce(others.cast("decimal(38,0)"), none)
-    return F.when(F.count(x) > 0, total.cast("decimal(38,0)"))
+    total = F.try_add(F.coalesce(shorts.cast("decimal(38,0)"), none), F.when(F.count_if(~short) == 0, none).otherwise(others))
+    fits = (F.count(x) > 0) & (F.max(F.abs(x)) < F.lit(1e25))
+    return F.struct(F.when(fits, total.try_cast("decimal(38,0)")).alias("units"), F.sum(x).alias("about"), F.count(x).alias("n"))
+
+
+def merged_sum(c: Column | str) -> Column:
+    """Aggregate: one exact sum from those of parts."""
+    part = _col(c)
+    whole = F.count_if((part["n"] > 0) & part["units"].isNull()) == 0
+    return F.struct(F.when(whole, F.try_sum(part["units"])).alias("units"), F.sum(part["about"]).alias("about"), F.sum(part["n"]).alias("n"))
+
+
+def _shared(c: Column | str, among: Column, places: int) -> Column:
+    """An exact sum divided by ``among`` and rounded; NULL without values."""
+    total, unit = _col(c), Decimal(10**EXACT_SCALE)
+    # A double beyond this has no more than the wanted places.
+    small = F.abs(total["units"]) < among * F.lit(unit * 9 * 10 ** (17 - places))
+    rough = F.coalesce(total["units"].cast("double") / F.lit(float(unit)), total["about"]) / among.cast("double")
+    return F.when((total["n"] > 0) & (among != 0), F.when(small, rounded_ratio_double(total["units"], among * F.lit(unit), places)).otherwise(rough))
+
+
+def rounded_sum(c: Column | str, places: int) -> Column:
+    """An exact sum rounded half away from zero, as the nearest double."""
+    return _shared(c, F.lit(1), places)
+
+
+def rounded_mean(c: Column | str, places: int, among: Column | None = None) -> Column:
+    """The mean of the values in an exact sum (or their share for each of ``among``), rounded likewise."""
+    return _shared(c, _col(c)["n"] if among is None else among, places)
+
+
+def exact_mean(c: Column | str) -> Column:
+    """The mean of the values in an exact sum, as a double."""
+    total = _col(c)
+    exact = total["units"].cast("double") / (total["n"].cast("double") * F.lit(float(10**EXACT_SCALE)))
+    return F.when(total["n"] > 0, F.coalesce(exact, total["about"] / total["n"].cast("double")))
 
 
 def rounded_ratio_units(num: Column | str, den: Column | str, places: int) -> Column:
@@ -100,8 +134,3 @@ def rate_or_zero(num: Column | str, den: Column | str, places: int = 4) -> Colum
     """Taxi-style rate: the rounded ratio as a double, 0.0 when the divisor is 0."""
     d = _col(den)
     return F.when(d == 0, F.lit(0.0)).otherwise(rounded_ratio_double(num, d, places))
-
-
-def exact_mean(units_sum: Column | str, count: Column | str, scale: int = EXACT_SCALE) -> Column:
-    """Mean of values from their exact sum and count, as a double."""
-    return F.when(_col(count) != 0, _col(units_sum).cast("double") / (_col(count).cast("double") * F.lit(float(10**scale))))

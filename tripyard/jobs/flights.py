@@ -235,3 +235,8 @@ def flight_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_rotation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an aircraft's late arrival makes its next departure late, per carrier and date."""
     return fl.rotation_delay(_detail(spark, data_dir))
+
+
+def flight_missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections between a carrier's flights at each airport, and how many broke through cancellations or delays."""
+    return fl.missed_connections(_detail(spark, data_dir))

@@ -11,10 +11,12 @@ dates it produces and a single-date run leaves every other date untouched.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.differences import row_differences
 from ..plans import flights as fl
 from ..plans import quality as qa
 from ..plans import reports
@@ -153,6 +155,25 @@ def parse_biz_date(value) -> _dt.date | None:
     return _dt.date.fromisoformat(str(value))
 
 
+def write_taxi_layers(t: Tables, write: Callable[[str, DataFrame], None], scoped: Callable[[str], DataFrame]) -> None:
+    """Every layer above the raw copy, for the dates that ``scoped`` reads and ``write`` replaces.
+
+    One scan of the detail feeds all summaries and quality tables: they are made of one
+    rollup by date, hour and zone, which is frozen first.
+    """
+    write("dwd_taxi_trip_detail", tx.taxi_detail(scoped("ods_yellow_taxi_trip"), t.read("dim_taxi_zone")))
+    shared_dir(t.spark)
+    rollup = qa.rollup_with_rules(scoped("dwd_taxi_trip_detail")).checkpoint()
+    for name, summary in tx.summaries(rollup).items():
+        write(name, summary)
+    write("ads_taxi_daily_overview", tx.taxi_daily_overview(scoped("dws_taxi_day_stat")))
+    write("ads_pickup_zone_top10", tx.pickup_zone_top10(scoped("dws_pickup_zone_day_stat")))
+    write("ads_pickup_hour_trend", tx.pickup_hour_trend(scoped("dws_pickup_hour_stat")))
+    by_date = tx.merged_parts(rollup, "biz_date")
+    write("ads_taxi_quality_overview", qa.overview_from_rollup(by_date))
+    write("ads_taxi_quality_rule_result", qa.rule_results_from_rollup(by_date))
+
+
 def build_taxi_tables(
     spark: SparkSession, trips_raw: DataFrame, zones_raw: DataFrame, location: str,
     biz_date=None, database: str | None = None,
@@ -183,25 +204,22 @@ def build_taxi_tables(
         t.write(name, df, day)
 
     write("ods_yellow_taxi_trip", trips)
-    write("dwd_taxi_trip_detail", tx.taxi_detail(scoped("ods_yellow_taxi_trip"), t.read("dim_taxi_zone")))
-    detail = scoped("dwd_taxi_trip_detail")
-    # The day summary and both quality tables are grouped by date: one scan of
-    # the detail feeds all three, frozen (one row per date) before deriving them.
-    shared_dir(spark)
-    rollup = qa.daily_rollup(detail).checkpoint()
-    write("dws_taxi_day_stat", tx.day_stat_from_parts(rollup))
-    write("dws_pickup_zone_day_stat", tx.pickup_zone_day_stat(detail))
-    write("dws_pickup_hour_stat", tx.pickup_hour_stat(detail))
-    write("ads_taxi_daily_overview", tx.taxi_daily_overview(scoped("dws_taxi_day_stat")))
-    write("ads_pickup_zone_top10", tx.pickup_zone_top10(scoped("dws_pickup_zone_day_stat")))
-    write("ads_pickup_hour_trend", tx.pickup_hour_trend(scoped("dws_pickup_hour_stat")))
-    write("ads_taxi_quality_overview", qa.overview_from_rollup(rollup))
-    write("ads_taxi_quality_rule_result", qa.rule_results_from_rollup(rollup))
+    write_taxi_layers(t, write, scoped)
     if day is None:
         return table_row_counts({name: t.read(name) for name in TAXI_TABLES})
     return table_row_counts({name: scoped(name) for name in dated})
 
 
+def taxi_build_differences(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """Per dated taxi table and business date on which the builds at ``old`` and ``new`` differ: rows, and rows of one alone."""
+    before, after = (Tables(spark, location, TAXI_TABLES) for location in (old, new))
+    out = None
+    for name in [n for n, (_, part) in TAXI_TABLES.items() if part is not None]:
+        apart = row_differences(before.read(name), after.read(name), "biz_date").select(F.lit(name).alias("table_name"), "*")
+        out = apart if out is None else out.unionByName(apart)
+    return out
+
+
 def pickup_dates(trips_raw: DataFrame) -> list[_dt.date]:
     """Distinct UTC pickup dates present in the raw trips (one row per calendar day)."""
     rows = tx.taxi_ingest(trips_raw).select("biz_date").distinct().collect()

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import exact_mean, exact_sum, summable
+from ..functions.numeric import exact_mean, exact_sum
 from ..functions.text import second_text, strict_date, strict_timestamp
 from ..operators.ordered import number_in_order, prior_running_max
 
@@ -189,8 +189,8 @@ def grid_heat(decoded: DataFrame, side: str, duration: str = "5 minutes") -> Dat
     grid, lng, lat = f"{side}_grid", f"{side}_lng", f"{side}_lat"
     rows = decoded.where(F.col("rt").isNotNull() & F.col(grid).isNotNull())
     agg = rows.groupBy(_window(duration).alias("w"), F.col(grid)).agg(
-        exact_sum(lng).alias("_lng_sum"), F.count(summable(lng)).alias("_lng_n"),
-        exact_sum(lat).alias("_lat_sum"), F.count(summable(lat)).alias("_lat_n"),
+        exact_sum(lng).alias("_lng"),
+        exact_sum(lat).alias("_lat"),
         F.count(F.lit(1)).alias("trip_cnt"),
         F.count_distinct("user_id").alias("uv"),
     )
@@ -198,8 +198,8 @@ def grid_heat(decoded: DataFrame, side: str, duration: str = "5 minutes") -> Dat
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         grid,
-        exact_mean(F.col("_lng_sum"), F.col("_lng_n")).alias("center_lng"),
-        exact_mean(F.col("_lat_sum"), F.col("_lat_n")).alias("center_lat"),
+        exact_mean("_lng").alias("center_lng"),
+        exact_mean("_lat").alias("center_lat"),
         "trip_cnt",
         F.col("uv").cast("long").alias("uv"),
     )

@@ -454,6 +454,53 @@ def rotation_delay(detail: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- connections
+
+LEAST_CHANGE, MOST_CHANGE = 30, 120  # minutes between an arrival and a connecting departure
+
+
+def _minute_of_day(clock: str) -> Column:
+    """Minutes since midnight of an HHMM number from 0 to 2400; NULL for anything else."""
+    c = F.col(clock)
+    return F.when(c.between(0, 2400) & (c % 100 < 60), F.floor(c / 100) * 60 + c % 100)
+
+
+def missed_connections(detail: DataFrame) -> DataFrame:
+    """Per departure date, carrier and airport: connections, and how many broke by a cancellation or were missed.
+
+    A connection is an arriving and a departing leg of one carrier at one airport, 30 to 120
+    minutes apart by schedule, that does not lead back.  Legs alike in all that matters are
+    counted first.  Arrivals are then looked up by stretches of time as long as the widest
+    gap, so that each departure meets those of two stretches instead of all.
+    """
+    legs = detail.where("flight_date IS NOT NULL").select(
+        "airline_code", "origin_airport", "destination_airport", "flight_date",
+        (F.unix_date(F.to_date("flight_date")) * 1440).cast("long").alias("midnight"),
+        _minute_of_day("scheduled_departure").alias("out"), _minute_of_day("scheduled_arrival").alias("back"),
+        "departure_delay", "arrival_delay",
+        F.coalesce(F.col("is_cancelled") == 1, F.lit(False)).alias("cancelled"), F.coalesce(F.col("is_diverted") == 1, F.lit(False)).alias("diverted"),
+    ).where("out IS NOT NULL")
+    landing = F.col("midnight") + F.col("back") + F.when(F.col("out") - F.col("back") > 180, 1440).otherwise(0)
+    arrivals = legs.where("back IS NOT NULL").groupBy(
+        F.col("airline_code").alias("carrier"), F.col("destination_airport").alias("airport"), F.col("origin_airport").alias("come_from"), landing.alias("landing"),
+        F.col("arrival_delay").alias("late_in"), (F.col("cancelled") | F.col("diverted")).alias("lost_in"),
+    ).agg(F.count(F.lit(1)).alias("n_in")).withColumn("stretch", F.floor(F.col("landing") / MOST_CHANGE))
+    departures = legs.groupBy(
+        "airline_code", "origin_airport", "destination_airport", "flight_date", (F.col("midnight") + F.col("out")).alias("leaving"), "departure_delay", "cancelled",
+    ).agg(F.count(F.lit(1)).alias("n_out"))
+    stretch = F.floor(F.col("leaving") / MOST_CHANGE)
+    met = departures.withColumn("near", F.explode(F.array(stretch - 1, stretch))).join(
+        arrivals, (F.col("airline_code") == F.col("carrier")) & (F.col("origin_airport") == F.col("airport")) & (F.col("near") == F.col("stretch"))
+        & (F.col("leaving") - F.col("landing")).between(LEAST_CHANGE, MOST_CHANGE) & (F.col("destination_airport") != F.col("come_from")),
+    )
+    pairs = F.col("n_in") * F.col("n_out")
+    lost = F.col("lost_in") | F.col("cancelled")
+    late = F.col("leaving") + F.col("departure_delay") - F.col("landing") - F.col("late_in") < LEAST_CHANGE
+    return met.groupBy("flight_date", "airline_code", F.col("airport").alias("airport_code")).agg(
+        F.sum(pairs).alias("connection_cnt"), F.sum(F.when(lost, pairs).otherwise(0)).alias("cancelled_cnt"), F.sum(F.when(~lost & late, pairs).otherwise(0)).alias("missed_cnt"),
+    )
+
+
 def of_date(raw: DataFrame, date: str) -> DataFrame:
     """Raw flights of one ``yyyy-MM-dd`` date, by plain comparisons that reach the file scan."""
     year, month, day = date.split("-")

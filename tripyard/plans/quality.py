@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import rate_or_zero, rounded_ratio_double
 from ..operators.relational import fits_broadcast, stack_rows
-from .taxi import all_valid, any_invalid, day_stat_parts
+from .taxi import all_valid, any_invalid, trip_rollup
 
 QUALITY_OVERVIEW_SCHEMA = (
     "biz_date date, total_trip_cnt bigint, valid_trip_cnt bigint, invalid_trip_cnt bigint, "
@@ -153,24 +153,14 @@ def rule_results(detail: DataFrame, rules: Sequence[Rule] | None = None) -> Data
     return _rules_finish(agg, rules)
 
 
-def daily_rollup(detail: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """One row per business date holding every count and sum that the day summary,
-    the quality overview and the rule results are made of.
-
-    All three are grouped by date, so one scan and one shuffle of the detail
-    serve them all; the result has one row per date and can be materialized
-    cheaply before the three tables are derived from it.
-    """
+def rollup_with_rules(detail: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """A ``trip_rollup`` that also counts each rule's failures, so that one scan serves summaries and quality tables."""
     rules = list(rules) if rules is not None else default_rules()
-    return detail.groupBy("biz_date").agg(
-        *day_stat_parts(),
-        *_overview_counts(),
-        *[F.count_if(r.fails).alias(f"_failed_{i}") for i, r in enumerate(rules)],
-    )
+    return trip_rollup(detail, *_overview_counts(), *[F.count_if(r.fails).alias(f"_failed_{i}") for i, r in enumerate(rules)])
 
 
 def overview_from_rollup(rollup: DataFrame) -> DataFrame:
-    """The quality overview from a ``daily_rollup``."""
+    """The quality overview from a ``rollup_with_rules`` brought together by date."""
     agg = rollup.select(
         "biz_date",
         F.col("trip_cnt").alias("total_trip_cnt"),
@@ -182,7 +172,7 @@ def overview_from_rollup(rollup: DataFrame) -> DataFrame:
 
 
 def rule_results_from_rollup(rollup: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """The rule results from a ``daily_rollup`` built with the same rules."""
+    """The rule results from a ``rollup_with_rules`` of the same rules, brought together by date."""
     rules = list(rules) if rules is not None else default_rules()
     agg = rollup.select("biz_date", F.col("trip_cnt").alias("total_count"), *[f"_failed_{i}" for i in range(len(rules))])
     return _rules_finish(agg, rules)

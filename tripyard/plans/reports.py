@@ -7,12 +7,11 @@ panel always agrees with the table it reads.
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import EXACT_SCALE, exact_sum, rounded_ratio_double
+from ..functions.numeric import exact_sum, rounded_mean, rounded_ratio_double, rounded_sum
 from ..functions.text import hour_start, midnight
 from ..operators.relational import last_non_null, latest_slice
 
@@ -134,12 +133,12 @@ def taxi_totals(overview: DataFrame) -> DataFrame:
     """All-date totals: trips, amount (2 places) and amount per trip (2 places, NULL without trips)."""
     sums = overview.agg(
         F.sum("trip_cnt").cast("long").alias("total_trips"),
-        exact_sum("total_amount").alias("_units"),
+        exact_sum("total_amount").alias("_amount"),
     )
     return sums.select(
         "total_trips",
-        rounded_ratio_double(F.col("_units"), F.lit(Decimal(10**EXACT_SCALE)), 2).alias("total_amount"),
-        rounded_ratio_double(F.col("_units"), F.col("total_trips") * F.lit(Decimal(10**EXACT_SCALE)), 2).alias("avg_amount_per_trip"),
+        rounded_sum("_amount", 2).alias("total_amount"),
+        rounded_mean("_amount", 2, F.col("total_trips")).alias("avg_amount_per_trip"),
     )
 
 

@@ -14,14 +14,13 @@ results do not depend on the order Spark adds rows in.
 from __future__ import annotations
 
 import datetime as _dt
-
-from decimal import Decimal
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import schema_names
-from ..functions.numeric import EXACT_SCALE, exact_sum, rate_or_zero, rounded_ratio_double, summable
+from ..functions.numeric import exact_sum, merged_sum, rate_or_zero, rounded_mean, rounded_ratio_double, rounded_sum
 from ..functions.text import double_text, second_text
 from ..operators.relational import fits_broadcast, stack_rows, top_n
 
@@ -189,11 +188,10 @@ def _money_parts(with_duration: bool, with_distance: bool = True) -> list[Column
     out = [
         F.count(F.lit(1)).alias("trip_cnt"),
         F.count_if(all_valid()).alias("valid_trip_cnt"),
-        exact_sum("total_amount").alias("_amount_units"),
-        F.count(summable("total_amount")).alias("_amount_n"),
+        exact_sum("total_amount").alias("_amount"),
     ]
     if with_distance:
-        out += [exact_sum("trip_distance").alias("_distance_units"), F.count(summable("trip_distance")).alias("_distance_n")]
+        out.append(exact_sum("trip_distance").alias("_distance"))
     if with_duration:
         out += [F.sum("trip_duration_sec").alias("_duration_sum"), F.count("trip_duration_sec").alias("_duration_n")]
     out.append(F.count_if(any_invalid()).alias("abnormal_trip_cnt"))
@@ -201,35 +199,63 @@ def _money_parts(with_duration: bool, with_distance: bool = True) -> list[Column
 
 
 def _money_finish(name: str) -> Column:
-    unit = Decimal(10**EXACT_SCALE)
     exprs = {
-        "total_amount": lambda: rounded_ratio_double(F.col("_amount_units"), F.lit(unit), 2),
-        "avg_amount": lambda: rounded_ratio_double(F.col("_amount_units"), F.col("_amount_n") * F.lit(unit), 2),
-        "avg_distance": lambda: rounded_ratio_double(F.col("_distance_units"), F.col("_distance_n") * F.lit(unit), 2),
+        "total_amount": lambda: rounded_sum("_amount", 2),
+        "avg_amount": lambda: rounded_mean("_amount", 2),
+        "avg_distance": lambda: rounded_mean("_distance", 2),
         "avg_duration_sec": lambda: rounded_ratio_double(F.col("_duration_sum"), F.col("_duration_n"), 2),
         "abnormal_rate": lambda: rate_or_zero(F.col("abnormal_trip_cnt"), F.col("trip_cnt"), 4),
     }
     return exprs[name]().alias(name) if name in exprs else F.col(name)
 
 
-def day_stat_parts() -> list[Column]:
-    """Per-date partial measures of the day summary (counts and fixed-point sums)."""
-    return _money_parts(with_duration=True)
+ROLLUP_KEYS = ["biz_date", "pickup_hour", "pickup_location_id", "pickup_borough", "pickup_zone"]
+
+
+def trip_rollup(detail: DataFrame, *more: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Counts and exact sums per business date, pickup hour and pickup zone (and ``keys``), with the aggregates ``more``.
+
+    Every summary is made of these parts, so one scan of the detail serves them all, and
+    parts of later trips can be added without it.
+    """
+    return detail.groupBy(*keys, *ROLLUP_KEYS).agg(*_money_parts(with_duration=True), *more)
+
+
+def merged_parts(rollup: DataFrame, *keys: str, without: Sequence[str] = ()) -> DataFrame:
+    """A ``trip_rollup`` brought together under fewer ``keys``; columns ``without`` are no parts."""
+    parts = [f for f in rollup.schema.fields if f.name not in {*keys, *ROLLUP_KEYS, *without}]
+    total = lambda f: (merged_sum if f.dataType.typeName() == "struct" else F.sum)(f.name).alias(f.name)
+    return rollup.groupBy(*keys).agg(*map(total, parts))
+
+
+def _finished(parts: DataFrame, schema: str, *more: str) -> DataFrame:
+    return parts.select(*more, *[_money_finish(n) for n in schema_names(schema)])
 
 
-def day_stat_from_parts(agg: DataFrame) -> DataFrame:
-    """The day summary from a per-date aggregate of ``day_stat_parts``."""
-    return agg.select(*[_money_finish(n) for n in schema_names(DAY_STAT_SCHEMA)])
+def day_stat(parts: DataFrame, *more: str) -> DataFrame:
+    """The day summary from parts brought together by date, with the columns ``more``."""
+    return _finished(parts, DAY_STAT_SCHEMA, *more)
+
+
+def summaries(rollup: DataFrame, without: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The day, zone and hour summaries from a ``trip_rollup``, by table name."""
+    zones = merged_parts(rollup.where("pickup_location_id IS NOT NULL"), "biz_date", *ROLLUP_KEYS[2:], without=without)
+    hours = merged_parts(rollup.where("pickup_hour IS NOT NULL"), "biz_date", "pickup_hour", without=without)
+    return {
+        "dws_taxi_day_stat": day_stat(merged_parts(rollup, "biz_date", without=without)),
+        "dws_pickup_zone_day_stat": _finished(zones, ZONE_DAY_STAT_SCHEMA),
+        "dws_pickup_hour_stat": _finished(hours, HOUR_STAT_SCHEMA),
+    }
 
 
 def taxi_day_stat(detail: DataFrame) -> DataFrame:
     """Per business date: trips, valid and abnormal trips, amount, distance and duration figures."""
-    return day_stat_from_parts(detail.groupBy("biz_date").agg(*day_stat_parts()))
+    return day_stat(detail.groupBy("biz_date").agg(*_money_parts(with_duration=True)))
 
 
-def taxi_daily_overview(day_stat: DataFrame) -> DataFrame:
-    """The day summary plus ``abnormal_rate`` (4 places, 0 without trips)."""
-    return day_stat.select(*schema_names(DAY_STAT_SCHEMA), rate_or_zero(F.col("abnormal_trip_cnt"), F.col("trip_cnt")).alias("abnormal_rate"))
+def taxi_daily_overview(stat: DataFrame, *more: str) -> DataFrame:
+    """The day summary (with its columns ``more``) plus ``abnormal_rate`` (4 places, 0 without trips)."""
+    return stat.select(*more, *schema_names(DAY_STAT_SCHEMA), rate_or_zero(F.col("abnormal_trip_cnt"), F.col("trip_cnt")).alias("abnormal_rate"))
 
 
 def pickup_zone_day_stat(detail: DataFrame) -> DataFrame:
@@ -237,8 +263,7 @@ def pickup_zone_day_stat(detail: DataFrame) -> DataFrame:
     rows = detail.where(F.col("pickup_location_id").isNotNull())
     agg = rows.groupBy("biz_date", "pickup_location_id", "pickup_borough", "pickup_zone").agg(
         F.count(F.lit(1)).alias("trip_cnt"),
-        exact_sum("total_amount").alias("_amount_units"),
-        F.count(summable("total_amount")).alias("_amount_n"),
+        exact_sum("total_amount").alias("_amount"),
     )
     return agg.select(*[_money_finish(n) for n in schema_names(ZONE_DAY_STAT_SCHEMA)])
 
@@ -315,8 +340,7 @@ def payment_mix(detail: DataFrame) -> DataFrame:
     """
     agg = detail.groupBy("biz_date", "payment_type").agg(
         F.count(F.lit(1)).alias("trip_cnt"),
-        exact_sum("total_amount").alias("_amount_units"),
-        F.count(summable("total_amount")).alias("_amount_n"),
+        exact_sum("total_amount").alias("_amount"),
     )
     day_total = F.sum("trip_cnt").over(Window.partitionBy("biz_date"))
     return agg.select(
@@ -342,20 +366,19 @@ def zone_flow(ingested: DataFrame) -> DataFrame:
 
     The pickup zone's total comes from a window over the pairs, not over the trips.
     """
-    unit = Decimal(10**EXACT_SCALE)
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     rows = ingested.where(dropoff.isNotNull() & F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
     pairs = rows.groupBy(F.col("PULocationID").alias("pickup_location_id"), F.col("DOLocationID").alias("dropoff_location_id")).agg(
         F.count(F.lit(1)).alias("trip_cnt"),
-        exact_sum("trip_distance").alias("_distance"), F.count(summable("trip_distance")).alias("_distance_n"),
+        exact_sum("trip_distance").alias("_distance"),
         F.sum(F.unix_seconds(dropoff) - F.unix_seconds(pickup)).alias("_seconds"),
-        exact_sum("total_amount").alias("_amount"), F.count(summable("total_amount")).alias("_amount_n"),
+        exact_sum("total_amount").alias("_amount"),
     )
     of_pickup = F.sum("trip_cnt").over(Window.partitionBy("pickup_location_id"))
     return pairs.select(
         "pickup_location_id", "dropoff_location_id", "trip_cnt",
         rounded_ratio_double(F.col("trip_cnt"), of_pickup, 4).alias("pickup_share"),
-        rounded_ratio_double(F.col("_distance"), F.col("_distance_n") * F.lit(unit), 2).alias("avg_distance"),
+        rounded_mean("_distance", 2).alias("avg_distance"),
         rounded_ratio_double(F.col("_seconds"), F.col("trip_cnt"), 2).alias("avg_duration_sec"),
-        rounded_ratio_double(F.col("_amount"), F.col("_amount_n") * F.lit(unit), 2).alias("avg_amount"),
+        rounded_mean("_amount", 2).alias("avg_amount"),
     )

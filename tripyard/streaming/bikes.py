@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from ..functions.numeric import exact_mean, exact_sum, summable
+from ..functions.numeric import exact_mean, exact_sum, merged_sum
 from ..plans import bikes as bk
 from ..sources.tables import empty_like, path_exists, read_back, upsert_by_key
 
@@ -132,22 +132,22 @@ def grid_heat_stream(events: DataFrame, side: str, duration: str = "5 minutes")
     grid, lng, lat = f"{side}_grid", f"{side}_lng", f"{side}_lat"
     per_rider = events.groupBy(F.window("rt", duration).alias("w"), F.col(grid), F.col("user_id")).agg(
         F.count(F.lit(1)).alias("n"),
-        exact_sum(lng).alias("lng_sum"), F.count(summable(lng)).alias("lng_n"),
-        exact_sum(lat).alias("lat_sum"), F.count(summable(lat)).alias("lat_n"),
+        exact_sum(lng).alias("lng"),
+        exact_sum(lat).alias("lat"),
     )
     per_cell = per_rider.groupBy(F.window(F.window_time("w"), duration).alias("w2"), F.col(grid)).agg(
         F.sum("n").alias("trip_cnt"),
         F.count("user_id").alias("uv"),
-        F.sum("lng_sum").alias("lng_sum"), F.sum("lng_n").alias("lng_n"),
-        F.sum("lat_sum").alias("lat_sum"), F.sum("lat_n").alias("lat_n"),
+        merged_sum("lng").alias("lng"),
+        merged_sum("lat").alias("lat"),
         F.max(grid).alias("_cell"),
     )
     return per_cell.where(F.col("_cell").isNotNull()).select(
         F.col("w2.start").alias("window_start"),
         F.col("w2.end").alias("window_end"),
         grid,
-        exact_mean(F.col("lng_sum"), F.col("lng_n")).alias("center_lng"),
-        exact_mean(F.col("lat_sum"), F.col("lat_n")).alias("center_lat"),
+        exact_mean("lng").alias("center_lng"),
+        exact_mean("lat").alias("center_lat"),
         F.col("trip_cnt").cast("long").alias("trip_cnt"),
         F.col("uv").cast("long").alias("uv"),
     )
