@@ -51,3 +51,10 @@ def test_odd_rows(spark):
     assert chats[None] == "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n"
     assert chats[2] == "<|im_start|>system\nrules<|im_end|>\n<|im_start|>user\n<|im_end|>\n"
     assert chat.repair_chats(turns.limit(0)).count() == 0
+
+
+def test_no_conversation_is_not_one_named_none(spark):
+    rows = [(None, 1, "user", "a"), ("None", 1, "user", "b"), ("None", 2, "assistant", "c")]
+    turns = spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")
+    chats = {r.conv_id: r.chat for r in chat.join_chats(chat.repair_chats(turns)).collect()}
+    assert chats[None].count("user") == 1 and "b" not in chats[None] and chats["None"].count(chat.OPEN) == 2

@@ -45,6 +45,8 @@ def test_odd_rows(spark):
     got = [r.p for r in docs.select(language.predict(docs, model).alias("p")).collect()]
     assert [g.lang for g in got[:4]] == ["en", "de", "de", "und"] and [g.lang for g in got[5:7]] == ["und", "und"]
     assert all(0 <= g.score <= 1 for g in got)
+    signs = spark.createDataFrame([("½ ²",), ("①",), ("½ the",)], "text string")
+    assert [r.p.lang == "und" for r in signs.select(language.predict(signs, model).alias("p")).collect()] == [True, True, False]
     assert docs.select(language.predict(docs, {}).alias("p")).where("p.lang != 'und'").count() == 0
     assert language.fit(docs.limit(0)) == {}
 

@@ -28,3 +28,9 @@ def test_stages_take_empty_and_odd_tables(spark, data_root):
         assert stage(spark, odd, folder).columns[:6] == odd.columns
         assert stage(spark, odd, folder).count() <= odd.count()
         assert stage(spark, odd.limit(0), folder).count() == 0
+
+
+def test_encoding_replaces_columns_of_its_names(spark, data_root):
+    docs = spark.createDataFrame([(1, "some words", "old", 5)], "doc_id long, text string, Token_ids string, exact int")
+    out = corpus_pipeline.encoding(spark, docs, data_root).first()
+    assert out["exact"] is True and all(isinstance(i, int) for i in out["token_ids"])

@@ -119,6 +119,11 @@ def _runs(keys: Sequence) -> list[tuple[int, int]]:
     return list(zip(cuts, [*cuts[1:], len(keys)]))
 
 
+def _names(ids: pa.Array | pa.ChunkedArray) -> list[str | None]:
+    """Conversation ids of any type as text; a missing one stays missing."""
+    return [c if c is None else str(c) for c in ids.to_pylist()]
+
+
 def repair_chats(turns: DataFrame) -> DataFrame:
     """Every turn of ``turns`` (conv_id, turn, role, text) with its repaired role and its share of the rendered chat.
 
@@ -132,9 +137,9 @@ def repair_chats(turns: DataFrame) -> DataFrame:
     summary = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("place", T.IntegerType()), T.StructField("conv", T.StringType()), T.StructField("costs", T.ArrayType(T.LongType()))])
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends: list[tuple[str, np.ndarray]] = []  # the first and the latest conversation of this task
+        ends: list[tuple[str | None, np.ndarray]] = []  # the first and the latest conversation of this task
         for batch in batches:
-            convs, roles = [str(c) for c in batch.column(0).to_pylist()], batch.column(1).to_pylist()
+            convs, roles = _names(batch.column(0)), batch.column(1).to_pylist()
             for a, b in _runs(convs):
                 if not ends or ends[-1][0] != convs[a]:
                     ends = [*ends[:1], (convs[a], NOTHING)]
@@ -163,7 +168,7 @@ def repair_chats(turns: DataFrame) -> DataFrame:
         part = table.column("part")[0].as_py()
         table = table.drop_columns("part")
         convs, roles, texts = (table.column(c).to_pylist() for c in ("conv_id", "role", "text"))
-        runs = _runs([str(c) for c in convs])
+        runs = _runs(_names(table.column("conv_id")))
         new = {name: [] for name in ("repaired_role", "merged", "inserted_role", "rendered")}
         for i, (a, b) in enumerate(runs):
             start, end, more = START, None, False

@@ -8,7 +8,6 @@ in bits per byte, wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -27,7 +26,6 @@ SAMPLE_CHARS = 1000
 STRETCH = 512
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 _END = 0  # parts the texts of a sample; never part of a text
 
@@ -126,7 +124,7 @@ def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS)
 def predict_batch(texts: Sequence[str | None], model: Mapping[str, Automaton]) -> tuple[list[str], np.ndarray]:
     """Language and score of each text; see :func:`predict`."""
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-    known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+    known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
     plain = {i: x for i in known if (x := letters(texts[i]))}
     if plain and model:
         langs = sorted(model)
