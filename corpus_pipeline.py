@@ -39,8 +39,9 @@ def redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with ``token_ids``, and whether these decode to the very text (``exact``)."""
+    """All documents with ``token_ids``, and whether these decode to the very text (``exact``); columns so named are replaced."""
     prepare(spark)
+    docs = docs.drop("token_ids", "exact")
     path = bpe.vocabulary_path()
     encoded = docs.select("*", bpe.encode(F.col("text"), path).alias("token_ids"))
     return encoded.withColumn("exact", bpe.decode(F.col("token_ids"), path) == F.coalesce("text", F.lit("")))

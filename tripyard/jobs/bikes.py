@@ -138,3 +138,10 @@ def bike_company_day_stat(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_grid_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rides leaving and arriving per grid cell, with the running surplus or shortage."""
     return bk.grid_balance(bk.trip_detail(decoded_frame(spark, data_dir)))
+
+
+def bike_returning_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders per hour and trailing day, and how many had ridden in the day before, from one stored summary per minute."""
+    path = f"{run_dir(spark, 'bike_riders_1m')}/bike_riders_1m"
+    overwrite_table(bk.riders_by_minute(decoded_frame(spark, data_dir)), path)
+    return bk.returning_riders(read_back(spark, path, "minute timestamp, seen binary"))

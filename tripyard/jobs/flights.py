@@ -240,3 +240,10 @@ def flight_rotation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections between a carrier's flights at each airport, and how many broke through cancellations or delays."""
     return fl.missed_connections(_detail(spark, data_dir))
+
+
+def flight_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile arrival delay per carrier, day and month, from one stored summary per carrier and day."""
+    path = f"{run_dir(spark, 'flight_delay_spread')}/flight_delay_spread"
+    overwrite_table(fl.delay_spread(_detail(spark, data_dir)), path)
+    return fl.delay_quantiles(read_back(spark, path, "airline_code string, flight_date string, n bigint, spread binary"))

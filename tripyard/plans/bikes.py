@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import exact_mean, exact_sum
 from ..functions.text import second_text, strict_date, strict_timestamp
 from ..operators.ordered import number_in_order, prior_running_max
+from ..operators.sketches import distinct_estimate, distinct_summaries, merged_distinct
 
 # The fifteen event fields of a message body, with their types, in message order.
 EVENT_FIELDS = [
@@ -345,3 +346,26 @@ def grid_balance(detail: DataFrame) -> DataFrame:
     hours = ends.groupBy("hour_start", "grid").agg(F.sum("leaves").alias("departures"), F.sum(1 - F.col("leaves")).alias("arrivals"))
     net = F.col("arrivals") - F.col("departures")
     return hours.select("hour_start", "grid", "departures", "arrivals", net.alias("net_change"), F.sum(net).over(Window.partitionBy("grid").orderBy("hour_start")).alias("running_change"))
+
+
+def riders_by_minute(decoded: DataFrame) -> DataFrame:
+    """Per minute with an event: a sketch of its riders, to be stored."""
+    return distinct_summaries(decoded.where(F.col("rt").isNotNull()), [F.date_trunc("minute", "rt").alias("minute")], "user_id")
+
+
+def returning_riders(minutes: DataFrame, hours: int = 24) -> DataFrame:
+    """Per hour: its riders, those of the ``hours`` that end with it, and those who rode in the ``hours`` before it.
+
+    All three are estimates from the stored ``riders_by_minute``.  An hour's sketch is handed
+    to every later hour that looks back on it, so each answer meets a fixed number of them.
+    """
+    hourly = minutes.groupBy(F.date_trunc("hour", "minute").alias("hour_start")).agg(merged_distinct("seen").alias("seen"))
+    later = F.col("hour_start") + F.make_dt_interval(hours=F.col("ago"))
+    handed = hourly.withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(hours)))).select(later.alias("hour_start"), "ago", F.col("seen").alias("earlier"))
+    trailing = handed.groupBy("hour_start").agg(
+        merged_distinct(F.when(F.col("ago") < hours, F.col("earlier"))).alias("day"), merged_distinct(F.when(F.col("ago") > 0, F.col("earlier"))).alias("before"),
+    )
+    return hourly.join(trailing, "hour_start").select(
+        "hour_start", distinct_estimate(F.col("seen")).alias("rider_est"), distinct_estimate(F.col("day")).alias("day_est"),
+        distinct_estimate(F.theta_intersection("seen", "before")).alias("returning_est"),
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import schema_names
 from ..functions.numeric import lenient_double, lenient_int, rounded_ratio_decimal
 from ..operators.relational import bounded_broadcast, require_columns, stack_rows, top_n
+from ..operators.sketches import merged_quantiles, quantile_summaries
 
 # The 31 text columns of a raw flight record, in file order.
 RAW_FLIGHT_COLUMNS = [
@@ -454,6 +455,20 @@ def rotation_delay(detail: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- delay quantiles
+
+def delay_spread(detail: DataFrame) -> DataFrame:
+    """Per carrier and date: flights with an arrival delay and a sketch of the delays, to be stored."""
+    return quantile_summaries(detail.where("flight_date IS NOT NULL"), ["airline_code", "flight_date"], "arrival_delay")
+
+
+def delay_quantiles(spread: DataFrame) -> DataFrame:
+    """Median and 90th-percentile arrival delay per carrier, for every date and month, from the stored ``delay_spread``."""
+    periods = spread.withColumn("period", F.explode(F.array("flight_date", F.substring("flight_date", 1, 7))))
+    found = merged_quantiles(periods, ["airline_code", "period"], {"delay_p50": 0.5, "delay_p90": 0.9})
+    return found.select("airline_code", "period", F.col("n").alias("flight_cnt"), F.col("delay_p50").cast("int"), F.col("delay_p90").cast("int"))
+
+
 # ---------------------------------------------------------------- connections
 
 LEAST_CHANGE, MOST_CHANGE = 30, 120  # minutes between an arrival and a connecting departure

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,8 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Root of the cluster's shared scratch folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and checkpoints below it.  Only when the session
-    names no folder at all (a bare local session, as in tests) is a private
-    one created and registered as the checkpoint folder.
+    names no folder at all and runs on this machine alone is a private one
+    created and registered as the checkpoint folder; on a cluster, whose
+    machines could not see it, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -30,6 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current.isDefined():
             root = current.get()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="tripyard-")
         spark.sparkContext.setCheckpointDir(root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
