@@ -8,6 +8,10 @@ from the raw tables through the same transforms.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import flights as fl
@@ -145,6 +149,21 @@ def quality_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.newest_runs(read_back(spark, path, qa.RUN_HISTORY_SCHEMA), 5)
 
 
+def quality_rules_run(spark: SparkSession, data_dir: str, rules: str | None = None, history: str | None = None) -> DataFrame:
+    """Check the rules of a JSON file (the standing ones by default) over flight and taxi tables; return this run's results.
+
+    The run is appended to the ``history`` folder, which keeps every earlier run.
+    """
+    listed = json.loads(Path(rules or Path(qa.__file__).with_name("quality_rules.json")).read_text())
+    names = list(dict.fromkeys(x for r in listed for x in (r["table"], r.get("lookup")) if x))
+    tables = dict(zip(names, inputs(spark, data_dir, *names)))
+    path = history or f"{run_dir(spark, 'quality_rules_run')}/quality_rule_history"
+    now = dt.datetime.now(dt.timezone.utc)
+    tagged = qa.tag_run(qa.run_rules(listed, tables), now.strftime("%Y%m%dT%H%M%S.%f"), now.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    append_partitions(tagged, path, "run_id")
+    return qa.newest_results(read_back(spark, path, f"{qa.CONFIGURED_RESULT_SCHEMA}, run_id string, run_at timestamp"))
+
+
 def taxi_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips that never reach the detail, by reason."""
     (raw,) = inputs(spark, data_dir, "taxi_trips")

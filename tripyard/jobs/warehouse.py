@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.differences import row_differences
+from ..operators.relational import for_date
 from ..plans import flights as fl
 from ..plans import quality as qa
 from ..plans import reports
@@ -90,7 +91,7 @@ class Tables:
         if part is None:
             overwrite_table(ordered, self.path(name))
         elif day is not None:
-            overwrite_table(ordered.where(F.col(part) == F.lit(day)).drop(part), f"{self.path(name)}/{part}={day.isoformat()}")
+            overwrite_table(for_date(ordered, part, day).drop(part), f"{self.path(name)}/{part}={day.isoformat()}")
             if self.database:
                 add_partition(self.spark, self.database, name, part, day.isoformat())
         else:

@@ -8,15 +8,15 @@ matter how many rules there are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import rate_or_zero, rounded_ratio_double
-from ..operators.relational import fits_broadcast, stack_rows
+from ..functions.numeric import lenient_int, rate_or_zero, rounded_ratio_double
+from ..operators.relational import fits_broadcast, latest_slice, stack_rows
 from .taxi import all_valid, any_invalid, trip_rollup
 
 QUALITY_OVERVIEW_SCHEMA = (
@@ -52,10 +52,10 @@ def default_rules() -> list[Rule]:
 
 
 def non_negative(cols: Sequence[str]) -> Column:
-    """Row check: 1 when every column is at least 0 (NULL fails, zero passes), else 0."""
+    """Row check: 1 when every column is at least 0 (NULL and NaN fail, zero passes), else 0."""
     cond = None
     for c in cols:
-        term = F.col(c) >= 0
+        term = (F.col(c) >= 0) & ~F.isnan(F.col(c).cast("double"))
         cond = term if cond is None else cond & term
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
@@ -236,3 +236,69 @@ def dimension_key_check(dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- configured rules
+
+CONFIGURED_RESULT_SCHEMA = (
+    "rule_name string, table_name string, rule_target string, check_status string, "
+    "failed_count bigint, total_count bigint, failed_rate double"
+)
+
+
+def _with_check(rows: DataFrame, rule: Mapping, tables: Mapping[str, DataFrame], flag: str) -> DataFrame:
+    """``rows`` with ``flag``: 1 where the rule holds, else 0."""
+    target = rule["target"]
+    if rule["rule"] == "not_null":
+        return rows.withColumn(flag, F.when(not_null_rule(target).fails, 0).otherwise(1))
+    if rule["rule"] == "non_negative":
+        kinds = dict(rows.dtypes)
+        read = {c: f"{flag}_{i}" for i, c in enumerate(target)}
+        typed = rows.withColumns({name: lenient_int(c) if kinds[c] == "string" else F.col(c) for c, name in read.items()})
+        return typed.withColumn(flag, non_negative(list(read.values()))).drop(*read.values())
+    if rule["rule"] == "fk_exists":
+        lookup = tables[rule["lookup"]]
+        return check_fk_exists(rows, target, lookup.where(F.col(rule["key"]).cast("string") != ""), rule["key"], flag)
+    raise ValueError(f"unknown rule {rule['rule']!r}")
+
+
+def run_rules(rules: Sequence[Mapping], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Check configured rules over whole tables; one row per rule, whether it fails or not.
+
+    A rule names its ``rule``, ``table`` and ``target`` columns, and for ``fk_exists`` the
+    ``lookup`` table and its ``key``.  ``not_null``, ``non_negative`` and ``fk_exists`` count
+    rows, all rules of a table in one scan; text is read as a whole number where one is asked
+    for, and an empty key is never found.  ``row_count_fluctuation`` counts dates of its target.
+    """
+    parts = []
+    for table in dict.fromkeys(r["table"] for r in rules):
+        by_row = [r for r in rules if r["table"] == table and r["rule"] != "row_count_fluctuation"]
+        rows = tables[table]
+        for i, rule in enumerate(by_row):
+            rows = _with_check(rows, rule, tables, f"_holds_{i}")
+        counts = rows.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(F.col(f"_holds_{i}") == 0).alias(f"_failed_{i}") for i in range(len(by_row))])
+        if by_row:
+            parts.append(stack_rows(counts, [], [[F.lit(r["rule"]), F.lit(table), F.lit(",".join(r["target"])), F.col(f"_failed_{i}"), F.col("total")] for i, r in enumerate(by_row)], _CHECKED))
+        for rule in rules:
+            if rule["table"] == table and rule["rule"] == "row_count_fluctuation":
+                (column,) = rule["target"]
+                dated = tables[table].where(F.col(column).isNotNull()).select(F.to_date(column).alias("biz_date"))
+                failed = F.count_if(F.col("check_status") == "failed")
+                parts.append(row_count_fluctuation(dated).agg(failed.alias("failed"), F.count(F.lit(1)).alias("total")).select(
+                    F.lit(rule["rule"]).alias("rule_name"), F.lit(table).alias("table_name"), F.lit(column).alias("rule_target"), F.col("failed").alias("failed_count"), F.col("total").alias("total_count"),
+                ))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(
+        "rule_name", "table_name", "rule_target", F.when(F.col("failed_count") == 0, "passed").otherwise("failed").alias("check_status"),
+        "failed_count", "total_count", rate_or_zero("failed_count", "total_count").alias("failed_rate"),
+    )
+
+
+_CHECKED = ["rule_name", "table_name", "rule_target", "failed_count", "total_count"]
+
+
+def newest_results(history: DataFrame) -> DataFrame:
+    """The rule results of the latest run in a history table."""
+    return latest_slice(history, "run_at").drop("run_id", "run_at")
