@@ -28,8 +28,10 @@ def row_differences(old: DataFrame, new: DataFrame, date_col: str) -> DataFrame:
     differ are read again and compared.
     """
     columns = old.columns
-    days = F.broadcast(differing_dates(old, new, date_col))  # one row for each calendar date at most
-    chosen = lambda df, is_old: df.join(days, F.col(date_col).eqNullSafe(F.col("_day")), "left_semi").select(*columns, F.lit(is_old).alias("_old"), F.lit(1 - is_old).alias("_new"))
+    days = [r["_day"] for r in differing_dates(old, new, date_col).collect()]  # calendar dates
+    named = F.col(date_col).isin([d for d in days if d is not None])
+    apart = named | F.col(date_col).isNull() if None in days else named
+    chosen = lambda df, is_old: df.where(apart).select(*columns, F.lit(is_old).alias("_old"), F.lit(1 - is_old).alias("_new"))
     counted = chosen(old, 1).unionByName(chosen(new, 0)).groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
     beyond = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0))).cast("long")
     out = counted.groupBy(date_col).agg(
