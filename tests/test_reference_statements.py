@@ -54,6 +54,8 @@ JOBS = {
     "taxi_quality_rule_results": taxi.taxi_quality_rule_results,
     "not_null_check": taxi.not_null_check,
     "row_count_fluctuation": taxi.row_count_fluctuation,
+    "row_count_anomaly": taxi.row_count_anomaly,
+    "taxi_quality_by_area": taxi.taxi_quality_by_area,
     "quality_run_history": taxi.quality_run_history,
     "dimension_key_check": taxi.dimension_key_check,
     "flight_batch_build": warehouse.flight_batch_build,

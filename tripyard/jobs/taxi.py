@@ -14,6 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.flows import flow_ranks
 from ..plans import flights as fl
 from ..plans import quality as qa
 from ..plans import reports
@@ -141,6 +142,16 @@ def row_count_fluctuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.row_count_fluctuation(detail_frame(spark, data_dir), 0.5)
 
 
+def row_count_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates whose trip count is unusual for their weekday."""
+    return qa.weekday_anomalies(detail_frame(spark, data_dir))
+
+
+def taxi_quality_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed trips per date, borough and zone, with all subtotals."""
+    return qa.quality_by_area(detail_frame(spark, data_dir))
+
+
 def quality_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append two quality runs to a history table and list the newest runs."""
     path = f"{run_dir(spark, 'quality_run_history')}/ads_taxi_quality_run_history"
@@ -259,3 +270,10 @@ def taxi_zone_hour_heat(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_zone_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, distance, duration and amount between every pair of pickup and dropoff zones."""
     return tx.zone_flow(ingest_frame(spark, data_dir))
+
+
+def taxi_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones ranked as hubs: where taxis end up if they keep following the trips between zones."""
+    flow = tx.zone_flow(ingest_frame(spark, data_dir)).select("pickup_location_id", "dropoff_location_id", "trip_cnt")
+    ranks = flow_ranks(flow, "pickup_location_id", "dropoff_location_id", "trip_cnt")
+    return ranks.toDF("location_id", "trips_out", "trips_in", "hub_score")

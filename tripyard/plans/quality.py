@@ -206,6 +206,38 @@ def row_count_fluctuation(detail: DataFrame, max_ratio: float = 0.5) -> DataFram
     )
 
 
+def weekday_anomalies(detail: DataFrame, spreads: int = 3, least_ratio: float = 0.1) -> DataFrame:
+    """Flag dates whose row count is unusual for their weekday.
+
+    A date is compared with the median of all dates present of the same
+    weekday.  It fails when it is off by more than ``spreads`` times the median
+    distance from that median, and by more than ``least_ratio`` of it, so that
+    one outlier moves neither measure and small changes on steady days pass.
+    The windows run over one row per date.
+    """
+    daily = detail.groupBy("biz_date").agg(F.count(F.lit(1)).alias("cnt")).withColumn("weekday", F.date_format("biz_date", "EEEE"))
+    same_day = Window.partitionBy("weekday")
+    rows = daily.withColumn("usual_cnt", F.median("cnt").over(same_day))
+    rows = rows.withColumn("off", F.abs(F.col("cnt") - F.col("usual_cnt"))).withColumn("spread", F.median("off").over(same_day))
+    unusual = F.col("off") > F.greatest(F.col("spread") * F.lit(spreads), F.col("usual_cnt") * F.lit(least_ratio))
+    return rows.select("biz_date", "weekday", "cnt", "usual_cnt", "spread", F.when(unusual, "failed").otherwise("passed").alias("check_status"))
+
+
+def quality_by_area(detail: DataFrame) -> DataFrame:
+    """Failed trips per business date, pickup borough and zone, with subtotals per borough, per date and in all.
+
+    ``level`` says what a row adds up (``zone``, ``borough``, ``date``, ``all``);
+    the columns below it are null.  Trips are counted by zone first, so only
+    those few counts are multiplied for the subtotals.
+    """
+    area = ["biz_date", "pickup_borough", "pickup_zone"]
+    by_zone = detail.groupBy(*area).agg(F.count(F.lit(1)).alias("total_trip_cnt"), F.count_if(any_invalid()).alias("invalid_trip_cnt"), *_overview_counts())
+    counts = by_zone.columns[len(area):]
+    level = F.element_at(F.array(*map(F.lit, ("zone", "borough", "", "date", "", "", "", "all"))), F.grouping_id().cast("int") + 1)
+    sums = by_zone.rollup(*area).agg(level.alias("level"), *[F.sum(c).alias(c) for c in counts])
+    return sums.select("level", *area, *counts, rate_or_zero(F.col("invalid_trip_cnt"), F.col("total_trip_cnt")).alias("invalid_rate"))
+
+
 def tag_run(results: DataFrame, run_id: str, run_at: str) -> DataFrame:
     """Rule results tagged with a run id and run time (``yyyy-MM-dd HH:mm:ss``, session zone)."""
     return results.select(*results.columns, F.lit(run_id).alias("run_id"), F.lit(run_at).cast("timestamp").alias("run_at"))
