@@ -1,5 +1,7 @@
 """License notices in small made-up texts, whole, changed, repeated and absent."""
 
+import random
+
 from tripyard.llm import licenses
 
 
@@ -50,3 +52,41 @@ def test_whole_texts_and_tags():
         assert [(x["license"], x["coverage"]) for x in got] == [(name, 1)], name
         assert got[0]["stop"] - got[0]["start"] > 0.95 * len(whole.strip())
     assert found("# SPDX-License-Identifier: (ISC OR GPL-2.0-only WITH Classpath-exception-2.0)") == [("ISC", "ISC"), ("GPL-2.0", "GPL-2.0-only")]
+
+
+def test_names_alone():
+    for text, names in {
+        "MIT License": ["MIT"],
+        "License: MIT": ["MIT"],
+        "Licensed under MIT": ["MIT"],
+        "BSD 3-Clause License": ["BSD-3-Clause"],
+        "Mozilla Public License 2.0": ["MPL-2.0"],
+        "GNU Affero General Public License v3.0": ["AGPL-3.0"],
+        "GPLv3": ["GPL-3.0"],
+        "LGPL-2.1 or later": ["LGPL-2.1"],
+        "CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "released under the GNU GPL version 3": ["GPL-3.0"],
+        "Licensed under the Apache License, Version 2.0 or the MIT license": ["Apache-2.0", "MIT"],
+        "He left MIT in 2019; Apache 2019 and GPL 12 are no licenses, nor is CC BY-SA 4.05.": [],
+    }.items():
+        assert [name for name, _ in found(text)] == names, text
+
+
+def test_changed_whole_text():
+    whole = licenses.whole_texts()["BSD-3-Clause"]
+    words = whole.split(" ")
+    changed = " ".join("altered" if i % 23 == 11 else w for i, w in enumerate(words) if i % 41 != 7)
+    got = licenses.scan(f"Some words.\n\n{changed}\n\nOther words.".encode(), licenses.index_templates())
+    assert [x["license"] for x in got] == ["BSD-3-Clause"] and 0.85 < got[0]["coverage"] < 1
+
+
+def test_common_words_against_a_plain_version():
+    rng = random.Random(3)
+    for _ in range(200):
+        a, b = ([rng.randrange(4) for _ in range(rng.randrange(7))] for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        matches, start, stop = licenses._common(a, b)
+        assert matches == longest[-1][-1] and (not matches or 0 <= start < stop <= len(b))

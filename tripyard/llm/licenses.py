@@ -4,7 +4,9 @@ Runs of three words of every template are fingerprints; winnowing keeps enough
 of them that any four words in common share one.  An inverted index of these
 leads from a text to candidate templates and places, and an alignment in a band
 around each place tells how much of the template is there.  Whole license texts
-are found by the runs of words they have once, and compared between these.
+are found in the same way, by winnowed runs that they have once, and aligned
+between these.  Names with a version, such as ``GPLv3``, are too short for
+fingerprints; like SPDX tags, they are read as they stand.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from difflib import SequenceMatcher
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,9 +29,30 @@ GRAM = 3  # words of a fingerprint
 WINNOW = 2  # of so many neighbouring fingerprints, one is kept
 BAND = 6  # words by which text and template may run apart
 COVERAGE = 0.8  # of a template's words that must be there
+TEXT_WINNOW = 4  # the same for whole license texts
 LONGEST = 40  # words of a notice; what is longer is a whole license text
 TAG = re.compile(rb"SPDX-License-Identifier:[ \t]*([(]*[0-9A-Za-z.+-]+(?:[ \t()]+(?:AND|OR|WITH)[ \t(]+[0-9A-Za-z.+-]+)*)")
 
+_VERSION = rb"(?:,?\s+[Vv]ersion\s+|,?\s*-?[Vv]?\.?\s?)([1-4](?:\.[01])?)(?![.-]?\d)"
+# Names of licenses in running text: a word that must be there, the pattern, and the SPDX identifier of what it found.
+NAMES = [
+    (b"MIT", rb"\bMIT\s+[Ll]icen[sc]ed?\b|\b[Ll]icen[sc]ed?(?::|\s+under(?:\s+the)?)\s+MIT\b", "MIT"),
+    (b"ISC", rb"\bISC\s+[Ll]icen[sc]ed?\b|\b[Ll]icen[sc]ed?(?::|\s+under(?:\s+the)?)\s+ISC\b", "ISC"),
+    (b"BSD", rb"\bBSD[ -]([234])-[Cc]lause\b(?:\s+[Ll]icen[sc]e\b)?", "BSD-{}-Clause"),
+    (b"BSD", rb"\b([234])-[Cc]lause\s+BSD\b(?:\s+[Ll]icen[sc]e\b)?", "BSD-{}-Clause"),
+    (b"Apache", rb"\bApache(?:\s+[Ll]icen[sc]e)?" + _VERSION, "Apache-{}"),
+    (b"Mozilla", rb"\bMozilla\s+Public\s+[Ll]icen[sc]e" + _VERSION, "MPL-{}"),
+    (b"MPL", rb"\bMPL" + _VERSION, "MPL-{}"),
+    (b"General Public", rb"\b(?:GNU\s+)?General\s+Public\s+[Ll]icen[sc]e" + _VERSION, "GPL-{}"),
+    (b"Lesser", rb"\b(?:GNU\s+)?Lesser\s+General\s+Public\s+[Ll]icen[sc]e" + _VERSION, "LGPL-{}"),
+    (b"Affero", rb"\b(?:GNU\s+)?Affero\s+General\s+Public\s+[Ll]icen[sc]e" + _VERSION, "AGPL-{}"),
+    (b"GPL", rb"\b(?:GNU\s+)?GPL" + _VERSION, "GPL-{}"),
+    (b"LGPL", rb"\b(?:GNU\s+)?LGPL" + _VERSION, "LGPL-{}"),
+    (b"AGPL", rb"\b(?:GNU\s+)?AGPL" + _VERSION, "AGPL-{}"),
+    (b"CC", rb"\bCC[ -](BY(?:-NC)?(?:-SA|-ND)?[ -][1-4]\.0)(?![.]?\d)", "CC-{}"),
+]
+NAME_PATTERNS = [(word, re.compile(pattern), name) for word, pattern, name in NAMES]
+
 # Words that tell licenses apart: a notice has those of its template, in the same order, and no others between them.
 MARKS = frozenset(
     "apache mit isc bsd gnu gpl lgpl agpl lesser library affero mozilla mpl eclipse boost unlicense creative cc cc0 attribution "
@@ -97,7 +119,7 @@ class Index(NamedTuple):
     places: dict[int, list[tuple[int, int]]]  # fingerprint -> (template, word)
     keys: np.ndarray
     texts: list[tuple[str, np.ndarray]]
-    runs: np.ndarray  # sorted; every run of words that a license text has once
+    runs: np.ndarray  # sorted; winnowed runs of words that a license text has once
     run_text: np.ndarray
     run_place: np.ndarray
 
@@ -117,6 +139,12 @@ def _grams(words: np.ndarray, base: int) -> np.ndarray:
     return np.where(whole, key, 0)
 
 
+def _winnowed(grams: np.ndarray, window: int) -> set[int]:
+    """Places of the least fingerprint in every ``window`` neighbouring ones."""
+    mixed = (grams * 0x9E3779B1) % (1 << 32)  # so that what is kept does not depend on the alphabet
+    return {i + int(np.argmin(mixed[i : i + window])) for i in range(max(1, len(grams) - window + 1)) if len(grams)}
+
+
 def index_templates(templates: Mapping[str, Sequence[str]] = TEMPLATES, texts: Mapping[str, str] | None = None) -> Index:
     """Index every template of at least ``GRAM`` words, and whole license texts: those of ``whole_texts`` if None."""
     vocabulary: dict[bytes, int] = {}
@@ -127,13 +155,13 @@ def index_templates(templates: Mapping[str, Sequence[str]] = TEMPLATES, texts: M
     places: dict[int, list[tuple[int, int]]] = {}
     for number, (_, words) in enumerate(notices):
         grams = _grams(words, len(vocabulary) + 1)
-        mixed = (grams * 0x9E3779B1) % (1 << 32)  # so that what is kept does not depend on the alphabet
-        for i in {i + int(np.argmin(mixed[i : i + WINNOW])) for i in range(max(1, len(grams) - WINNOW + 1)) if len(grams)}:
+        for i in _winnowed(grams, WINNOW):
             places.setdefault(int(grams[i]), []).append((number, i))
     runs = [np.zeros((3, 0), dtype=np.int64)]
     for number, (_, words) in enumerate(wholes):
-        grams, first, count = np.unique(_grams(words, len(vocabulary) + 1), return_index=True, return_counts=True)
-        once = count == 1
+        all_grams = _grams(words, len(vocabulary) + 1)
+        grams, first, count = np.unique(all_grams, return_index=True, return_counts=True)
+        once = (count == 1) & np.isin(first, list(_winnowed(all_grams, TEXT_WINNOW)))
         runs.append(np.stack([grams[once], np.full(once.sum(), number), first[once]]))
     table = np.concatenate(runs, axis=1)
     table = table[:, np.argsort(table[0], kind="stable")]
@@ -182,23 +210,39 @@ def _chain(places: Sequence[int]) -> list[int]:
     return chain[::-1]
 
 
+def _common(a: Sequence[int], b: Sequence[int]) -> tuple[int, int, int]:
+    """Most words that ``a`` and ``b`` have in the same order, in a band around their diagonal, with their first place and end in ``b``."""
+    slack = abs(len(b) - len(a)) + BAND
+    row = {}  # by words of ``b`` passed: (matches, -first place)
+    for i, word in enumerate(a):
+        new, best = {}, (0, 0)
+        for j in range(max(0, i - slack), min(len(b), i + slack + 1)):
+            if b[j] == word:
+                matches, first = row.get(j, (0, 0))
+                best = max(best, (matches + 1, first if matches else -j))
+            best = new[j + 1] = max(best, row.get(j + 1, (0, 0)))
+        row = new
+    matches, first = max(row.values(), default=(0, 0))
+    return matches, -first, min((j for j, x in row.items() if x[0] == matches), default=0)
+
+
 def _compare(template: np.ndarray, words: np.ndarray, at: np.ndarray, place: np.ndarray) -> tuple[int, int, int]:
     """As ``align``, for a whole license text: runs in common hold it in place, and the words between them are compared."""
     chain = _chain(place.tolist())
     anchors = [(-1, max(-1, int(at[chain[0]] - place[chain[0]]) - BAND - 1)), *((int(place[i]) + k, int(at[i]) + k) for i in chain for k in range(GRAM))]
     anchors.append((len(template), min(len(words), anchors[-1][1] + len(template) - anchors[-1][0] + BAND)))
-    found: dict[int, int] = {}
+    matches, low, high = 0, len(words), 0
     p, q = anchors[0]
     for i, j in anchors[1:]:
         if i <= p or j <= q:
             continue
-        if i - p > 1 and j - q > 1:
-            for a, b, n in SequenceMatcher(None, template[p + 1 : i].tolist(), words[q + 1 : j].tolist(), False).get_matching_blocks():
-                found.update((p + 1 + a + k, q + 1 + b + k) for k in range(n))
+        between, start, stop = _common(template[p + 1 : i].tolist(), words[q + 1 : j].tolist())
+        if between:
+            matches, low, high = matches + between, min(low, q + 1 + start), q + 1 + stop
         if i < len(template):
-            found[i] = j
+            matches, low, high = matches + 1, min(low, j), j + 1
         p, q = i, j
-    return len(found), min(found.values()), max(found.values()) + 1
+    return matches, low, high
 
 
 def _whole(words: np.ndarray, grams: np.ndarray, index: Index, least: float) -> Iterator[tuple[str, int, int, int, int]]:
@@ -210,7 +254,7 @@ def _whole(words: np.ndarray, grams: np.ndarray, index: Index, least: float) ->
     kinds = index.run_text[hit]
     for number in np.flatnonzero(np.bincount(kinds, minlength=len(index.texts))).tolist():
         name, template = index.texts[number]
-        enough = len(template) * least / 8  # a text with that many of the words has more runs in common
+        enough = len(template) * least / 8 / TEXT_WINNOW * 2  # a text with that many of the words has more runs in common
         own = kinds == number
         if own.sum() < enough:
             continue
@@ -228,12 +272,14 @@ def _whole(words: np.ndarray, grams: np.ndarray, index: Index, least: float) ->
 def scan(text: bytes | None, index: Index, least: float = COVERAGE) -> list[dict]:
     """License notices, texts and SPDX tags in a UTF-8 text, in order, with their place in code points, the end exclusive.
 
-    Where several overlap, the one with most words found, less those missing, is reported.
+    Where several overlap, the one with most words found, less those missing, is
+    reported; a name alone comes last, the longest first.
     """
     words = np.array([index.vocabulary.get(w, 0) for w in words_of(text)], dtype=np.int64)
     grams = _grams(words, len(index.vocabulary) + 1)
     hits = np.flatnonzero(np.isin(grams, index.keys) & (grams > 0)).tolist()
     tags = list(TAG.finditer(text or b""))
+    named = [(m, name) for word, pattern, name in NAME_PATTERNS if text and word in text for m in pattern.finditer(text)]
     found = list(_whole(words, grams, index, least))
     tried: dict[int, set[int]] = {}
     for hit in hits:
@@ -248,7 +294,7 @@ def scan(text: bytes | None, index: Index, least: float = COVERAGE) -> list[dict
             matches, start, stop = align(template, words, offset, marks=index.marks)
             if matches >= least * len(template):
                 found.append((name, len(template), matches, start, stop))
-    if not found and not tags:
+    if not found and not tags and not named:
         return []
     spans = [m.span() for m in re.finditer(rb"[0-9A-Za-z\x80-\xff]+", text)]
     # "2.1" is not version 2, though "2.0" is.
@@ -258,8 +304,11 @@ def scan(text: bytes | None, index: Index, least: float = COVERAGE) -> list[dict
         ids = [m for m in re.finditer(rb"[0-9A-Za-z.+-]+", tag[1]) if m[0] not in (b"AND", b"OR")]
         plain = [m for i, m in enumerate(ids) if m[0] != b"WITH" and (i == 0 or ids[i - 1][0] != b"WITH")]
         ranked += [(1, tag.start(1) + m.start(), tag.start(1) + m.end(), re.sub(r"(-only|-or-later|\+)$", "", m[0].decode()), 1.0) for m in plain]
+    for m, name in named:
+        version = (m[1] if m.re.groups else b"").decode().replace(" ", "-")
+        ranked.append((0, *m.span(), name.format(f"{version}.0" if name.endswith("-{}") and version.isdigit() else version), 1.0))
     best: list[tuple] = []
-    for x in sorted(ranked, key=lambda x: (-x[0], x[1:])):
+    for x in sorted(ranked, key=lambda x: (-x[0], x[1] - x[2] if x[0] == 0 else 0, x[1:])):
         if all(x[2] <= y[1] or y[2] <= x[1] for y in best):
             best.append(x)
     place = lambda byte: len(text[:byte].decode())
