@@ -13,6 +13,7 @@ from tripyard.plans import flights as fl
 from tripyard.plans import quality as qa
 from tripyard.sources.files import read_event_log, read_lookup_csv, read_raw_csv
 from tripyard.sources.tables import (
+    insert_partitions,
     overwrite_partitions,
     read_back,
     register_tables,
@@ -69,6 +70,19 @@ def test_register_tables_and_row_counts(spark, tmp_path):
     assert [(r["table_name"], r["cnt"]) for r in counts] == [("t1", 3), ("empty", 0)]
 
 
+def test_catalog_tables_know_the_partitions_written(spark, tmp_path):
+    specs = {"dated": ("v int, day date", "day")}
+    rows = lambda *pairs: spark.createDataFrame([(dt.date(2025, 1, d), v) for d, v in pairs], "day date, v int")
+    overwrite_partitions(rows((1, 1)), f"{tmp_path}/db/dated", "day")  # there before the table is
+    register_tables(spark, "tripyard_dated_db", f"{tmp_path}/db", specs)
+    insert_partitions(rows((2, 2), (3, 3)), "tripyard_dated_db", "dated")
+    insert_partitions(rows((3, 4), (4, 5)), "tripyard_dated_db", "dated")
+    table = spark.table("tripyard_dated_db.dated")
+    assert sorted((r.day.day, r.v) for r in table.collect()) == [(1, 1), (2, 2), (3, 4), (4, 5)]
+    assert sorted(map(tuple, read_back(spark, f"{tmp_path}/db/dated", specs["dated"][0]).collect())) == sorted(map(tuple, table.collect()))
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
 def test_fk_check_flags_each_row_once(spark):
     facts = spark.createDataFrame([(1, 2), (1, 9), (None, 2), (9, 9)], "pu long, do long")
     dim = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id long")

@@ -28,11 +28,11 @@ from ..sources.files import read_lookup_csv, read_raw_csv, read_raw_parquet
 from ..sources.tables import (
     add_partition,
     empty_like,
+    insert_partitions,
     overwrite_partitions,
     path_exists,
     overwrite_table,
     read_back,
-    refresh_partitions,
     register_tables,
     table_row_counts,
 )
@@ -94,10 +94,10 @@ class Tables:
             overwrite_table(for_date(ordered, part, day).drop(part), f"{self.path(name)}/{part}={day.isoformat()}")
             if self.database:
                 add_partition(self.spark, self.database, name, part, day.isoformat())
+        elif self.database:
+            insert_partitions(ordered, self.database, name)
         else:
             overwrite_partitions(ordered, self.path(name), part)
-            if self.database:
-                refresh_partitions(self.spark, self.database, name)
 
     def read(self, name: str) -> DataFrame:
         return read_back(self.spark, self.path(name), self.specs[name][0])

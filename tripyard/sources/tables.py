@@ -105,7 +105,8 @@ def register_tables(spark: SparkSession, database: str, location: str, tables: M
     """Create the database and its external Parquet tables when absent; return the table names.
 
     ``tables`` maps a table name to ``(ddl_schema, partition_column_or_None)``;
-    each table lives in ``<location>/<name>``.
+    each table lives in ``<location>/<name>``.  A new table over a folder that
+    holds partitions already sees them; only then are they listed.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     existing = {t.name for t in spark.catalog.listTables(database)}
@@ -116,6 +117,8 @@ def register_tables(spark: SparkSession, database: str, location: str, tables: M
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({ddl}) USING parquet{clause} LOCATION '{location}/{name}'"
         )
+        if part and path_exists(spark, f"{location}/{name}"):
+            spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
     return sorted(t.name for t in spark.catalog.listTables(database))
 
 
@@ -124,6 +127,13 @@ def add_partition(spark: SparkSession, database: str, name: str, column: str, va
     spark.sql(f"ALTER TABLE `{database}`.`{name}` ADD IF NOT EXISTS PARTITION (`{column}` = '{value}')")
 
 
-def refresh_partitions(spark: SparkSession, database: str, name: str) -> None:
-    """Make a partitioned catalog table see the partition folders written under it."""
-    spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
+def insert_partitions(df: DataFrame, database: str, name: str) -> None:
+    """As ``overwrite_partitions`` for a catalog table, which then knows the partitions written; no folder is listed."""
+    spark, mode = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    rows = df.select(*spark.table(f"`{database}`.`{name}`").columns)
+    spark.conf.set(mode, "dynamic")  # inserts into catalog tables take the mode from the session alone
+    try:
+        rows.hint("rebalance", rows.columns[-1]).write.insertInto(f"`{database}`.`{name}`", overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
