@@ -9,9 +9,11 @@ from the raw tables through the same transforms and returned directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans import flights as fl
 from ..plans import reports
+from ..plans.forecast import fit_arrival, forecast_arrival
 from ..sources.tables import overwrite_partitions, overwrite_table, read_back
 from .common import inputs, run_dir
 
@@ -247,3 +249,9 @@ def flight_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'flight_delay_spread')}/flight_delay_spread"
     overwrite_table(fl.delay_spread(_detail(spark, data_dir)), path)
     return fl.delay_quantiles(read_back(spark, path, "airline_code string, flight_date string, n bigint, spread binary"))
+
+
+def flight_arrival_forecast(spark: SparkSession, data_dir: str, first_date: str = "2015-01-25") -> DataFrame:
+    """Arrival delay of every flight from ``first_date`` on as forecast at take-off, learned from earlier flights."""
+    detail = _detail(spark, data_dir)
+    return forecast_arrival(detail.where(F.col("flight_date") >= first_date), fit_arrival(detail.where(F.col("flight_date") < first_date)))
