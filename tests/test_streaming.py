@@ -114,3 +114,24 @@ def test_stream_matches_batch_and_survives_a_restart(spark, data_root, tmp_path)
         events = decoded.where("rt is not null" + (f" and {grid} is not null" if grid else "")).count()
         missing = events - (live.read_window_sink(spark, f"{once}/out", sink).agg(F.sum("trip_cnt")).first()[0] or 0)
         assert (dropped > 0) == (missing > 0) and dropped <= missing
+
+
+def test_state_has_a_part_for_each_core_not_for_each_shuffle_partition(spark, tmp_path):
+    folder = str(tmp_path)
+    body = '{"event_time":"2024-05-18 08:00:00","user_id":"u","start_grid":"g","start_lng":1.5,"start_lat":2.5}'  # made up for the test
+    rows = spark.createDataFrame([(1, 0, body)], "msg_offset bigint, topic_partition int, value string")
+    msgs = rows.select("msg_offset", "topic_partition", F.lit("2024-05-18 08:00:01").cast("timestamp").alias("received_at"), "value")
+    key, sink = "spark.sql.shuffle.partitions", "ads_bike_start_heat_5m"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        _chunk_files(spark, msgs, folder, 1)
+        streams = live.start_bike_streams(spark, live.file_messages(spark, f"{folder}/in"), f"{folder}/out", f"{folder}/ck", [sink], available_now=True)
+        streams.await_all()
+        assert spark.conf.get(key) == "64"  # batch jobs keep their own number
+    finally:
+        spark.conf.set(key, before)
+        spark.streams.removeListener(streams.drops)
+    parts = {op["numShufflePartitions"] for op in streams.queries[sink].lastProgress["stateOperators"]}
+    assert parts == {max(8, spark.sparkContext.defaultParallelism)}
+    assert [r["trip_cnt"] for r in live.read_window_sink(spark, f"{folder}/out", sink).collect()] == [1]

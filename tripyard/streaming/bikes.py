@@ -39,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from ..functions.numeric import exact_mean, exact_sum, merged_sum
 from ..plans import bikes as bk
+from ..session import STATE_SETTINGS, apply_settings, state_partitions
 from ..sources.tables import empty_like, path_exists, read_back, upsert_by_key
 
 SINKS = ("dwd_bike_trip_rt", "ads_bike_trip_cnt_1m", "ads_bike_start_heat_5m", "ads_bike_end_heat_5m")
@@ -345,19 +346,16 @@ def start_bike_streams(
     sinks: Iterable[str] = SINKS,
     available_now: bool = False,
     commit_interval: str = COMMIT_INTERVAL,
+    partitions: int | None = None,
 ) -> BikeStreams:
     """Start the four sinks (or a subset) from one message stream; return their handles.
 
     ``available_now`` processes everything available and stops (replays and
     backfills); otherwise a micro-batch commits every ``commit_interval``.
     Window state lives in the RocksDB state store when the session names no
-    other provider.
+    other provider, in ``partitions`` parts (see ``session.state_partitions``).
     """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
+    apply_settings(spark, STATE_SETTINGS)
     decoded = bk.decode_events(messages)
     events = with_event_time(decoded)
     out_dir, checkpoint_dir = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
@@ -385,7 +383,8 @@ def start_bike_streams(
                 .option("path", f"{out_dir}/{sink}")
                 .option("checkpointLocation", ckpt)
             )
-        streams.queries[sink] = trigger(writer).start()
+        with state_partitions(spark, partitions):
+            streams.queries[sink] = trigger(writer).start()
     return streams
 
 

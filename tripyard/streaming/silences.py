@@ -19,14 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..plans import bikes as bk
-from ..session import RECOMMENDED_SETTINGS, apply_settings
+from ..session import STATE_SETTINGS, apply_settings, state_partitions
 from ..sources.tables import empty_like, path_exists
 from .bikes import COMMIT_INTERVAL, WATERMARK_DELAY
 
 QUIET = dt.timedelta(hours=2)
 SILENCES_SCHEMA = "start_grid string, last_start timestamp, silent_from timestamp"
 SPANS = "start_grid string, first_us bigint, last_us bigint"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def join_spans(spans: pd.DataFrame, quiet_us: int) -> pd.DataFrame:
@@ -88,16 +87,17 @@ def silences(events: DataFrame, quiet: dt.timedelta = QUIET, delay: str = WATERM
 
 def start_silence_alerts(
     spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint_dir: str,
-    quiet: dt.timedelta = QUIET, available_now: bool = False, commit_interval: str = COMMIT_INTERVAL,
+    quiet: dt.timedelta = QUIET, available_now: bool = False, commit_interval: str = COMMIT_INTERVAL, partitions: int | None = None,
 ) -> StreamingQuery:
     """Write the silences in a message stream to ``out_dir``, each once, also across restarts.
 
-    ``available_now`` takes what is there and stops.
+    ``available_now`` takes what is there and stops; ``partitions`` is as in ``session.state_partitions``.
     """
-    apply_settings(spark, {STATE_STORE: RECOMMENDED_SETTINGS[STATE_STORE]})
+    apply_settings(spark, STATE_SETTINGS)
     found = silences(bk.decode_events(messages), quiet)
     writer = found.writeStream.outputMode("append").format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=commit_interval)).start()
+    with state_partitions(spark, partitions):
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=commit_interval)).start()
 
 
 def read_silences(spark: SparkSession, out_dir: str) -> DataFrame:
