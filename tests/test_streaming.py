@@ -135,3 +135,25 @@ def test_state_has_a_part_for_each_core_not_for_each_shuffle_partition(spark, tm
     parts = {op["numShufflePartitions"] for op in streams.queries[sink].lastProgress["stateOperators"]}
     assert parts == {max(8, spark.sparkContext.defaultParallelism)}
     assert [r["trip_cnt"] for r in live.read_window_sink(spark, f"{folder}/out", sink).collect()] == [1]
+
+
+def test_hourly_folds_do_not_write_all_trips_again(spark, tmp_path):
+    out, hours = str(tmp_path), 20
+    values = [f"NULL AS {c.split(' ')[0]}" for c in live.DETAIL_SCHEMA.split(", ")[3:]]
+    schema = {c.split(" ")[0]: c.split(" ")[1] for c in live.CHANGES_SCHEMA.split(", ")}
+    for hour in range(hours):
+        # Made up for the test: ten new trips an hour, and trip '0' again in each.
+        rows = spark.range(hour * 10, hour * 10 + 10).selectExpr("string(id) AS trip_id").union(spark.range(1 if hour else 0).selectExpr("'0'"))
+        rows = rows.selectExpr("*", *values, f"{hour} AS msg_offset", f"timestamp'2024-05-18' + make_interval(0, 0, 0, 0, {hour}) AS received_at", "1 AS event_cnt")
+        rows = rows.withColumn("hour_start", F.col("received_at")).select(*[F.col(c).cast(kind) for c, kind in schema.items() if c != "batch_id"])
+        rows.coalesce(1).write.parquet(f"{out}/dwd_bike_trip_rt_changes/batch_id={hour}")
+        assert live.compact_trip_detail(spark, out, hour) == hour
+    stored = lambda: spark.read.parquet(*glob.glob(f"{out}/dwd_bike_trip_rt_snapshots/*/trips")).count()
+    assert stored() < 3 * hours * 11  # every hour all trips would be ten times that many rows
+    detail = live.read_trip_detail(spark, out)
+    assert detail.count() == detail.select("trip_id").distinct().count() == hours * 10
+    assert [tuple(r)[1:] for r in live.hourly_folds(spark, out).orderBy("hour_start").collect()] == [(10 + (h > 0), 10, int(h > 0), 10 * h + 10) for h in range(hours)]
+    before = stored()
+    assert live.compact_trip_detail(spark, out) == hours - 1
+    assert stored() == before + hours * 10  # the last fold holds every trip once
+    assert live.read_trip_detail(spark, out).count() == hours * 10

@@ -22,16 +22,19 @@ Every sink is checkpointed, so a restart resumes from the last committed
 offsets: windowed sinks are exactly-once file sinks, and each trip-detail
 micro-batch is written to a folder named by its batch id, so a replayed batch
 overwrites its own output instead of duplicating it.  When a new clock hour of
-arrivals begins, the job folds the batches before it into one row per trip, so
-that reading the detail costs what its trips cost, not its batches.
+arrivals begins, the job folds the batches before it into one row per trip, and
+from time to time several folds into one, so that reading the detail costs what
+its trips cost, not its batches.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,14 +43,14 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from ..functions.numeric import exact_mean, exact_sum, merged_sum
 from ..plans import bikes as bk
 from ..session import STATE_SETTINGS, apply_settings, state_partitions
-from ..sources.tables import empty_like, path_exists, read_back, upsert_by_key
+from ..sources.tables import path_exists, read_back, upsert_by_key
 
 SINKS = ("dwd_bike_trip_rt", "ads_bike_trip_cnt_1m", "ads_bike_start_heat_5m", "ads_bike_end_heat_5m")
 WATERMARK_DELAY = "30 seconds"
 COMMIT_INTERVAL = "10 seconds"
 DETAIL_SCHEMA = "msg_offset bigint, received_at timestamp, " + bk.EVENT_SCHEMA
 CHANGES_SCHEMA = DETAIL_SCHEMA + ", hour_start timestamp, event_cnt bigint, batch_id bigint"
-HOURS_SCHEMA = "hour_start timestamp, event_cnt bigint, new_trips bigint, replaced_trips bigint"
+FOLDS_TO_MERGE = 8  # so many folds of the trip detail become one
 
 
 # ---------------------------------------------------------------- sources
@@ -156,10 +159,11 @@ def grid_heat_stream(events: DataFrame, side: str, duration: str = "5 minutes")
 
 # ---------------------------------------------------------------- trip detail sink
 
-def _detail_batch_writer(out_dir: str):
+def _detail_batch_writer(session: SparkSession, out_dir: str):
     """foreachBatch writer: the batch's newest message per trip and hour of arrival into a folder named by batch id.
 
-    The first batch of a new hour, or after a restart, has those before it folded.
+    The first batch of a new hour, or after a restart, has those before it folded,
+    in ``session``, whose settings for batch jobs the stream's own does not have.
     """
     columns = [f.split(" ")[0] for f in DETAIL_SCHEMA.split(", ")]
     newest_hour = None
@@ -174,7 +178,7 @@ def _detail_batch_writer(out_dir: str):
         hourly.select("trip_id", "latest.*", "hour_start", "event_cnt").write.mode("overwrite").parquet(path)
         hour = spark.read.schema("hour_start timestamp").parquet(path).agg(F.max("hour_start")).first()[0]
         if hour is not None and (newest_hour is None or hour > newest_hour):
-            compact_trip_detail(spark, out_dir, batch_id - 1)
+            compact_trip_detail(session, out_dir, batch_id - 1)
             newest_hour = hour
 
     return write
@@ -191,84 +195,91 @@ def _numbered_folders(spark: SparkSession, folder: str, key: str) -> list[tuple[
     return sorted((int(n.split("=", 1)[1].split("-")[0]), f"{folder}/{n}") for n in names if n.startswith(f"{key}="))
 
 
-def _newest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, str | None]:
-    """The last batch and the folder of the newest complete snapshot; (-1, None) without one."""
-    for upto, path in reversed(_numbered_folders(spark, f"{out_dir}/dwd_bike_trip_rt_snapshots", "upto")):
-        if path_exists(spark, f"{path}/trips/_SUCCESS"):
-            return upto, path
-    return -1, None
+class Fold(NamedTuple):
+    """A stored part of the trip detail: one row per trip that arrived in the batches ``first`` to ``upto``."""
 
+    upto: int
+    first: int
+    level: int
+    folder: str
 
-def _snapshot_and_changes(spark: SparkSession, out_dir: str) -> tuple[int, str | None, DataFrame | None, DataFrame]:
-    """The newest snapshot (last batch, folder, trips) and the changes of all later batches."""
-    upto, folder = _newest_snapshot(spark, out_dir)
-    changes = read_back(spark, f"{out_dir}/dwd_bike_trip_rt_changes", CHANGES_SCHEMA).where(F.col("batch_id") > F.lit(upto))
-    base = read_back(spark, f"{folder}/trips", DETAIL_SCHEMA) if folder else None
-    return upto, folder, base, changes
 
+def _folds(spark: SparkSession, out_dir: str) -> list[Fold]:
+    """The complete folds that hold each folded batch once, oldest first; wider ones stand for those they were made of."""
+    found = []
+    for upto, path in _numbered_folders(spark, f"{out_dir}/dwd_bike_trip_rt_snapshots", "upto"):
+        named = {key: int(number) for key, number in re.findall(r"-(first|level)=(\d+)", path.rsplit("/", 1)[1])}
+        found.append(Fold(upto, named.get("first", 0), named.get("level", 0), path))
+    folds: list[Fold] = []
+    for fold in sorted(found, key=lambda f: (-f.upto, f.first)):
+        if (not folds or fold.upto < folds[0].first) and path_exists(spark, f"{fold.folder}/trips/_SUCCESS"):
+            folds.insert(0, fold)
+    return folds
 
-def _resolved(base: DataFrame | None, upto: int, changes: DataFrame) -> DataFrame:
-    """The last-arrived row per trip; a later batch arrived later, whatever the clocks of the topic's partitions say."""
-    base = None if base is None else base.withColumn("batch_id", F.lit(upto).cast("long"))
-    return upsert_by_key(base, changes.drop("hour_start", "event_cnt"), ["trip_id"], ["batch_id", "received_at", "msg_offset"]).drop("batch_id")
 
+def _changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_back(spark, f"{out_dir}/dwd_bike_trip_rt_changes", CHANGES_SCHEMA)
 
-def _hourly_arrivals(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per hour in ``changes``: its events, and the trips not yet counted there, either new or replacing earlier rows.
 
-    An hour may be spread over several folds: a trip that ``base`` last saw in
-    the same hour was counted by an earlier one.
-    """
-    seen = base.select("trip_id", F.date_trunc("hour", "received_at").alias("last_hour"))
-    trips = changes.groupBy("trip_id", "hour_start").agg(F.sum("event_cnt").alias("event_cnt"))
-    first = F.min("hour_start").over(Window.partitionBy("trip_id"))
-    rows = trips.withColumn("first_hour", first).join(seen, "trip_id", "left")
-    unseen = F.col("last_hour").isNull()
-    return rows.groupBy("hour_start").agg(
-        F.sum("event_cnt").alias("event_cnt"),
-        F.count_if(unseen & (F.col("hour_start") == F.col("first_hour"))).alias("new_trips"),
-        F.count_if((F.col("last_hour") < F.col("hour_start")) | (unseen & (F.col("hour_start") > F.col("first_hour")))).alias("replaced_trips"),
-    )
+def _resolved(spark: SparkSession, folds: Iterable[Fold], changes: DataFrame) -> DataFrame:
+    """The last-arrived row per trip; a later batch arrived later, whatever the clocks of the topic's partitions say."""
+    rows = changes.drop("hour_start", "event_cnt")
+    for fold in folds:
+        rows = rows.unionByName(read_back(spark, f"{fold.folder}/trips", DETAIL_SCHEMA).withColumn("batch_id", F.lit(fold.upto).cast("long")))
+    return upsert_by_key(None, rows, ["trip_id"], ["batch_id", "received_at", "msg_offset"]).drop("batch_id")
 
 
 def compact_trip_detail(spark: SparkSession, out_dir: str, last_batch: int | None = None) -> int | None:
-    """Fold the trip-detail batches (up to ``last_batch``) into a new snapshot; return the last batch folded so far.
-
-    The live job calls this itself whenever a clock hour of arrivals has
-    passed; call it after the job has ended to fold the rest.  Readers start
-    from the newest complete snapshot and read only later batches, so they see
-    every trip once, also during a fold.  Nothing is deleted: earlier snapshots
-    and batch folders stay for audit or for replaying from them.
+    """Fold the trip-detail batches into one row per trip; return the last batch folded so far.
+
+    The live job calls this itself, with the ``last_batch`` to fold, whenever a
+    clock hour of arrivals has passed.  It then writes the trips of that hour
+    alone; every ``FOLDS_TO_MERGE`` folds of a kind become one wider fold, so a
+    trip is written again a few times, not every hour.  Call it without
+    ``last_batch`` after the job has ended: all trips are then in one fold.
+    Readers take the newest row of a trip from the folds and the batches after
+    them, so they see every trip once, also during a fold.  Nothing is deleted:
+    earlier folds and batch folders stay for audit or for replaying from them.
     """
     out_dir = out_dir.rstrip("/")
-    upto, folder, base, changes = _snapshot_and_changes(spark, out_dir)
-    batches = [n for n, _ in _numbered_folders(spark, f"{out_dir}/dwd_bike_trip_rt_changes", "batch_id") if last_batch is None or n <= last_batch]
-    if not batches or batches[-1] <= upto:
-        return upto if folder else None
-    changes = changes.where(F.col("batch_id") <= F.lit(batches[-1]))
-    target = f"{out_dir}/dwd_bike_trip_rt_snapshots/upto={batches[-1]}-{uuid.uuid4().hex[:8]}"
-    hours = _hourly_arrivals(empty_like(spark, DETAIL_SCHEMA) if base is None else base, changes)
-    if folder:
-        hours = hours.unionByName(read_back(spark, f"{folder}/hours", HOURS_SCHEMA))
-    sums = [F.sum(c).alias(c) for c in ("event_cnt", "new_trips", "replaced_trips")]
-    hours.groupBy("hour_start").agg(*sums).coalesce(1).write.parquet(f"{target}/hours")
-    # The trips come last: with them the snapshot is complete.
-    _resolved(base, upto, changes).write.parquet(f"{target}/trips")
-    return batches[-1]
+    folds = _folds(spark, out_dir)
+    upto = folds[-1].upto if folds else -1
+    batches = [n for n, _ in _numbered_folders(spark, f"{out_dir}/dwd_bike_trip_rt_changes", "batch_id") if n > upto and (last_batch is None or n <= last_batch)]
+    if not batches and (last_batch is not None or len(folds) < 2):
+        return upto if folds else None
+    merged, level = [], 0
+    if last_batch is None:
+        merged, level = folds, max((f.level for f in folds), default=0)
+    else:
+        while len(same := folds[len(folds) - len(merged) - FOLDS_TO_MERGE + 1 : len(folds) - len(merged)]) == FOLDS_TO_MERGE - 1 and all(f.level == level for f in same):
+            merged, level = same + merged, level + 1
+    newest = batches[-1] if batches else upto
+    changes = _changes(spark, out_dir).where((F.col("batch_id") > F.lit(upto)) & (F.col("batch_id") <= F.lit(newest)))
+    name = f"upto={newest}-first={merged[0].first if merged else upto + 1}-level={level}-{uuid.uuid4().hex[:8]}"
+    _resolved(spark, merged, changes).write.parquet(f"{out_dir}/dwd_bike_trip_rt_snapshots/{name}/trips")
+    return newest
 
 
 def hourly_folds(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per hour of arrival folded so far: events, new and replaced trips, and the rows the trip detail then had."""
-    _, folder = _newest_snapshot(spark, out_dir.rstrip("/"))
-    hours = read_back(spark, f"{folder}/hours", HOURS_SCHEMA) if folder else empty_like(spark, HOURS_SCHEMA)
+    out_dir = out_dir.rstrip("/")
+    folds = _folds(spark, out_dir)
+    changes = _changes(spark, out_dir).where(F.col("batch_id") <= F.lit(folds[-1].upto if folds else -1))
+    trips = changes.select("trip_id", "hour_start", "event_cnt").repartition("trip_id").groupBy("trip_id", "hour_start").agg(F.sum("event_cnt").alias("event_cnt"))
+    new = F.col("hour_start") == F.min("hour_start").over(Window.partitionBy("trip_id"))
+    hours = trips.withColumn("new", new).groupBy("hour_start").agg(
+        F.sum("event_cnt").alias("event_cnt"), F.count_if("new").alias("new_trips"), F.count_if(~F.col("new")).alias("replaced_trips")
+    )
     so_far = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row an hour
     return hours.withColumn("trip_cnt", F.sum("new_trips").over(so_far))
 
 
 def read_trip_detail(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The keyed trip detail: newest snapshot plus later batches, last-arrived message per trip."""
-    upto, _, base, changes = _snapshot_and_changes(spark, out_dir.rstrip("/"))
-    return bk.typed_detail(_resolved(base, upto, changes))
+    """The keyed trip detail: what is folded plus later batches, last-arrived message per trip."""
+    out_dir = out_dir.rstrip("/")
+    folds = _folds(spark, out_dir)
+    later = _changes(spark, out_dir).where(F.col("batch_id") > F.lit(folds[-1].upto if folds else -1))
+    return bk.typed_detail(_resolved(spark, folds, later))
 
 
 def read_window_sink(spark: SparkSession, out_dir: str, sink: str) -> DataFrame:
@@ -369,7 +380,7 @@ def start_bike_streams(
         ckpt = f"{checkpoint_dir}/{sink}"
         if sink == "dwd_bike_trip_rt":
             rows = decoded.where(F.col("trip_id").isNotNull()).drop("rt")
-            writer = rows.writeStream.foreachBatch(_detail_batch_writer(out_dir))
+            writer = rows.writeStream.foreachBatch(_detail_batch_writer(spark, out_dir))
             writer = writer.option("checkpointLocation", ckpt)
         else:
             frame = {
