@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tripyard.jobs import flights, taxi
+from tripyard.jobs import flights, taxi, warehouse
 from tripyard.jobs.warehouse import (
     FLIGHT_TABLES,
     TAXI_TABLES,
@@ -39,6 +39,17 @@ def test_rebuild_by_date_equals_a_full_load_in_every_table(spark, data_root, tmp
         assert rows(spark, f"{tmp_path}/dated/{name}", TAXI_TABLES) == rows(spark, f"{tmp_path}/full/{name}", TAXI_TABLES) != [], name
 
 
+def test_rebuild_by_date_reads_only_that_date_for_each(spark, data_root, tmp_path, monkeypatch):
+    zones = spark.read.parquet(f"{data_root}/sf0.001/taxi_zones.parquet")
+    days = [dt.date(2025, 1, d) for d in (3, 9)]
+    trips = spark.read.parquet(f"{data_root}/sf0.001/taxi_trips.parquet").where(F.to_date("tpep_pickup_datetime").isin(days))
+    read = {}
+    monkeypatch.setattr(warehouse, "build_taxi_tables", lambda spark, trips, zones, location, day: read.update({day: trips.inputFiles()}))
+    rebuild_taxi_by_date(spark, trips, zones, f"{tmp_path}/dated")
+    assert list(read) == days
+    assert all(files and all(f"biz_date={day}" in file for file in files) for day, files in read.items())
+
+
 def test_flight_build_holds_what_each_job_returns(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     raw = [spark.read.parquet(f"{folder}/{n}.parquet") for n in ("flights", "airlines", "airports")]

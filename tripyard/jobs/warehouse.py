@@ -23,7 +23,7 @@ from ..plans import quality as qa
 from ..plans import reports
 from ..plans import taxi as tx
 from ..functions import schema_names
-from ..session import shared_dir, use_utc
+from ..session import new_run_dir, shared_dir, use_utc
 from ..sources.files import read_lookup_csv, read_raw_csv, read_raw_parquet
 from ..sources.tables import (
     add_partition,
@@ -221,9 +221,9 @@ def taxi_build_differences(spark: SparkSession, old: str, new: str) -> DataFrame
     return out
 
 
-def pickup_dates(trips_raw: DataFrame) -> list[_dt.date]:
-    """Distinct UTC pickup dates present in the raw trips (one row per calendar day)."""
-    rows = tx.taxi_ingest(trips_raw).select("biz_date").distinct().collect()
+def pickup_dates(trips: DataFrame) -> list[_dt.date]:
+    """Distinct UTC pickup dates present in ingested trips (one row per calendar day)."""
+    rows = trips.select("biz_date").distinct().collect()
     return sorted(r["biz_date"] for r in rows)
 
 
@@ -232,10 +232,15 @@ def rebuild_taxi_by_date(spark: SparkSession, trips_raw: DataFrame, zones_raw: D
 
     The end state equals a single full load, because each run replaces exactly
     its own date's partitions in every dated table and reads back only those
-    partition folders.
+    partition folders.  The raw trips are first dealt out by date, in a folder
+    of this run, so that a date's run reads that date's trips and not all.
     """
-    for day in pickup_dates(trips_raw):
-        build_taxi_tables(spark, trips_raw, zones_raw, location, day)
+    use_utc(spark)
+    folder = new_run_dir(spark, "taxi_trips_by_date")
+    by_date = Tables(spark, folder, {"trips": TAXI_TABLES["ods_yellow_taxi_trip"]})
+    by_date.write("trips", tx.taxi_ingest(trips_raw))
+    for day in pickup_dates(by_date.read("trips")):
+        build_taxi_tables(spark, by_date.read_date("trips", day), zones_raw, location, day)
     return read_back(spark, f"{location.rstrip('/')}/ads_taxi_daily_overview", tx.DAILY_OVERVIEW_SCHEMA)
 
 
