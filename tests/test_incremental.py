@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -65,3 +66,14 @@ def test_differences_count_repeated_rows(spark):
     got = {r[0]: tuple(r)[1:] for r in row_differences(*frames, "day").collect()}
     assert got == {d[1]: (3, 2, 2, 1), d[3]: (1, 1, 1, 1), None: (1, 1, 1, 1), d[4]: (1, 0, 1, 0), d[5]: (0, 1, 0, 1)}
     assert differing_dates(frames[0], frames[0], "day").count() == 0
+
+
+def test_rows_are_compared_by_hashes_not_by_shuffling_them_whole(spark):
+    day = dt.date(2025, 1, 3)
+    # Made up for the test: equal but for the column that is NULL.
+    old, new = ([(day, "long text", None)] * 2, [(day, "long text", None), (day, None, "long text")])
+    frames = [spark.createDataFrame(rows, "day date, a string, b string") for rows in (old, new)]
+    found = row_differences(*frames, "day")
+    assert [tuple(r) for r in found.collect()] == [(day, 2, 2, 1, 1)]
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any(re.search(r"\b[ab]#", key) for key in keys)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_hash(df: DataFrame, *first: Column) -> Column:
+    """64-bit hash of a whole row that tells NULLs in different columns apart; another one for another ``first``."""
+    return F.xxhash64(*first, *df.columns, F.concat(*[F.col(c).isNull().cast("string") for c in df.columns]))
+
+
 def date_digests(df: DataFrame, date_col: str) -> DataFrame:
     """Per date: rows and the sum of their hashes, which does not depend on their order."""
-    hashed = F.xxhash64(*df.columns, F.concat(*[F.col(c).isNull().cast("string") for c in df.columns]))
-    return df.groupBy(F.col(date_col).alias("_day")).agg(F.count(F.lit(1)).alias("rows"), F.sum(hashed.cast("decimal(20,0)")).alias("digest"))
+    return df.groupBy(F.col(date_col).alias("_day")).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_hash(df).cast("decimal(20,0)")).alias("digest"))
 
 
 def differing_dates(old: DataFrame, new: DataFrame, date_col: str) -> DataFrame:
@@ -25,14 +29,16 @@ def row_differences(old: DataFrame, new: DataFrame, date_col: str) -> DataFrame:
 
     Columns must have the same names and types.  NULL equals NULL, and a row found three
     times in one version and once in the other counts twice.  Only dates whose digests
-    differ are read again and compared.
+    differ are read again and compared.  Rows of a date are told apart by 128 bits of
+    hashes, so a wide row travels as two numbers.
     """
     columns = old.columns
     days = [r["_day"] for r in differing_dates(old, new, date_col).collect()]  # calendar dates
     named = F.col(date_col).isin([d for d in days if d is not None])
     apart = named | F.col(date_col).isNull() if None in days else named
-    chosen = lambda df, is_old: df.where(apart).select(*columns, F.lit(is_old).alias("_old"), F.lit(1 - is_old).alias("_new"))
-    counted = chosen(old, 1).unionByName(chosen(new, 0)).groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    both = old.select("*", F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(new.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+    hashes = row_hash(old).alias("_hash"), row_hash(old, F.lit(1)).alias("_other")
+    counted = both.where(apart).groupBy(date_col, *hashes).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
     beyond = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0))).cast("long")
     out = counted.groupBy(date_col).agg(
         F.sum("_old").cast("long").alias("old_cnt"), F.sum("_new").cast("long").alias("new_cnt"),
