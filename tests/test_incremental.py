@@ -9,7 +9,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tripyard.jobs.deliveries import add_deliveries, delivery_history, delivery_parts
-from tripyard.jobs.warehouse import TAXI_TABLES, build_taxi_tables, taxi_build_differences
+from tripyard.jobs.warehouse import TAXI_TABLES, Tables, build_taxi_tables, taxi_build_differences
+from tripyard.operators import differences
 from tripyard.operators.differences import differing_dates, row_differences
 from tripyard.plans import taxi as tx
 from tripyard.sources.tables import read_back
@@ -77,3 +78,36 @@ def test_rows_are_compared_by_hashes_not_by_shuffling_them_whole(spark):
     assert [tuple(r) for r in found.collect()] == [(day, 2, 2, 1, 1)]
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString())
     assert keys and not any(re.search(r"\b[ab]#", key) for key in keys)
+
+
+def test_suspected_dates_give_the_same_differences(spark):
+    days = [None, *[dt.date(2025, 1, k) for k in range(1, 5)]]
+    old = [(days[0], "x"), (days[1], "a"), (days[1], "a"), (days[2], None), (days[3], "gone")]
+    new = [(days[0], "y"), (days[1], "a"), (days[2], None), (days[4], "new")]
+    frames = [spark.createDataFrame(rows, "day date, name string") for rows in (old, new)]
+    want = {(None, 1, 1, 1, 1), (days[1], 2, 1, 1, 0), (days[3], 1, 0, 1, 0), (days[4], 0, 1, 0, 1)}
+    for suspected in ([], days[1:3], days):
+        assert {tuple(r) for r in row_differences(*frames, "day", suspected).collect()} == want
+
+
+def test_dates_with_other_trip_counts_are_read_once(spark, tmp_path, monkeypatch):
+    kept, more, changed = (dt.date(2025, 1, k) for k in range(1, 4))
+    for build, extra in (("old", 0), ("new", 1)):
+        tables = Tables(spark, f"{tmp_path}/{build}", TAXI_TABLES)
+        rows = {
+            "dws_taxi_day_stat": [{"biz_date": kept, "trip_cnt": 1}, {"biz_date": more, "trip_cnt": 1 + extra}, {"biz_date": changed, "trip_cnt": 1}],
+            "dws_pickup_hour_stat": [{"biz_date": kept, "pickup_hour": 7}, {"biz_date": more, "pickup_hour": 7}, {"biz_date": changed, "pickup_hour": 7 + extra}],
+        }
+        for name, some in rows.items():
+            tables.write(name, spark.createDataFrame(some, TAXI_TABLES[name][0]))
+    digested = {}
+
+    def watched(old, new, date_col):
+        digested[tuple(old.columns)] = {r[0] for r in old.unionByName(new).select(date_col).collect()}
+        return differing_dates(old, new, date_col)
+
+    monkeypatch.setattr(differences, "differing_dates", watched)
+    got = {tuple(r) for r in taxi_build_differences(spark, f"{tmp_path}/old", f"{tmp_path}/new").collect()}
+    assert got == {("dws_taxi_day_stat", more, 1, 1, 1, 1), ("dws_pickup_hour_stat", changed, 1, 1, 1, 1)}
+    hours = tables.read("dws_pickup_hour_stat").columns
+    assert digested[tuple(hours)] == {kept, changed}

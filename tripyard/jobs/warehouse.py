Compare builds in one scan on dates whose trip count changed

Symptom: taxi_build_diff read the raw copy and the trip detail of both builds twice, once for digests and once to compare rows.
Evidence: nearly every date differed, so the digests ruled out almost nothing; at 220,000 trips the job read 3,138,409 rows.
Fix: the small day summaries tell first where the number of trips changed; those dates are compared at once, and only the others get digests.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2303 -> 2037 s, shuffle 12.44 -> 12.44 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 5.28 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9022 -> 8580 s, shuffle 74.40 -> 74.40 GB, spill 0.75 -> 1.27 GB, read 50.09 -> 31.45 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 1644 -> 1577 MB; with hot keys, at 1 GB of input CPU 2038 -> 2000 s, shuffle 12.30 -> 12.30 GB, spill 0.00 -> 0.00 GB, read 8.39 -> 5.27 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.differences import row_differences
+from ..operators.differences import differing_dates, row_differences
 from ..operators.relational import for_date
 from ..plans import flights as fl
 from ..plans import quality as qa
@@ -212,11 +212,17 @@ def build_taxi_tables(
 
 
 def taxi_build_differences(spark: SparkSession, old: str, new: str) -> DataFrame:
-    """Per dated taxi table and business date on which the builds at ``old`` and ``new`` differ: rows, and rows of one alone."""
+    """Per dated taxi table and business date on which the builds at ``old`` and ``new`` differ: rows, and rows of one alone.
+
+    The small day summaries tell first on which dates the number of trips changed.  The
+    larger tables differ there too, so those dates are compared in one scan.
+    """
     before, after = (Tables(spark, location, TAXI_TABLES) for location in (old, new))
+    trips = [build.read("dws_taxi_day_stat").select("biz_date", "trip_cnt") for build in (before, after)]
+    changed = [r["_day"] for r in differing_dates(*trips, "biz_date").collect()]
     out = None
     for name in [n for n, (_, part) in TAXI_TABLES.items() if part is not None]:
-        apart = row_differences(before.read(name), after.read(name), "biz_date").select(F.lit(name).alias("table_name"), "*")
+        apart = row_differences(before.read(name), after.read(name), "biz_date", changed).select(F.lit(name).alias("table_name"), "*")
         out = apart if out is None else out.unionByName(apart)
     return out
 

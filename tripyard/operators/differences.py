@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +27,18 @@ def differing_dates(old: DataFrame, new: DataFrame, date_col: str) -> DataFrame:
     return both.where(~same).select(F.coalesce("o._day", "n._day").alias("_day"))
 
 
-def row_differences(old: DataFrame, new: DataFrame, date_col: str) -> DataFrame:
+def row_differences(old: DataFrame, new: DataFrame, date_col: str, suspected: Collection[dt.date | None] = ()) -> DataFrame:
     """Per date that differs: rows of both versions, and rows that one has beyond the other.
 
     Columns must have the same names and types.  NULL equals NULL, and a row found three
     times in one version and once in the other counts twice.  Only dates whose digests
-    differ are read again and compared.  Rows of a date are told apart by 128 bits of
-    hashes, so a wide row travels as two numbers.
+    differ are read again and compared.  Dates ``suspected`` to differ are compared without
+    digests and so read once; if they turn out equal, they are left out all the same.  Rows
+    of a date are told apart by 128 bits of hashes, so a wide row travels as two numbers.
     """
     columns = old.columns
-    days = [r["_day"] for r in differing_dates(old, new, date_col).collect()]  # calendar dates
+    unsure = ~F.coalesce(F.col(date_col).isin([d for d in suspected if d is not None]), F.lit(False))
+    days = [*suspected, *[r["_day"] for r in differing_dates(old.where(unsure), new.where(unsure), date_col).collect()]]  # calendar dates
     named = F.col(date_col).isin([d for d in days if d is not None])
     apart = named | F.col(date_col).isNull() if None in days else named
     both = old.select("*", F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(new.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
