@@ -58,3 +58,16 @@ def test_connections_past_midnight_and_at_the_limits(spark):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in fl.missed_connections(spark.createDataFrame(legs, kinds)).collect()}
     want = brute_force([dict(zip(keys, leg)) for leg in legs])
     assert got == want == {("2015-02-01", "X", "B"): (4, 1, 2)}
+
+
+def test_repeated_legs_count_each_time_and_departures_are_shuffled_once(spark):
+    keys = ["airline_code", "origin_airport", "destination_airport", "flight_date", "scheduled_departure", "scheduled_arrival", "departure_delay", "arrival_delay", "is_cancelled", "is_diverted"]
+    inbound, outbound = ("X", "A", "B", "2015-01-31", 900, 1000, 0, 5, 0, 0), ("X", "B", "C", "2015-01-31", 0, 100, 0, 0, 0, 0)
+    legs = [inbound] * 3 + [outbound[:4] + (clock, *outbound[5:]) for clock in (1029, 1030, 1030, 1034, 1159, 1200, 1201)]
+    unknown = [(None, *outbound[1:]), ("X", None, *outbound[2:4], 1030, *outbound[5:]), ("X", "B", None, "2015-01-31", 1030, *outbound[5:]), (None, *inbound[1:]), ("X", None, *inbound[2:])]
+    kinds = ", ".join(f"{k} {'string' if k in keys[:4] else 'int'}" for k in keys)
+    found = fl.missed_connections(spark.createDataFrame(legs + unknown, kinds))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()}
+    assert got == brute_force([dict(zip(keys, leg)) for leg in legs]) == {("2015-01-31", "X", "B"): (15, 0, 9)}
+    plan = fl.missed_connections(spark.createDataFrame(legs, kinds))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 4  # arrivals to be counted, both sides of the join, the result
