@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripyard.jobs.deliveries import add_deliveries, delivery_history, delivery_parts
 from tripyard.jobs.warehouse import TAXI_TABLES, Tables, build_taxi_tables, taxi_build_differences
 from tripyard.operators import differences
-from tripyard.operators.differences import differing_dates, row_differences
+from tripyard.operators.differences import compared_dates, differing_dates, row_differences
 from tripyard.plans import taxi as tx
 from tripyard.sources.tables import read_back
 from tripyard.streaming.taxi import take_trip_files
@@ -88,6 +88,8 @@ def test_suspected_dates_give_the_same_differences(spark):
     want = {(None, 1, 1, 1, 1), (days[1], 2, 1, 1, 0), (days[3], 1, 0, 1, 0), (days[4], 0, 1, 0, 1)}
     for suspected in ([], days[1:3], days):
         assert {tuple(r) for r in row_differences(*frames, "day", suspected).collect()} == want
+        every = [tuple(r) for r in row_differences(*frames, "day", suspected, equal_dates=True).collect()]
+        assert len(every) == 5 and set(every) == want | {(days[2], 1, 1, 0, 0)}
 
 
 def test_dates_with_other_trip_counts_are_read_once(spark, tmp_path, monkeypatch):
@@ -104,9 +106,9 @@ def test_dates_with_other_trip_counts_are_read_once(spark, tmp_path, monkeypatch
 
     def watched(old, new, date_col):
         digested[tuple(old.columns)] = {r[0] for r in old.unionByName(new).select(date_col).collect()}
-        return differing_dates(old, new, date_col)
+        return compared_dates(old, new, date_col)
 
-    monkeypatch.setattr(differences, "differing_dates", watched)
+    monkeypatch.setattr(differences, "compared_dates", watched)
     got = {tuple(r) for r in taxi_build_differences(spark, f"{tmp_path}/old", f"{tmp_path}/new").collect()}
     assert got == {("dws_taxi_day_stat", more, 1, 1, 1, 1), ("dws_pickup_hour_stat", changed, 1, 1, 1, 1)}
     hours = tables.read("dws_pickup_hour_stat").columns
